@@ -200,16 +200,20 @@ def classification_report(counts: DataFrame) -> DataFrame:
     def wavg(a: str, b: str) -> Column:
         return F.when(F.col("n") > 0, (F.col(a) * F.col("s0") + F.col(b) * F.col("s1")) / F.col("n")).otherwise(0.0)
 
-    row = F.struct
+    def row(lab: str, p: Column, r: Column, f: Column, sup: Column) -> Column:
+        return F.struct(
+            F.lit(lab).alias("label"), p.cast("double").alias("precision"), r.cast("double").alias("recall"),
+            f.cast("double").alias("f1"), sup.cast("double").alias("support"),
+        )
+
+    none = F.lit(None).cast("double")
     rows = F.array(
-        row(F.lit("0").alias("label"), F.col("p0").alias("precision"), F.col("r0").alias("recall"),
-            F.col("f0").alias("f1"), F.col("s0").alias("support")),
-        row(F.lit("1"), F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
-        row(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"),
-            div(F.col("correct"), F.col("n")), F.col("n")),
-        row(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
+        row("0", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")),
+        row("1", F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
+        row("accuracy", none, none, div(F.col("correct"), F.col("n")), F.col("n")),
+        row("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
             (F.col("f0") + F.col("f1")) / 2, F.col("n")),
-        row(F.lit("weighted avg"), wavg("p0", "p1"), wavg("r0", "r1"), wavg("f0", "f1"), F.col("n")),
+        row("weighted avg", wavg("p0", "p1"), wavg("r0", "r1"), wavg("f0", "f1"), F.col("n")),
     )
     out = stage.select(F.inline(rows))
     return out.select(
