@@ -249,3 +249,22 @@ def approx_event_heavy_merchants(spark: SparkSession, base_dir: str) -> DataFram
     return usage.event_heavy_merchants(usage.cleaned_event_keys(t.app_events))
 
 
+
+
+STREAM_DAILY_RELIABILITY_SQL = f"""WITH {APP_CLEAN}
+SELECT merchant_id, CAST(event_timestamp AS DATE) AS day,
+  count(*) FILTER (WHERE event_type = 'sms_sent') AS sms_sent,
+  count(*) FILTER (WHERE event_type = 'sms_failed') AS sms_failed,
+  count(*) FILTER (WHERE event_type = 'integration_error') AS integration_errors
+FROM app_clean WHERE event_timestamp IS NOT NULL AND event_type IN ('sms_sent', 'sms_failed', 'integration_error')
+GROUP BY 1, 2"""
+
+STREAM_LATEST_SUBSCRIPTION_STATE_SQL = f"""WITH {SUB_CLEAN},
+timed AS (SELECT * FROM sub_clean WHERE event_timestamp IS NOT NULL),
+last_ev AS (SELECT merchant_id, arg_max(event_timestamp, (event_timestamp, event_id)) AS last_event_ts,
+  arg_max(event_type, (event_timestamp, event_id)) AS last_event_type FROM timed GROUP BY merchant_id),
+flag AS (SELECT merchant_id, arg_max(CASE WHEN event_type = 'cancel' THEN 1 ELSE 0 END,
+  (event_timestamp, CASE WHEN event_type = 'cancel' THEN 1 ELSE 0 END)) AS last_cancel
+  FROM timed WHERE event_type IN ('upgrade_pro', 'cancel') GROUP BY merchant_id)
+SELECT l.merchant_id, l.last_event_ts, l.last_event_type, coalesce(f.last_cancel = 0, false) AS is_paying
+FROM last_ev l LEFT JOIN flag f ON f.merchant_id = l.merchant_id"""
