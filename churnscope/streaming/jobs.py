@@ -12,9 +12,9 @@ from pyspark.sql import types as T
 
 from churnscope.functions import normalize_timestamp
 from churnscope.operators.cleaning import clean_subscription_events, dedup_events, normalize_app_events
-from churnscope.session import checkpoint_dir, table_path, use_utc
+from churnscope.session import checkpoint_dir, path_exists, table_path, use_utc
 from churnscope.sources.schemas import APP_EVENTS, SCHEMAS, SUBSCRIPTION_EVENTS
-from churnscope.streaming.store import BUCKET_COL, BucketedTable, bucket_of, path_exists
+from churnscope.streaming.store import BUCKET_COL, BucketedTable, bucket_of
 
 APP_KEYS = ["merchant_id", "event_timestamp", "event_type"]
 LATE_LIMIT_DAYS = 21

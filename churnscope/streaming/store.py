@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnscope.session import path_exists
+
 BUCKET_COL = "bucket"
 
 
@@ -13,12 +15,6 @@ def bucket_of(merchant_id: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(merchant_id), F.lit(buckets)).cast("int")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class BucketedTable:
     """Rows keyed by merchant, stored as ``<path>/bucket=<b>/``.
 
