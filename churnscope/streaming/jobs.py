@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from churnscope.functions import normalize_timestamp
 from churnscope.operators.cleaning import clean_subscription_events, dedup_events, normalize_app_events
-from churnscope.session import checkpoint_dir, path_exists, table_path, use_utc
+from churnscope.session import path_exists, table_path, use_utc
 from churnscope.sources.schemas import APP_EVENTS, SCHEMAS, SUBSCRIPTION_EVENTS
 from churnscope.streaming.store import BUCKET_COL, BucketedTable, bucket_of
 
@@ -78,7 +78,9 @@ class StreamJob:
         self.source_dir = source_dir
         tag = hashlib.md5(source_dir.encode()).hexdigest()[:12]
         self.root = table_path(spark, posixpath.join("streams", f"{name}-{tag}"))
-        self.checkpoint = posixpath.join(checkpoint_dir(spark).rstrip("/"), "churnscope_streams", f"{name}-{tag}")
+        # The stream's offsets live beside its result table, so the two can
+        # never disagree about which files were already merged.
+        self.checkpoint = posixpath.join(self.root, "_stream_checkpoint")
         self.buckets = buckets
         self.log_path = posixpath.join(self.root, "batch_log")
 
