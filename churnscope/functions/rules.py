@@ -8,6 +8,7 @@ matches no rule.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -37,13 +38,30 @@ APP_TYPE_RULES: tuple[Rule, ...] = (
 )
 
 
+def _pattern_test(text: Column, pattern: str) -> Column:
+    """``text LIKE pattern``, guarded by a cheap substring test.
+
+    Patterns with a ``_`` wildcard run as regular expressions; testing first
+    for their longest literal piece (a necessary condition) skips the regex on
+    almost every row without changing the result.
+    """
+    inner = pattern[1:-1] if len(pattern) >= 2 and pattern[0] == pattern[-1] == "%" else None
+    if inner and "_" not in inner and "%" not in inner:
+        return text.contains(inner)
+    pieces = [p for p in re.split(r"[%_]", pattern) if p]
+    like = text.like(pattern)
+    if not pieces:
+        return like
+    return text.contains(max(pieces, key=len)) & like
+
+
 def first_match(text: Column, rules: Sequence[Rule], default: Column | None = None) -> Column:
     """Value of the first rule with a LIKE pattern matching ``text``."""
     expr = None
     for patterns, value in rules:
         cond = None
         for pattern in patterns:
-            hit = text.like(pattern)
+            hit = _pattern_test(text, pattern)
             cond = hit if cond is None else (cond | hit)
         expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
     if default is not None:

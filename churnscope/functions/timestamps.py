@@ -18,19 +18,14 @@ def normalize_timestamp(raw: Column | str) -> Column:
     """UTC instant of raw event-time text, truncated to whole seconds.
 
     Offsets are subtracted and text without a zone is UTC. Text of any other
-    shape, or with out-of-range fields (month 13, 30 February, hour 24), gives
-    NULL rather than an error. The fraction is dropped before parsing, which
-    truncates to the second because offsets are whole minutes.
+    shape, or with out-of-range fields (month 13, 30 February, hour 24, an
+    offset beyond 18 hours), gives NULL rather than an error. One regular
+    expression checks the shape; Spark's built-in string-to-timestamp cast
+    then reads the fields and rejects invalid values, which keeps the whole
+    expression inside generated code.
     """
     c = _as_column(raw)
-    date_part = F.regexp_extract(c, TIMESTAMP_SHAPE, 1)
-    time_part = F.regexp_extract(c, TIMESTAMP_SHAPE, 2)
-    zone = F.regexp_extract(c, TIMESTAMP_SHAPE, 4)
-    canonical = F.concat(date_part, F.lit(" "), time_part, F.when(zone == "", F.lit("Z")).otherwise(zone))
-    return F.when(
-        c.rlike(TIMESTAMP_SHAPE),
-        F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ssXXX")),
-    )
+    return F.when(c.rlike(TIMESTAMP_SHAPE), F.date_trunc("second", c.try_cast("timestamp")))
 
 
 def is_readable_timestamp(raw: Column | str) -> Column:

@@ -21,12 +21,15 @@ def clean_subscription_events(raw: DataFrame) -> DataFrame:
     Narrow projection only: no shuffle, so it fuses into the scan's codegen
     stage and Parquet column pruning applies to whatever the caller selects.
     """
-    return raw.select(
+    # The lower-cased type is projected once and matched by every rule;
+    # Spark keeps the two projections apart rather than repeat lower().
+    low = raw.withColumn("event_type_raw", F.lower("event_type"))
+    return low.select(
         "event_id",
         "merchant_id",
         normalize_timestamp("event_timestamp").alias("event_timestamp"),
-        F.lower("event_type").alias("event_type_raw"),
-        subscription_event_type("event_type").alias("event_type"),
+        "event_type_raw",
+        subscription_event_type("event_type_raw").alias("event_type"),
         "monthly_price",
         "plan_code_raw",
         plan_tier("plan_code_raw").alias("plan_tier"),
@@ -35,11 +38,12 @@ def clean_subscription_events(raw: DataFrame) -> DataFrame:
 
 def normalize_app_events(raw: DataFrame) -> DataFrame:
     """App events with parsed time and canonical type, duplicates still present."""
-    return raw.select(
+    low = raw.withColumn("_type_low", F.lower("event_type"))
+    return low.select(
         "event_id",
         "merchant_id",
         normalize_timestamp("event_timestamp").alias("event_timestamp"),
-        app_event_type("event_type").alias("event_type"),
+        app_event_type("_type_low").alias("event_type"),
         "metadata",
     )
 

@@ -45,6 +45,20 @@ def apply_defaults(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[f.name for f in SCHEMAS[name].fields])
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    Parquet splits by row group, so a small file written as one row group is
+    read by a single task and everything before the first shuffle (time
+    parsing, type rules, partial aggregation) runs on one core. Large inputs
+    have many splits and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Typed scan of one base table.
 
@@ -80,8 +94,10 @@ def load_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> Bas
         subscriptions=read_table(
             spark, table_location(base_dir, SUBSCRIPTION_EVENTS, fmt), SUBSCRIPTION_EVENTS, fmt
         ),
-        app_events=read_table(spark, table_location(base_dir, APP_EVENTS, fmt), APP_EVENTS, fmt),
-        sales=read_table(spark, table_location(base_dir, RECOVERED_SALES, fmt), RECOVERED_SALES, fmt),
+        app_events=spread_thin_scan(read_table(spark, table_location(base_dir, APP_EVENTS, fmt), APP_EVENTS, fmt)),
+        sales=spread_thin_scan(
+            read_table(spark, table_location(base_dir, RECOVERED_SALES, fmt), RECOVERED_SALES, fmt)
+        ),
     )
 
 
