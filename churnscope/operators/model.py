@@ -1,5 +1,6 @@
 """Interpretable churn model: exact stratified split, median filling, one-hot
-encoding and a class-balanced L2 logistic regression fitted with Spark ML.
+encoding and a class-balanced L2 logistic regression fitted by distributed
+Newton steps.
 
 Only model-sized values reach the driver: class counts, eight fill values,
 the category vocabularies and the weights. The rows stay distributed.
@@ -11,15 +12,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.config import CATEGORICAL_FEATURES, KEY, LABEL, NUMERIC_FEATURES
+from churnscope.functions.expressions import sigmoid
 from churnscope.operators.diagnostics import numeric_long
+from churnscope.operators.logistic import fit_weighted_logistic, linear_predictor
 from churnscope.operators.ranking import global_rank
 from churnscope.operators.stats import exact_medians
 
@@ -109,13 +109,18 @@ def balanced_weight(counts: dict[int, int], label: str = LABEL) -> Column:
 
 @dataclass
 class ChurnModel:
-    """A fitted churn model with the values needed to apply and explain it."""
+    """A fitted churn model with the values needed to apply and explain it.
+
+    ``vocabulary`` holds, per categorical column, its training values in
+    code-point order; each becomes one 0/1 design column, and a value not seen
+    in training sets none of them.
+    """
 
-    pipeline: PipelineModel
     numeric: tuple[str, ...]
     categorical: tuple[str, ...]
     fills: dict[str, float]
     category_fills: dict[str, str]
+    vocabulary: dict[str, list[str]]
     feature_names: list[str]
     coefficients: list[float]
     intercept: float
@@ -127,40 +132,44 @@ class ChurnModel:
         cats = [F.coalesce(F.col(c), F.lit(self.category_fills[c])).alias(f"{c}__c") for c in self.categorical]
         return df.select("*", *filled, *cats)
 
+    def design_columns(self) -> list[tuple[str, Column]]:
+        """(name, expression) of every design column, in coefficient order."""
+        out = [(f"{c}__x", F.col(f"{c}__x")) for c in self.numeric]
+        for c in self.categorical:
+            for j, v in enumerate(self.vocabulary[c]):
+                out.append((f"{c}__{j}", (F.col(f"{c}__c") == F.lit(v)).cast("double")))
+        return out
+
+    def design(self, df: DataFrame) -> DataFrame:
+        """``df`` with the filled numeric columns and the one-hot columns added."""
+        onehot = [e.alias(n) for n, e in self.design_columns()[len(self.numeric) :]]
+        return self.prepare(df).select("*", *onehot)
+
     def score(self, df: DataFrame, out_col: str = "score") -> DataFrame:
         """Churn probability of each row, with the input columns kept."""
-        scored = self.pipeline.transform(self.prepare(df))
-        return scored.withColumn(out_col, vector_to_array("probability")[1]).select(*df.columns, out_col)
+        names = [n for n, _ in self.design_columns()]
+        eta = linear_predictor(names, self.coefficients, self.intercept)
+        return self.design(df).select(*df.columns, sigmoid(eta).alias(out_col))
 
     def coefficient_rows(self, spark) -> DataFrame:
         rows = [(n, float(c), abs(float(c))) for n, c in zip(self.feature_names, self.coefficients)]
         return spark.createDataFrame(rows, "feature string, coef double, abs_coef double")
 
 
-def build_pipeline(numeric: Sequence[str], categorical: Sequence[str], reg_param: float, max_iter: int, tol: float) -> Pipeline:
-    """Indexer and one-hot encoder per category (sorted, unseen values all zeros),
-    assembled after the numeric block, then weighted logistic regression on
-    unscaled features."""
-    cat_in = [f"{c}__c" for c in categorical]
-    idx = [f"{c}__i" for c in categorical]
-    vec = [f"{c}__v" for c in categorical]
-    stages = [
-        StringIndexer(inputCols=cat_in, outputCols=idx, stringOrderType="alphabetAsc", handleInvalid="keep"),
-        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True),
-        VectorAssembler(inputCols=[f"{c}__x" for c in numeric] + vec, outputCol="features"),
-        LogisticRegression(
-            featuresCol="features",
-            labelCol="_y",
-            weightCol="_w",
-            regParam=reg_param,
-            elasticNetParam=0.0,
-            standardization=False,
-            fitIntercept=True,
-            maxIter=max_iter,
-            tol=tol,
-        ),
-    ]
-    return Pipeline(stages=stages)
+def vocabularies(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """Distinct values of each categorical column, sorted by code point.
+
+    One pass for all columns; the result has one row per distinct value, which
+    is the size of the one-hot block the model carries anyway.
+    """
+    if not cols:
+        return {}
+    stacked = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).alias("v")) for c in cols])).alias("e"))
+    rows = stacked.select("e.k", "e.v").where(F.col("v").isNotNull()).distinct().collect()
+    out = {c: [] for c in cols}
+    for r in rows:
+        out[r["k"]].append(r["v"])
+    return {c: sorted(v) for c, v in out.items()}
 
 
 def fit_churn_model(
@@ -170,15 +179,15 @@ def fit_churn_model(
     label: str = LABEL,
     C: float = 1.0,
     category_strategy: str = "own",
-    max_iter: int = 2000,
-    tol: float = 1e-9,
+    max_iter: int = 100,
+    tol: float = 1e-10,
 ) -> ChurnModel:
     """Fit the balanced L2 logistic model on ``train``.
 
     Minimises sum_i w_i logloss_i + ||b||^2 / (2 C) with w_i = n / (2 n_class)
-    and an unpenalised intercept. Spark averages the weighted loss, so the
-    penalty is rescaled by the weight total: regParam = 1 / (C * sum w).
-    Raises ValueError for a training set with a single class.
+    and an unpenalised intercept, by exact Newton steps (see
+    ``operators/logistic.py``). Raises ValueError for a training set with a
+    single class.
     """
     counts = class_counts(train, label)
     if len([c for c, k in counts.items() if k > 0]) < 2:
@@ -190,29 +199,30 @@ def fit_churn_model(
         cat_fills = {c: (v if v is not None else MISSING_CATEGORY) for c, v in most_frequent(train, categorical).items()}
     else:
         raise ValueError("category_strategy must be 'own' or 'mode'")
-    n = sum(counts.values())
-    reg = 1.0 / (C * float(n))
-    shell = ChurnModel(None, tuple(numeric), tuple(categorical), fills, cat_fills, [], [], 0.0)
-    prepared = shell.prepare(train).withColumn("_y", F.col(label).cast("double")).withColumn(
-        "_w", balanced_weight(counts, label)
+    shell = ChurnModel(tuple(numeric), tuple(categorical), fills, cat_fills, {}, [], [], 0.0)
+    vocab = vocabularies(shell.prepare(train).select(*[F.col(f"{c}__c").alias(c) for c in categorical]), categorical)
+    shell = ChurnModel(tuple(numeric), tuple(categorical), fills, cat_fills, vocab, [], [], 0.0)
+    names = [n for n, _ in shell.design_columns()]
+    design = (
+        shell.design(train)
+        .select(*names, F.col(label).cast("double").alias("_y"), balanced_weight(counts, label).alias("_w"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    pipeline = build_pipeline(numeric, categorical, reg, max_iter, tol).fit(prepared)
-    indexer = pipeline.stages[0]
-    lr = pipeline.stages[-1]
-    names = list(numeric)
-    for c, labels in zip(categorical, indexer.labelsArray):
-        names += [f"{c}_{v}" for v in labels]
-    coefs = [float(x) for x in lr.coefficients.toArray()]
-    means_row = shell.prepare(train).agg(*[F.avg(f"{c}__x").alias(c) for c in numeric]).collect()[0]
+    try:
+        fit = fit_weighted_logistic(design, names, "_y", "_w", 1.0 / C, max_iter, tol)
+        means_row = design.agg(*[F.avg(f"{c}__x").alias(c) for c in numeric]).first()
+    finally:
+        design.unpersist()
+    feature_names = list(numeric) + [f"{c}_{v}" for c in categorical for v in vocab[c]]
     return ChurnModel(
-        pipeline,
         tuple(numeric),
         tuple(categorical),
         fills,
         cat_fills,
-        names,
-        coefs,
-        float(lr.intercept),
+        vocab,
+        feature_names,
+        fit.coefficients,
+        fit.intercept,
         {c: float(means_row[c]) for c in numeric},
     )
 
