@@ -136,6 +136,23 @@ def churn_rate_by_feature_decile(cohort: DataFrame, cols: Sequence[str] = NUMERI
     )
 
 
+def feature_drift_by_install_month(cohort: DataFrame, cols: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+    """Per install month and numeric feature: rows, NULLs and the mean of the known values.
+
+    Comparing months shows whether newer cohorts behave differently from the
+    ones the model learnt from. The unpivot is a per-row projection and the
+    rollup a partial hash aggregate, so a month holding most merchants costs
+    one row per task before the shuffle.
+    """
+    month = cohort.select(F.trunc("install_date", "month").alias("install_month"), *cols)
+    long = stack_columns(month, list(cols), "feature", "value")
+    return long.groupBy("install_month", "feature").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("value").isNull()).alias("n_null"),
+        F.avg("value").alias("mean"),
+    ).select("install_month", "feature", F.col("n").cast("long"), F.col("n_null").cast("long"), "mean")
+
+
 def install_cohort_churn(features: DataFrame) -> DataFrame:
     pro = F.col("is_pro_by_pred") == 1
     out = features.groupBy(F.trunc("install_date", "month").alias("install_month")).agg(

@@ -244,3 +244,54 @@ def gains_table(scored: DataFrame, label: str = "label", score: str = "score", k
         F.when(pos > 0, F.sum("n_churn").over(running).cast("double") / pos).alias("cumulative_recall"),
         F.when(base > 0, rate / base).alias("lift"),
     )
+
+
+def running_totals(
+    df: DataFrame, order_by: Sequence[Column], cols: Sequence[str], num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``cum_<col>``: the sum of ``col`` over all rows up to and including this one.
+
+    ``order_by`` must be a total order. Rows are range-partitioned on it and
+    summed within their partition; the totals of all earlier partitions (one
+    row per partition, broadcast) are then added, so no task ever sees more
+    than its own range.
+    """
+    n = num_partitions or _default_partitions(df)
+    ordered = df.repartitionByRange(n, *order_by).withColumn("_pid", F.spark_partition_id())
+    ordered = ordered.checkpoint(eager=True)
+    inside = Window.partitionBy("_pid").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    local = ordered.select("*", *[F.sum(c).over(inside).alias(f"_in_{c}") for c in cols])
+    per_part = ordered.groupBy("_pid").agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: the prefix over partitions is a tiny single task.
+    offsets = per_part.select(
+        "_pid", *[F.coalesce(F.sum(f"_tot_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in cols]
+    )
+    joined = local.join(F.broadcast(offsets), "_pid")
+    out = joined.select("*", *[(F.col(f"_before_{c}") + F.col(f"_in_{c}")).alias(f"cum_{c}") for c in cols])
+    return out.drop("_pid", *[f"_in_{c}" for c in cols], *[f"_before_{c}" for c in cols])
+
+
+def precision_recall_curve(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+    """Precision and recall when predicting 1 for every score >= each distinct score.
+
+    One row per distinct non-null score, highest first: threshold,
+    n_predicted, tp, precision and recall (NULL without positives). Scores
+    are first collapsed to (score, rows, positives) by a partial hash
+    aggregate, so a score shared by many rows costs one row per task.
+    """
+    rows = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+    per_score = rows.groupBy(F.col(score).alias("threshold")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("long")).alias("pos")
+    )
+    cum = running_totals(per_score, [F.col("threshold").desc()], ["n", "pos"])
+    # One row: the positive count is broadcast beside every threshold.
+    total_pos = rows.agg(F.sum(F.col(label).cast("long")).alias("_total_pos")).withColumn("_one", F.lit(1))
+    out = cum.withColumn("_one", F.lit(1)).join(F.broadcast(total_pos), "_one")
+    return out.select(
+        F.col("threshold").cast("double").alias("threshold"),
+        F.col("cum_n").cast("long").alias("n_predicted"),
+        F.col("cum_pos").cast("long").alias("tp"),
+        (F.col("cum_pos").cast("double") / F.col("cum_n")).alias("precision"),
+        F.when(F.col("_total_pos") > 0, F.col("cum_pos").cast("double") / F.col("_total_pos")).alias("recall"),
+    )

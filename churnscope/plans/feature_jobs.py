@@ -216,6 +216,22 @@ SELECT CAST(date_trunc('month', install_date) AS DATE) AS install_month, count(*
 FROM features GROUP BY 1"""
 
 
+def feature_drift_by_install_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean of each numeric predictor per install month of the Pro cohort."""
+    pro = features_from(spark, base_dir).where(F.col("is_pro_by_pred") == 1)
+    return diagnostics.feature_drift_by_install_month(pro)
+
+
+FEATURE_DRIFT_BY_INSTALL_MONTH_SQL = f"""WITH {FEATURES}, long AS (
+""" + "\nUNION ALL ".join(
+    f"SELECT CAST(date_trunc('month', install_date) AS DATE) AS install_month, '{c}' AS feature, "
+    f"CAST({c} AS DOUBLE) AS value FROM features WHERE is_pro_by_pred = 1"
+    for c in diagnostics.NUMERIC_FEATURES
+) + """)
+SELECT install_month, feature, count(*) AS n, count(*) FILTER (WHERE value IS NULL) AS n_null, avg(value) AS mean
+FROM long GROUP BY 1, 2"""
+
+
 def last_dashboard_recency_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pro merchants and churners per days-since-last-dashboard value."""
     return diagnostics.recency_distribution(cohort_from(spark, base_dir))

@@ -163,6 +163,17 @@ def holdout_gains_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranking.gains_table(score_holdout(spark, base_dir).checkpoint(eager=True), label=LABEL, score="score")
 
 
+def holdout_precision_recall_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision and recall of the trained model at every distinct holdout score.
+
+    Each row is one candidate outreach threshold: contacting every merchant
+    scored at or above it reaches ``n_predicted`` merchants, ``tp`` of whom
+    churn.
+    """
+    scored = score_holdout(spark, base_dir).checkpoint(eager=True)
+    return ranking.precision_recall_curve(scored, label=LABEL, score="score")
+
+
 def holdout_classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support on the holdout at threshold 0.5."""
     scored = score_holdout(spark, base_dir)

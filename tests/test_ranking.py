@@ -69,3 +69,38 @@ def test_gains_table(spark):
     assert [r["n"] for r in rows] == [1] * 10
     assert rows[-1]["cumulative_recall"] == 1.0
     assert sum(r["n_churn"] for r in rows) == sum(y for _, y, _ in SCORED)
+
+
+def test_running_totals_match_prefix_sums(spark):
+    # Keys arrive shuffled and spread over several range partitions.
+    rows = [(int((i * 7919) % 500), float(i % 13)) for i in range(500)]
+    df = spark.createDataFrame(rows, "k long, v double").repartition(7)
+    got = {r["k"]: r["cum_v"] for r in ranking.running_totals(df, [F.col("k").asc()], ["v"], num_partitions=5).collect()}
+    acc, want = 0.0, {}
+    for k, v in sorted(rows):
+        acc += v
+        want[k] = acc
+    assert got == pytest.approx(want)
+
+
+def test_precision_recall_curve_brute_force(spark):
+    # Made-up scores with heavy ties, a NULL score and a NULL label.
+    rows = [(i, int(i % 4 == 0), float((i * 13) % 9) / 9.0) for i in range(300)]
+    rows += [(300, 1, None), (301, None, 0.5)]
+    df = spark.createDataFrame(rows, "merchant_id long, label int, score double")
+    got = {r["threshold"]: r for r in ranking.precision_recall_curve(df).collect()}
+    valid = [(y, s) for _, y, s in rows if y is not None and s is not None]
+    total_pos = sum(y for y, _ in valid)
+    assert sorted(got) == sorted({s for _, s in valid})
+    for t, r in got.items():
+        chosen = [y for y, s in valid if s >= t]
+        assert r["n_predicted"] == len(chosen)
+        assert r["tp"] == sum(chosen)
+        assert r["precision"] == pytest.approx(sum(chosen) / len(chosen))
+        assert r["recall"] == pytest.approx(sum(chosen) / total_pos)
+
+
+def test_precision_recall_curve_without_positives(spark):
+    df = spark.createDataFrame([(1, 0, 0.2), (2, 0, 0.7)], "merchant_id long, label int, score double")
+    rows = ranking.precision_recall_curve(df).collect()
+    assert len(rows) == 2 and all(r["recall"] is None and r["precision"] == 0.0 for r in rows)
