@@ -295,3 +295,31 @@ def precision_recall_curve(scored: DataFrame, label: str = "label", score: str =
         (F.col("cum_pos").cast("double") / F.col("cum_n")).alias("precision"),
         F.when(F.col("_total_pos") > 0, F.col("cum_pos").cast("double") / F.col("_total_pos")).alias("recall"),
     )
+
+
+def calibration_by_decile(scored: DataFrame, label: str = "label", score: str = "score", key: str = "merchant_id") -> DataFrame:
+    """Mean predicted score against the observed rate per score decile.
+
+    Deciles are those of ``gains_table`` (rank r by descending score in decile
+    floor(10 (r - 1) / m) + 1), so decile 1 holds the highest scores. A
+    well-calibrated model has mean_score close to observed_rate in every row.
+    """
+    rows = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+    ranked = rank_by_score(rows, score, key)
+    dec = ranked.withColumn("decile", (F.floor(F.lit(10) * (F.col("rank") - 1) / F.col("_n")) + 1).cast("int"))
+    out = dec.groupBy("decile").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(score).alias("min_score"),
+        F.max(score).alias("max_score"),
+        F.avg(score).alias("mean_score"),
+        F.avg(F.col(label).cast("double")).alias("observed_rate"),
+    )
+    return out.select(
+        "decile",
+        F.col("n").cast("long"),
+        F.col("min_score").cast("double"),
+        F.col("max_score").cast("double"),
+        F.col("mean_score").cast("double"),
+        "observed_rate",
+        (F.col("mean_score") - F.col("observed_rate")).alias("gap"),
+    )

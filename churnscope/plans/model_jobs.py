@@ -174,6 +174,16 @@ def holdout_precision_recall_curve(spark: SparkSession, base_dir: str) -> DataFr
     return ranking.precision_recall_curve(scored, label=LABEL, score="score")
 
 
+def holdout_calibration_by_decile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean predicted churn probability against observed churn per holdout score decile.
+
+    The scores drive outreach budgets, so they should mean what they say: a
+    decile scored at 0.4 on average should churn at about 40%.
+    """
+    scored = score_holdout(spark, base_dir).checkpoint(eager=True)
+    return ranking.calibration_by_decile(scored, label=LABEL, score="score")
+
+
 def holdout_classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support on the holdout at threshold 0.5."""
     scored = score_holdout(spark, base_dir)

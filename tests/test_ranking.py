@@ -104,3 +104,23 @@ def test_precision_recall_curve_without_positives(spark):
     df = spark.createDataFrame([(1, 0, 0.2), (2, 0, 0.7)], "merchant_id long, label int, score double")
     rows = ranking.precision_recall_curve(df).collect()
     assert len(rows) == 2 and all(r["recall"] is None and r["precision"] == 0.0 for r in rows)
+
+
+def test_calibration_by_decile_brute_force(spark):
+    # Made-up scores with ties and a NULL label; 203 rows leave uneven deciles.
+    rows = [(i, int((i * 31) % 7 < 3), round(((i * 17) % 40) / 40.0, 3)) for i in range(203)]
+    rows.append((203, None, 0.9))
+    df = spark.createDataFrame(rows, "merchant_id long, label int, score double")
+    got = {r["decile"]: r for r in ranking.calibration_by_decile(df).collect()}
+    valid = sorted([(-s, i, y, s) for i, y, s in rows if y is not None])
+    m = len(valid)
+    want = {}
+    for r, (_, _, y, s) in enumerate(valid, start=1):
+        want.setdefault((10 * (r - 1)) // m + 1, []).append((y, s))
+    assert sorted(got) == sorted(want)
+    for d, members in want.items():
+        g = got[d]
+        assert g["n"] == len(members)
+        assert g["mean_score"] == pytest.approx(sum(s for _, s in members) / len(members))
+        assert g["observed_rate"] == pytest.approx(sum(y for y, _ in members) / len(members))
+        assert g["max_score"] == max(s for _, s in members) and g["min_score"] == min(s for _, s in members)
