@@ -183,6 +183,18 @@ def feature_auc(cohort: DataFrame, cols: Sequence[str] = NUMERIC_FEATURES) -> Da
     )
 
 
+def feature_auc_by_install_month(pro: DataFrame, cols: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+    """Univariate AUC of each numeric feature within each install month (non-null rows).
+
+    A predictor whose AUC drifts towards 0.5 in newer months is losing its
+    signal. The AUC is one grouped rank-sum over (install_month, feature), so
+    no month or feature is ranked in a single task.
+    """
+    month = pro.select(KEY, LABEL, F.trunc("install_date", "month").alias("install_month"), *cols)
+    long = stack_columns(month, list(cols), "feature", "value").where(F.col("value").isNotNull())
+    return roc_auc(long, label=LABEL, score="value", key=KEY, group_by=["install_month", "feature"])
+
+
 def approx_feature_quantiles(cohort: DataFrame, cols: Sequence[str] = NUMERIC_FEATURES, probs: Sequence[float] = (0.1, 0.5, 0.9)) -> DataFrame:
     """Approximate quantiles of each numeric feature (NULL value if all missing)."""
     spark = cohort.sparkSession

@@ -264,6 +264,29 @@ SELECT names.feature, CASE WHEN cnt.pos > 0 AND cnt.neg > 0 THEN pairs.wins / (c
 FROM names LEFT JOIN cnt ON cnt.feature = names.feature LEFT JOIN pairs ON pairs.feature = names.feature"""
 
 
+def feature_auc_by_install_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Univariate ROC AUC of each numeric predictor per install month of the Pro cohort."""
+    pro = features_from(spark, base_dir).where(F.col("is_pro_by_pred") == 1)
+    return diagnostics.feature_auc_by_install_month(pro)
+
+
+FEATURE_AUC_BY_INSTALL_MONTH_SQL = f"""WITH {FEATURES}, long AS (
+""" + "\nUNION ALL ".join(
+    f"SELECT CAST(date_trunc('month', install_date) AS DATE) AS install_month, '{c}' AS feature, "
+    f"CAST({c} AS DOUBLE) AS value, churn_by_90 FROM features WHERE is_pro_by_pred = 1 AND {c} IS NOT NULL"
+    for c in diagnostics.NUMERIC_FEATURES
+) + """), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY install_month, feature ORDER BY value) AS rn FROM long),
+mid AS (SELECT *, avg(rn) OVER (PARTITION BY install_month, feature, value) AS mid_rank FROM numbered),
+agg AS (
+  SELECT install_month, feature, sum(mid_rank) FILTER (WHERE churn_by_90 = 1) AS rsum,
+    count(*) FILTER (WHERE churn_by_90 = 1) AS p, count(*) FILTER (WHERE churn_by_90 = 0) AS q
+  FROM mid GROUP BY 1, 2)
+SELECT install_month, feature, CASE WHEN p > 0 AND q > 0 THEN (rsum - p * (p + 1) / 2.0) / (p * q) END AS auc,
+  CAST(p AS BIGINT) AS n_pos, CAST(q AS BIGINT) AS n_neg
+FROM agg"""
+
+
 def approx_cohort_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of each numeric predictor."""
     return diagnostics.approx_feature_quantiles(cohort_from(spark, base_dir))

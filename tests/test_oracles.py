@@ -39,6 +39,7 @@ CASES = [
     (feature_jobs.churn_rate_by_feature_decile, feature_jobs.CHURN_RATE_BY_FEATURE_DECILE_SQL),
     (feature_jobs.install_cohort_churn, feature_jobs.INSTALL_COHORT_CHURN_SQL),
     (feature_jobs.feature_drift_by_install_month, feature_jobs.FEATURE_DRIFT_BY_INSTALL_MONTH_SQL),
+    (feature_jobs.feature_auc_by_install_month, feature_jobs.FEATURE_AUC_BY_INSTALL_MONTH_SQL),
     (feature_jobs.last_dashboard_recency_distribution, feature_jobs.LAST_DASHBOARD_RECENCY_DISTRIBUTION_SQL),
     (feature_jobs.feature_auc_by_column, feature_jobs.FEATURE_AUC_BY_COLUMN_SQL),
     (lifecycle_jobs.first_cancel_per_merchant, lifecycle_jobs.FIRST_CANCEL_PER_MERCHANT_SQL),
