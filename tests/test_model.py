@@ -116,3 +116,29 @@ def test_top_drivers_order(spark):
     coefs = spark.createDataFrame([("a", 0.5, 0.5), ("b", -0.5, 0.5), ("c", 2.0, 2.0)], "feature string, coef double, abs_coef double")
     rows = top_drivers(coefs, 2).collect()
     assert [(r["rank"], r["feature"]) for r in rows] == [(1, "c"), (2, "a")]
+
+
+def test_newton_fit_on_separable_large_scale_data(spark):
+    # Made-up rows: the label is a step in x, and x is in the thousands, so a
+    # full Newton step from zero overshoots and the line search must act.
+    from churnscope.operators.logistic import fit_weighted_logistic
+
+    xs = [float(v) for v in range(0, 4000, 37)]
+    rows = [(x, 1.0 if x > 2000 else 0.0, 1.0 + (i % 3)) for i, x in enumerate(xs)]
+    df = spark.createDataFrame(rows, "x double, y double, w double").repartition(3)
+    fit = fit_weighted_logistic(df, ["x"], "y", "w", penalty=1.0)
+    X = np.array([[r[0]] for r in rows])
+    y = np.array([r[1] for r in rows])
+    w = np.array([r[2] for r in rows])
+    got = np.array(fit.coefficients + [fit.intercept])
+
+    def objective(beta):
+        eta = X[:, 0] * beta[0] + beta[1]
+        return float(np.sum(w * (np.logaddexp(0.0, eta) - y * eta)) + 0.5 * beta[0] ** 2)
+
+    grad_eta = lambda beta: w * (1.0 / (1.0 + np.exp(-(X[:, 0] * beta[0] + beta[1]))) - y)
+    g = np.array([np.sum(grad_eta(got) * X[:, 0]) + got[0], np.sum(grad_eta(got))])
+    assert np.all(np.isfinite(got)) and got[0] > 0
+    assert np.max(np.abs(g)) < 1e-6 * (1.0 + np.sum(w))
+    for d in (np.array([1e-4, 0.0]), np.array([0.0, 1e-2])):
+        assert objective(got) <= objective(got + d) and objective(got) <= objective(got - d)
