@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from churnscope.llm.decontamination import find_passages
 from churnscope.llm.exact_dedup import find_copies
 from churnscope.llm.language import fit_languages, predict_language
+from churnscope.llm.licenses import find_licenses
 from churnscope.llm.mixing import plan_mix
 from churnscope.llm.near_duplicates import group_near_duplicates
 from churnscope.llm.quality import fit_quality, one_label_per_document, quality_score
 from churnscope.llm.sharding import shard_documents
+from churnscope.llm.token_counts import UnigramModel, read_pieces, token_count
+from churnscope.llm.urls import judge_urls
 from churnscope.sources.tables import table_location
 
 SHARDS = 8
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 MIX_SHARE = 1.5
 QUALITY_THRESHOLD = 0.7
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -87,7 +91,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     held = _remainder(4) == 2
     labels = one_label_per_document(_table(spark, base_dir, "labels"))
-    model = fit_quality(docs.where(~held).join(labels, "doc_id"))
+    model = fit_quality(docs.where(~held), labels)
     scored = docs.select("doc_id", held.alias("held_out"), quality_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
@@ -96,3 +100,34 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of near-duplicate texts and number of similar documents of each document."""
     groups = group_near_duplicates(_table(spark, base_dir, "documents"))
     return groups.select("doc_id", "class_id", "n_links")
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License phrases and notices of each document; ``score`` is 1 for a phrase, else the best notice's match."""
+    found = find_licenses(_table(spark, base_dir, "documents"))
+    best = F.coalesce(F.array_max("notices.share"), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word",
+        F.array_join("base_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        F.when(F.col("n_base") > 0, 1.0).otherwise(best).alias("score"),
+    )
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every crawled page by its URL.
+
+    Pages share their ids with documents; a page counts as good if its
+    document is of good quality and not toxic.
+    """
+    labels = _table(spark, base_dir, "labels").where("doc_id is not null and (quality is not null or toxic is not null)")
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    good = labels.groupBy(F.col("doc_id").alias("page_id")).agg(F.min(F.when(bad, 0).otherwise(1)).alias("good"))
+    return judge_urls(_table(spark, base_dir, "pages"), good, URL_RULES)
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of pre-tokens and tokens of each document."""
+    docs = _table(spark, base_dir, "documents")
+    counts = token_count("text", UnigramModel(read_pieces()))
+    return docs.select("doc_id", counts.alias("c")).select("doc_id", "c.n_pretokens", "c.n_tokens")

@@ -119,13 +119,14 @@ def _statistics_udf():
     return F.arrow_udf(run, "array<double>")
 
 
-def fit_quality(labelled: DataFrame, shrinkage: float = 0.1) -> QualityModel:
-    """Fit on ``labelled``, which has ``text`` and ``label`` (1 good, 0 bad).
+def fit_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> QualityModel:
+    """Fit on ``docs`` (``doc_id``, ``text``) with the ``label`` (1 good, 0 bad) of their id in ``labels``.
 
+    Texts become statistics before the join, so no text is shuffled.
     ``shrinkage`` is the share of each covariance taken from its diagonal.
     """
     width = len(STATISTICS)
-    rows = labelled.where(F.col("label").isin(0, 1)).select("label", _statistics_udf()("text").alias("x"))
+    rows = docs.select("doc_id", _statistics_udf()("text").alias("x")).join(labels.where("label in (0, 1)"), "doc_id")
     sums = [F.sum(F.col("x")[i]).alias(f"s{i}") for i in range(width)]
     products = [F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"p{i}_{j}") for i in range(width) for j in range(i + 1)]
     found = {r["label"]: r for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n"), *sums, *products).collect()}

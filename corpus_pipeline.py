@@ -23,7 +23,7 @@ from churnscope.sources.tables import table_location
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on all labelled ones, rejects."""
     labels = one_label_per_document(spark.read.parquet(table_location(sf_dir, "labels")))
-    model = fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality(docs, labels)
     return docs.where(quality_score("text", model) >= F.lit(QUALITY_THRESHOLD)).select(*docs.columns)
 
 
