@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,9 @@ class FeatureConfig:
         successes plus failures.
     exclude_already_churned: drop merchants with a cancel at or before the
         prediction time.
+    observed_until: end of observation (UTC). Merchants whose label time is
+        later have a null label, as their outcome is not known yet. None
+        labels every merchant.
     """
 
     prediction_day: int = 45
@@ -31,6 +35,7 @@ class FeatureConfig:
     include_prediction_day: bool = True
     fail_rate_basis: str = "sent"
     exclude_already_churned: bool = False
+    observed_until: datetime | None = None
 
     def __post_init__(self) -> None:
         if self.fail_rate_basis not in ("sent", "attempts"):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted shape: date, a space or 'T', time, an optional fraction and an
 # optional 'Z' or +HH:MM / -HH:MM offset. Anything else is unreadable.
-TIMESTAMP_SHAPE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+TIMESTAMP_SHAPE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def _as_column(c: Column | str) -> Column:

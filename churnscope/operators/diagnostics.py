@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.config import CATEGORICAL_FEATURES, KEY, LABEL, NUMERIC_FEATURES
-from churnscope.operators.common import stack_columns, union_all
+from churnscope.operators.common import stack_columns
 from churnscope.operators.ranking import global_rank, roc_auc
 from churnscope.operators.stats import approx_quantiles, exact_medians, exact_quantiles
 
@@ -248,7 +248,3 @@ def feature_profile(features: DataFrame) -> DataFrame:
             )
         )
     return wide.select(F.inline(F.array(*rows)))
-
-
-def all_frames(frames: list[DataFrame]) -> DataFrame:
-    return union_all(frames)

@@ -194,6 +194,9 @@ def assemble_features(
     df = frame.join(milestones, "merchant_id", "left").join(activity, keys, "left").join(sales, keys, "left")
     is_pro = F.coalesce((F.col("first_upgrade_ts") <= F.col("prediction_ts")).cast("int"), F.lit(0))
     churn = F.coalesce((F.col("first_cancel_ts") <= F.col("label_ts")).cast("int"), F.lit(0))
+    if cfg.observed_until is not None:
+        seen = F.lit(cfg.observed_until.isoformat(sep=" ")).cast("timestamp")
+        churn = F.when(F.col("label_ts") > seen, F.lit(None)).otherwise(churn)
     if cfg.exclude_already_churned:
         df = df.where(F.col("first_cancel_ts").isNull() | (F.col("first_cancel_ts") > F.col("prediction_ts")))
     counts = {name: F.coalesce(F.col(name), F.lit(0)).cast("long") for _, name in WINDOW_COUNT_TYPES}

@@ -3,7 +3,8 @@
 State is a versioned feature table plus a manifest row holding the highest
 applied key of each raw table. Keys are assigned in arrival order, so rows
 above the watermark are exactly the rows appended since the last refresh,
-late events with old timestamps included. Only merchants those rows touch
+late events with old timestamps included. Merchant ids need not ascend: a
+merchant is new if the stored table lacks it. Only merchants those rows touch
 are recomputed, from their full history, and merged into a new version; the
 manifest is written last, so a stopped refresh is simply redone.
 """
@@ -93,7 +94,7 @@ def upsert_features(spark: SparkSession, root: str, tables: BaseTables, cfg: Fea
         return df.where(F.col(col) > F.lit(mark)) if mark is not None else df
 
     touched = (
-        above(tables.merchants, "merchant_id", m["max_merchant_id"]).select("merchant_id")
+        tables.merchants.select("merchant_id").join(current_features(spark, root), "merchant_id", "left_anti")
         .unionByName(above(tables.subscriptions, "event_id", m["max_subscription_event_id"]).select("merchant_id"))
         .unionByName(above(tables.app_events, "event_id", m["max_app_event_id"]).select("merchant_id"))
         .unionByName(above(tables.sales, "id", m["max_sales_id"]).select("merchant_id"))

@@ -35,10 +35,11 @@ def first_cancel_per_merchant(merchants: DataFrame, subs_clean: DataFrame) -> Da
 def censor_events_at_cancel(app_clean: DataFrame, subs_clean: DataFrame) -> DataFrame:
     """Cleaned app events strictly before the merchant's first cancel.
 
-    The cancel table has one row per merchant; a merchant with a large share
-    of the log is split by adaptive skew-join handling on the event side.
+    The cancel table, one row per merchant, is checkpointed first. The join
+    then starts from stored rows, and Spark can split a merchant with a large
+    share of the log over several tasks.
     """
-    fc = first_cancels(subs_clean).select("merchant_id", "first_cancel_ts")
+    fc = first_cancels(subs_clean).select("merchant_id", "first_cancel_ts").checkpoint(eager=True)
     joined = app_clean.join(fc, "merchant_id", "left")
     keep = (
         F.col("event_timestamp").isNull()

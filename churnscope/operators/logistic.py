@@ -93,7 +93,8 @@ def fit_weighted_logistic(
     """Minimise sum_i w_i logloss(y_i, sigmoid(a + b.x_i)) + penalty / 2 |b|^2.
 
     The intercept ``a`` is not penalised. Each step halves until the
-    objective does not increase, so the iteration cannot diverge.
+    objective does not increase, so the iteration cannot diverge. Raises
+    ``ArithmeticError`` if the minimum is not reached.
     """
     p = len(cols)
     pen = np.full(p + 1, float(penalty))
@@ -121,5 +122,10 @@ def fit_weighted_logistic(
         moved = float(np.max(np.abs(cand - beta)))
         beta, value, grad, hess = cand, c_value, c_grad, c_hess
         if moved <= tol * (1.0 + float(np.max(np.abs(beta)))):
+            slope = float(np.max(np.abs(grad + pen * beta)))
+            if t < 1e-8 and slope > 1e-6 * (1.0 + abs(value)):
+                raise ArithmeticError(f"the logistic fit stalled with a gradient of {slope:.3g}")
             break
+    else:
+        raise ArithmeticError(f"the logistic fit did not converge in {max_iter} steps")
     return LogisticFit([float(v) for v in beta[:p]], float(beta[p]), iterations, value)

@@ -14,7 +14,6 @@ from churnscope.sources.schemas import (
     FACT_TABLES,
     PRIMARY_KEYS,
     RECOVERED_SALES,
-    REQUIRED_COLUMNS,
     SUBSCRIPTION_EVENTS,
 )
 from churnscope.sources.tables import BaseTables
@@ -150,17 +149,19 @@ def app_event_dedup_summary(tables: BaseTables) -> DataFrame:
     raw_stats = raw.agg(
         F.count(F.lit(1)).alias("raw_rows"), F.count_distinct("event_id").alias("distinct_event_ids")
     )
-    keys = normalize_app_events(raw).groupBy("merchant_id", "event_timestamp", "event_type").agg(
-        F.count(F.lit(1)).alias("_k")
+    keys = normalize_app_events(raw).select("merchant_id", "event_timestamp", "event_type").distinct()
+    # One row per merchant before the join, so a merchant with a large share of the log weighs no more than others.
+    keys = keys.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("_keys"), F.count_if(F.col("event_timestamp").isNull()).alias("_untimed")
     )
     dim = tables.merchants.select("merchant_id").distinct().withColumn("_known", F.lit(True))
     # Merchants are one row each on the right side; Spark broadcasts them when
     # their measured size is under the broadcast threshold.
-    per_key = keys.join(dim, "merchant_id", "left")
-    clean_stats = per_key.agg(
-        F.count(F.lit(1)).alias("cleaned_rows"),
-        F.count_if(F.col("event_timestamp").isNull()).alias("null_timestamp_rows"),
-        F.count_if(F.col("_known").isNull()).alias("unknown_merchant_rows"),
+    per_merchant = keys.join(dim, "merchant_id", "left")
+    clean_stats = per_merchant.agg(
+        F.coalesce(F.sum("_keys"), F.lit(0)).alias("cleaned_rows"),
+        F.coalesce(F.sum("_untimed"), F.lit(0)).alias("null_timestamp_rows"),
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_keys"))), F.lit(0)).alias("unknown_merchant_rows"),
     )
     both = beside(raw_stats, clean_stats)
     return both.select(
@@ -171,7 +172,3 @@ def app_event_dedup_summary(tables: BaseTables) -> DataFrame:
         F.col("null_timestamp_rows").cast("long"),
         F.col("unknown_merchant_rows").cast("long"),
     )
-
-
-def required_columns(name: str) -> tuple[str, ...]:
-    return REQUIRED_COLUMNS[name]

@@ -120,9 +120,9 @@ def horizon_roi(merchants: DataFrame, sales: DataFrame, days: int = 90, months:
     )
 
 
-def approx_active_merchants(keys: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct active merchants per UTC month."""
-    timed = keys.where(F.col("event_timestamp").isNotNull())
+def approx_active_merchants(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct active merchants per UTC month; repeated events do not matter."""
+    timed = events.where(F.col("event_timestamp").isNotNull())
     return timed.groupBy(F.trunc(F.to_date("event_timestamp"), "month").alias("month")).agg(
         F.approx_count_distinct("merchant_id", rsd).alias("active_merchants")
     )

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.config import CORRECTED_CONFIG, DEFAULT_CONFIG, FeatureConfig
 from churnscope.operators import diagnostics
 from churnscope.operators.features import FEATURE_COLUMNS, build_features
-from churnscope.plans.duckdb_sql import FEATURES, PRO_COHORT, features_ctes
 from churnscope.session import table_path, use_utc
 from churnscope.sources.tables import load_tables, materialize
 
 FEATURE_TABLE = "merchant_health_features"
 CORRECTED_FEATURE_TABLE = "merchant_health_features_corrected"
+OBSERVED_FEATURE_TABLE = "merchant_health_features_observed"
+OBSERVED_UNTIL = datetime(2026, 1, 1)
 BACKFILL_DAYS = (15, 30, 45, 60)
 
 
@@ -33,18 +36,18 @@ def build_merchant_health_features(spark: SparkSession, base_dir: str) -> DataFr
     return materialize(features_from(spark, base_dir), table_path(spark, FEATURE_TABLE))
 
 
-BUILD_MERCHANT_HEALTH_FEATURES_SQL = f"WITH {FEATURES} SELECT * FROM features"
-
-
 def build_corrected_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature table with the corrections: no already-churned rows, sales window
     ending the day before prediction, failures over attempts."""
     return materialize(features_from(spark, base_dir, CORRECTED_CONFIG), table_path(spark, CORRECTED_FEATURE_TABLE))
 
 
-BUILD_CORRECTED_FEATURES_SQL = (
-    f"WITH {features_ctes(include_prediction_day=False, attempts_basis=True, exclude_churned=True)} SELECT * FROM features"
-)
+def build_features_observed_until(
+    spark: SparkSession, base_dir: str, observed_until: datetime | None = OBSERVED_UNTIL
+) -> DataFrame:
+    """Feature table without labels for merchants whose 90 days end after ``observed_until``."""
+    cfg = FeatureConfig(observed_until=observed_until)
+    return materialize(features_from(spark, base_dir, cfg), table_path(spark, OBSERVED_FEATURE_TABLE))
 
 
 def feature_backfill_by_prediction_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,19 +57,12 @@ def feature_backfill_by_prediction_day(spark: SparkSession, base_dir: str) -> Da
     return build_features(t.merchants, t.subscriptions, t.app_events, t.sales, DEFAULT_CONFIG, BACKFILL_DAYS)
 
 
-FEATURE_BACKFILL_BY_PREDICTION_DAY_SQL = " UNION ALL ".join(
-    f"(WITH {features_ctes(prediction_day=d)} SELECT *, CAST({d} AS INTEGER) AS prediction_day FROM features)"
-    for d in BACKFILL_DAYS
-)
-
-
 def churn_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merchants, churners by day 90 and churn rate over all merchants."""
     return diagnostics.churn_summary(features_from(spark, base_dir))
 
 
-CHURN_SUMMARY_SQL = f"""WITH {FEATURES}
-SELECT count(*) AS n_rows, CAST(coalesce(sum(churn_by_90), 0) AS BIGINT) AS n_churn, avg(churn_by_90) AS churn_rate
+CHURN_SUMMARY_SQL = """SELECT count(*) AS n_rows, CAST(coalesce(sum(churn_by_90), 0) AS BIGINT) AS n_churn, avg(churn_by_90) AS churn_rate
 FROM features"""
 
 
@@ -75,8 +71,7 @@ def pro_churn_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return diagnostics.pro_churn_counts(features_from(spark, base_dir)).orderBy("is_pro_by_pred", "churn_by_90")
 
 
-PRO_CHURN_COUNTS_SQL = f"""WITH {FEATURES}
-SELECT is_pro_by_pred, churn_by_90, count(*) AS n FROM features GROUP BY 1, 2 ORDER BY 1, 2"""
+PRO_CHURN_COUNTS_SQL = """SELECT is_pro_by_pred, churn_by_90, count(*) AS n FROM features GROUP BY 1, 2 ORDER BY 1, 2"""
 
 
 def sample_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,8 +79,7 @@ def sample_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return diagnostics.sample_rows(features_from(spark, base_dir), n=10, seed=42)
 
 
-SAMPLE_FEATURE_ROWS_SQL = f"""WITH {FEATURES}
-SELECT merchant_id, is_pro_by_pred, sms_fail_rate_30d, roi_ratio_30d, churn_by_90 FROM features
+SAMPLE_FEATURE_ROWS_SQL = """SELECT merchant_id, is_pro_by_pred, sms_fail_rate_30d, roi_ratio_30d, churn_by_90 FROM features
 ORDER BY md5('42:' || CAST(merchant_id AS VARCHAR)), merchant_id LIMIT 10"""
 
 
@@ -94,7 +88,7 @@ def pro_cohort_size(spark: SparkSession, base_dir: str) -> DataFrame:
     return diagnostics.cohort_size(cohort_from(spark, base_dir))
 
 
-PRO_COHORT_SIZE_SQL = f"WITH {PRO_COHORT} SELECT count(*) AS n FROM pro_cohort"
+PRO_COHORT_SIZE_SQL = "SELECT count(*) AS n FROM pro_cohort"
 
 
 def means_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,8 +96,7 @@ def means_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
     return diagnostics.means_by_label(cohort_from(spark, base_dir))
 
 
-MEANS_BY_LABEL_SQL = f"""WITH {PRO_COHORT}
-SELECT churn_by_90, avg(sms_fail_rate_30d) AS mean_sms_fail_rate_30d, avg(roi_ratio_30d) AS mean_roi_ratio_30d,
+MEANS_BY_LABEL_SQL = """SELECT churn_by_90, avg(sms_fail_rate_30d) AS mean_sms_fail_rate_30d, avg(roi_ratio_30d) AS mean_roi_ratio_30d,
   avg(CAST(integration_errors_30d AS DOUBLE)) AS mean_integration_errors_30d
 FROM pro_cohort GROUP BY churn_by_90"""
 
@@ -113,8 +106,7 @@ def cohort_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return diagnostics.quantiles_wide(cohort_from(spark, base_dir), ("sms_fail_rate_30d", "roi_ratio_30d"))
 
 
-COHORT_QUANTILES_SQL = f"""WITH {PRO_COHORT}
-""" + "\nUNION ALL ".join(
+COHORT_QUANTILES_SQL = "\nUNION ALL ".join(
     f"SELECT CAST({p} AS DOUBLE) AS quantile, quantile_cont(sms_fail_rate_30d, {p}) AS sms_fail_rate_30d, "
     f"quantile_cont(roi_ratio_30d, {p}) AS roi_ratio_30d FROM pro_cohort"
     for p in (0.1, 0.5, 0.9)
@@ -131,16 +123,12 @@ def pro_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort_from(spark, base_dir)
 
 
-PRO_COHORT_SQL = f"WITH {PRO_COHORT} SELECT * FROM pro_cohort"
-
-
 def cohort_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median and missing count of each numeric predictor over the Pro cohort."""
     return diagnostics.cohort_medians(cohort_from(spark, base_dir))
 
 
-COHORT_MEDIANS_SQL = f"""WITH {PRO_COHORT}
-""" + "\nUNION ALL ".join(
+COHORT_MEDIANS_SQL = "\nUNION ALL ".join(
     f"SELECT '{c}' AS feature, median(CAST({c} AS DOUBLE)) AS median, "
     f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS n_missing FROM pro_cohort"
     for c in diagnostics.NUMERIC_FEATURES
@@ -152,7 +140,7 @@ def categorical_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     return diagnostics.categorical_vocabulary(cohort_from(spark, base_dir))
 
 
-CATEGORICAL_VOCABULARY_SQL = f"""WITH {PRO_COHORT}, cats AS (
+CATEGORICAL_VOCABULARY_SQL = """WITH cats AS (
 """ + "\nUNION ALL ".join(
     f"SELECT '{c}' AS column_name, coalesce({c}, 'None') AS category, count(*) AS n FROM pro_cohort GROUP BY 2"
     for c in diagnostics.CATEGORICAL_FEATURES
@@ -167,8 +155,7 @@ def balanced_class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return diagnostics.class_weights(cohort_from(spark, base_dir))
 
 
-BALANCED_CLASS_WEIGHTS_SQL = f"""WITH {PRO_COHORT}
-SELECT churn_by_90, count(*) AS n_class, (SELECT count(*) FROM pro_cohort) / (2.0 * count(*)) AS weight
+BALANCED_CLASS_WEIGHTS_SQL = """SELECT churn_by_90, count(*) AS n_class, (SELECT count(*) FROM pro_cohort) / (2.0 * count(*)) AS weight
 FROM pro_cohort GROUP BY churn_by_90"""
 
 
@@ -177,8 +164,7 @@ def churn_rate_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     return diagnostics.churn_rate_by_segment(cohort_from(spark, base_dir))
 
 
-CHURN_RATE_BY_SEGMENT_SQL = f"""WITH {PRO_COHORT}
-""" + "\nUNION ALL ".join(
+CHURN_RATE_BY_SEGMENT_SQL = "\nUNION ALL ".join(
     f"SELECT '{c}' AS attribute, {c} AS value, count(*) AS n, CAST(sum(churn_by_90) AS BIGINT) AS n_churn, "
     f"sum(churn_by_90) / count(*) AS churn_rate FROM pro_cohort GROUP BY {c}"
     for c in diagnostics.CATEGORICAL_FEATURES
@@ -190,7 +176,7 @@ def churn_rate_by_feature_decile(spark: SparkSession, base_dir: str) -> DataFram
     return diagnostics.churn_rate_by_feature_decile(cohort_from(spark, base_dir))
 
 
-CHURN_RATE_BY_FEATURE_DECILE_SQL = f"""WITH {PRO_COHORT}, long AS (
+CHURN_RATE_BY_FEATURE_DECILE_SQL = """WITH long AS (
 """ + "\nUNION ALL ".join(
     f"SELECT '{c}' AS feature, merchant_id, CAST({c} AS DOUBLE) AS value, churn_by_90 FROM pro_cohort WHERE {c} IS NOT NULL"
     for c in diagnostics.NUMERIC_FEATURES
@@ -207,8 +193,7 @@ def install_cohort_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     return diagnostics.install_cohort_churn(features_from(spark, base_dir))
 
 
-INSTALL_COHORT_CHURN_SQL = f"""WITH {FEATURES}
-SELECT CAST(date_trunc('month', install_date) AS DATE) AS install_month, count(*) AS merchants,
+INSTALL_COHORT_CHURN_SQL = """SELECT CAST(date_trunc('month', install_date) AS DATE) AS install_month, count(*) AS merchants,
   count(*) FILTER (WHERE is_pro_by_pred = 1) AS pro_merchants,
   count(*) FILTER (WHERE is_pro_by_pred = 1 AND churn_by_90 = 1) AS pro_churned,
   CASE WHEN count(*) FILTER (WHERE is_pro_by_pred = 1) > 0 THEN
@@ -222,7 +207,7 @@ def feature_drift_by_install_month(spark: SparkSession, base_dir: str) -> DataFr
     return diagnostics.feature_drift_by_install_month(pro)
 
 
-FEATURE_DRIFT_BY_INSTALL_MONTH_SQL = f"""WITH {FEATURES}, long AS (
+FEATURE_DRIFT_BY_INSTALL_MONTH_SQL = """WITH long AS (
 """ + "\nUNION ALL ".join(
     f"SELECT CAST(date_trunc('month', install_date) AS DATE) AS install_month, '{c}' AS feature, "
     f"CAST({c} AS DOUBLE) AS value FROM features WHERE is_pro_by_pred = 1"
@@ -237,8 +222,7 @@ def last_dashboard_recency_distribution(spark: SparkSession, base_dir: str) -> D
     return diagnostics.recency_distribution(cohort_from(spark, base_dir))
 
 
-LAST_DASHBOARD_RECENCY_DISTRIBUTION_SQL = f"""WITH {PRO_COHORT}
-SELECT days_since_last_dashboard, count(*) AS n, CAST(sum(churn_by_90) AS BIGINT) AS n_churn
+LAST_DASHBOARD_RECENCY_DISTRIBUTION_SQL = """SELECT days_since_last_dashboard, count(*) AS n, CAST(sum(churn_by_90) AS BIGINT) AS n_churn
 FROM pro_cohort GROUP BY 1"""
 
 
@@ -247,7 +231,7 @@ def feature_auc_by_column(spark: SparkSession, base_dir: str) -> DataFrame:
     return diagnostics.feature_auc(cohort_from(spark, base_dir))
 
 
-FEATURE_AUC_BY_COLUMN_SQL = f"""WITH {PRO_COHORT}, long AS (
+FEATURE_AUC_BY_COLUMN_SQL = """WITH long AS (
 """ + "\nUNION ALL ".join(
     f"SELECT '{c}' AS feature, CAST({c} AS DOUBLE) AS value, churn_by_90 FROM pro_cohort WHERE {c} IS NOT NULL"
     for c in diagnostics.NUMERIC_FEATURES
@@ -270,7 +254,7 @@ def feature_auc_by_install_month(spark: SparkSession, base_dir: str) -> DataFram
     return diagnostics.feature_auc_by_install_month(pro)
 
 
-FEATURE_AUC_BY_INSTALL_MONTH_SQL = f"""WITH {FEATURES}, long AS (
+FEATURE_AUC_BY_INSTALL_MONTH_SQL = """WITH long AS (
 """ + "\nUNION ALL ".join(
     f"SELECT CAST(date_trunc('month', install_date) AS DATE) AS install_month, '{c}' AS feature, "
     f"CAST({c} AS DOUBLE) AS value, churn_by_90 FROM features WHERE is_pro_by_pred = 1 AND {c} IS NOT NULL"
@@ -290,5 +274,3 @@ FROM agg"""
 def approx_cohort_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of each numeric predictor."""
     return diagnostics.approx_feature_quantiles(cohort_from(spark, base_dir))
-
-

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators.incremental import upsert_features
-from churnscope.plans.duckdb_sql import FEATURES
 from churnscope.session import table_path, use_utc
 from churnscope.sources.ingest import export_tables_csv, ingest_tables
 from churnscope.sources.tables import load_tables
@@ -40,6 +39,3 @@ def refresh_features(spark: SparkSession, base_dir: str, root: str | None = None
     """
     use_utc(spark)
     return upsert_features(spark, root or table_path(spark, INCREMENTAL_TABLE), load_tables(spark, base_dir))
-
-
-INCREMENTAL_FEATURE_UPSERT_SQL = f"WITH {FEATURES} SELECT * FROM features"

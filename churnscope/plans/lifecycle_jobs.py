@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnscope.operators.cleaning import normalize_app_events
 from churnscope.operators import lifecycle, usage
 from churnscope.operators.cleaning import clean_app_events, clean_subscription_events
-from churnscope.plans.duckdb_sql import APP_CLEAN, PRO_COHORT, SUB_CLEAN
 from churnscope.plans.feature_jobs import cohort_from
 from churnscope.session import use_utc
 from churnscope.sources.tables import load_tables
@@ -33,7 +33,7 @@ FIRST_CANCEL_CTE = """first_cancel AS (
   FROM sub_clean s WHERE s.event_type = 'cancel' AND s.event_timestamp IS NOT NULL GROUP BY s.merchant_id
 )"""
 
-FIRST_CANCEL_PER_MERCHANT_SQL = f"""WITH {SUB_CLEAN}, {FIRST_CANCEL_CTE}
+FIRST_CANCEL_PER_MERCHANT_SQL = f"""WITH {FIRST_CANCEL_CTE}
 SELECT c.merchant_id, c.first_cancel_ts, c.n_cancels,
   CAST(CAST(c.first_cancel_ts AS DATE) - d.install_date AS INTEGER) AS tenure_days
 FROM first_cancel c LEFT JOIN dim_merchants d ON d.merchant_id = c.merchant_id"""
@@ -45,7 +45,7 @@ def censor_app_events_at_cancel(spark: SparkSession, base_dir: str) -> DataFrame
     return lifecycle.censor_events_at_cancel(clean_app_events(t.app_events), clean_subscription_events(t.subscriptions))
 
 
-CENSOR_APP_EVENTS_AT_CANCEL_SQL = f"""WITH {SUB_CLEAN}, {APP_CLEAN}, {FIRST_CANCEL_CTE}
+CENSOR_APP_EVENTS_AT_CANCEL_SQL = f"""WITH {FIRST_CANCEL_CTE}
 SELECT a.* FROM app_clean a LEFT JOIN first_cancel c ON c.merchant_id = a.merchant_id
 WHERE a.event_timestamp IS NULL OR c.first_cancel_ts IS NULL OR a.event_timestamp < c.first_cancel_ts"""
 
@@ -56,7 +56,7 @@ def censor_sales_at_cancel(spark: SparkSession, base_dir: str) -> DataFrame:
     return lifecycle.censor_sales_at_cancel(t.sales, clean_subscription_events(t.subscriptions))
 
 
-CENSOR_SALES_AT_CANCEL_SQL = f"""WITH {SUB_CLEAN}, {FIRST_CANCEL_CTE}
+CENSOR_SALES_AT_CANCEL_SQL = f"""WITH {FIRST_CANCEL_CTE}
 SELECT r.* FROM fact_recovered_sales_daily r LEFT JOIN first_cancel c ON c.merchant_id = r.merchant_id
 WHERE c.first_cancel_ts IS NULL OR r.event_date < CAST(c.first_cancel_ts AS DATE)"""
 
@@ -66,7 +66,7 @@ def cancel_tenure_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     return lifecycle.cancel_tenure_bands(first_cancel_per_merchant(spark, base_dir))
 
 
-CANCEL_TENURE_BANDS_SQL = f"""WITH {SUB_CLEAN}, {FIRST_CANCEL_CTE},
+CANCEL_TENURE_BANDS_SQL = f"""WITH {FIRST_CANCEL_CTE},
 tenure AS (SELECT CAST(c.first_cancel_ts AS DATE) - d.install_date AS t FROM first_cancel c
   JOIN dim_merchants d ON d.merchant_id = c.merchant_id),
 bands(band) AS (VALUES ('under_60'), ('60_to_90'), ('over_90'))
@@ -81,8 +81,7 @@ def upgrade_to_cancel_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return lifecycle.upgrade_to_cancel_days(clean_subscription_events(t.subscriptions))
 
 
-UPGRADE_TO_CANCEL_DAYS_SQL = f"""WITH {SUB_CLEAN},
-up AS (SELECT merchant_id, min(event_timestamp) AS first_upgrade_ts FROM sub_clean
+UPGRADE_TO_CANCEL_DAYS_SQL = """WITH up AS (SELECT merchant_id, min(event_timestamp) AS first_upgrade_ts FROM sub_clean
   WHERE event_type = 'upgrade_pro' AND event_timestamp IS NOT NULL GROUP BY merchant_id),
 c AS (SELECT u.merchant_id, u.first_upgrade_ts, min(s.event_timestamp) AS first_cancel_ts
   FROM up u JOIN sub_clean s ON s.merchant_id = u.merchant_id AND s.event_type = 'cancel'
@@ -99,8 +98,7 @@ def monthly_recurring_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-MONTHLY_RECURRING_REVENUE_SQL = f"""WITH {SUB_CLEAN},
-months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '2025-03-01', DATE '2026-04-01', INTERVAL 1 MONTH) t(m)),
+MONTHLY_RECURRING_REVENUE_SQL = """WITH months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '2025-03-01', DATE '2026-04-01', INTERVAL 1 MONTH) t(m)),
 ev AS (SELECT merchant_id, event_timestamp AS ts, CASE WHEN event_type = 'cancel' THEN 1 ELSE 0 END AS is_cancel
   FROM sub_clean WHERE event_type IN ('upgrade_pro', 'cancel') AND event_timestamp IS NOT NULL),
 latest AS (SELECT m.month, e.merchant_id, arg_max(e.is_cancel, (e.ts, e.is_cancel)) AS last_cancel
@@ -116,8 +114,7 @@ def pro_survival_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return lifecycle.survival_curve(cohort_from(spark, base_dir), t.merchants, clean_subscription_events(t.subscriptions))
 
 
-PRO_SURVIVAL_CURVE_SQL = f"""WITH {PRO_COHORT},
-fc AS (SELECT merchant_id, min(event_timestamp) AS ts FROM sub_clean WHERE event_type = 'cancel'
+PRO_SURVIVAL_CURVE_SQL = """WITH fc AS (SELECT merchant_id, min(event_timestamp) AS ts FROM sub_clean WHERE event_type = 'cancel'
   AND event_timestamp IS NOT NULL GROUP BY merchant_id),
 k AS (SELECT p.merchant_id, fc.ts, d.install_date FROM pro_cohort p JOIN dim_merchants d ON d.merchant_id = p.merchant_id
   JOIN fc ON fc.merchant_id = p.merchant_id),
@@ -135,8 +132,7 @@ def monthly_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return usage.usage_counts(usage.cleaned_event_keys(t.app_events), "month")
 
 
-MONTHLY_USAGE_SQL = f"""WITH {APP_CLEAN}
-SELECT merchant_id, CAST(date_trunc('month', event_timestamp) AS DATE) AS month, event_type, count(*) AS n
+MONTHLY_USAGE_SQL = """SELECT merchant_id, CAST(date_trunc('month', event_timestamp) AS DATE) AS month, event_type, count(*) AS n
 FROM app_clean WHERE event_timestamp IS NOT NULL GROUP BY 1, 2, 3"""
 
 
@@ -146,8 +142,7 @@ def daily_usage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return usage.usage_counts(usage.cleaned_event_keys(t.app_events), "day")
 
 
-DAILY_USAGE_COUNTS_SQL = f"""WITH {APP_CLEAN}
-SELECT merchant_id, CAST(event_timestamp AS DATE) AS day, event_type, count(*) AS n
+DAILY_USAGE_COUNTS_SQL = """SELECT merchant_id, CAST(event_timestamp AS DATE) AS day, event_type, count(*) AS n
 FROM app_clean WHERE event_timestamp IS NOT NULL GROUP BY 1, 2, 3"""
 
 
@@ -157,8 +152,7 @@ def monthly_sms_reliability(spark: SparkSession, base_dir: str) -> DataFrame:
     return usage.monthly_sms_reliability(usage.cleaned_event_keys(t.app_events))
 
 
-MONTHLY_SMS_RELIABILITY_SQL = f"""WITH {APP_CLEAN}
-SELECT CAST(date_trunc('month', event_timestamp) AS DATE) AS month,
+MONTHLY_SMS_RELIABILITY_SQL = """SELECT CAST(date_trunc('month', event_timestamp) AS DATE) AS month,
   count(*) FILTER (WHERE event_type = 'sms_sent') AS sms_sent,
   count(*) FILTER (WHERE event_type = 'sms_failed') AS sms_failed,
   count(*) FILTER (WHERE event_type = 'integration_error') AS integration_errors,
@@ -175,8 +169,7 @@ def top_error_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
     return usage.top_error_merchants(usage.cleaned_event_keys(t.app_events), 20)
 
 
-TOP_ERROR_MERCHANTS_SQL = f"""WITH {APP_CLEAN},
-per AS (SELECT merchant_id, count(*) AS integration_errors, min(event_timestamp) AS first_error_ts,
+TOP_ERROR_MERCHANTS_SQL = """WITH per AS (SELECT merchant_id, count(*) AS integration_errors, min(event_timestamp) AS first_error_ts,
   max(event_timestamp) AS last_error_ts FROM app_clean
   WHERE event_type = 'integration_error' AND event_timestamp IS NOT NULL GROUP BY merchant_id)
 SELECT CAST(row_number() OVER (ORDER BY integration_errors DESC, merchant_id) AS INTEGER) AS rank, *
@@ -218,7 +211,7 @@ RELIABILITY_CTE = """rel AS (
   FROM rel
 )"""
 
-RELIABILITY_STATS_90D_SQL = f"WITH {APP_CLEAN}, {RELIABILITY_CTE} SELECT * FROM rel90"
+RELIABILITY_STATS_90D_SQL = f"WITH {RELIABILITY_CTE} SELECT * FROM rel90"
 
 
 def horizon_roi_90d(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -240,7 +233,7 @@ HORIZON_ROI_90D_SQL = f"WITH {HORIZON_ROI_CTE} SELECT * FROM roi90"
 def approx_active_merchants_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct active merchants per UTC month."""
     t = _tables(spark, base_dir)
-    return usage.approx_active_merchants(usage.cleaned_event_keys(t.app_events))
+    return usage.approx_active_merchants(normalize_app_events(t.app_events))
 
 
 def approx_event_heavy_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -249,18 +242,14 @@ def approx_event_heavy_merchants(spark: SparkSession, base_dir: str) -> DataFram
     return usage.event_heavy_merchants(usage.cleaned_event_keys(t.app_events))
 
 
-
-
-STREAM_DAILY_RELIABILITY_SQL = f"""WITH {APP_CLEAN}
-SELECT merchant_id, CAST(event_timestamp AS DATE) AS day,
+STREAM_DAILY_RELIABILITY_SQL = """SELECT merchant_id, CAST(event_timestamp AS DATE) AS day,
   count(*) FILTER (WHERE event_type = 'sms_sent') AS sms_sent,
   count(*) FILTER (WHERE event_type = 'sms_failed') AS sms_failed,
   count(*) FILTER (WHERE event_type = 'integration_error') AS integration_errors
 FROM app_clean WHERE event_timestamp IS NOT NULL AND event_type IN ('sms_sent', 'sms_failed', 'integration_error')
 GROUP BY 1, 2"""
 
-STREAM_LATEST_SUBSCRIPTION_STATE_SQL = f"""WITH {SUB_CLEAN},
-timed AS (SELECT * FROM sub_clean WHERE event_timestamp IS NOT NULL),
+STREAM_LATEST_SUBSCRIPTION_STATE_SQL = """WITH timed AS (SELECT * FROM sub_clean WHERE event_timestamp IS NOT NULL),
 last_ev AS (SELECT merchant_id, arg_max(event_timestamp, (event_timestamp, event_id)) AS last_event_ts,
   arg_max(event_type, (event_timestamp, event_id)) AS last_event_type FROM timed GROUP BY merchant_id),
 flag AS (SELECT merchant_id, arg_max(CASE WHEN event_type = 'cancel' THEN 1 ELSE 0 END,

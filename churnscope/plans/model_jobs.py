@@ -11,9 +11,9 @@ from churnscope.config import LABEL
 from churnscope.operators import ranking
 from churnscope.operators import model as model_ops
 from churnscope.operators.model import ChurnModel, fit_churn_model, stratified_split, top_drivers
-from churnscope.plans.duckdb_sql import PRO_COHORT
 from churnscope.plans.feature_jobs import cohort_from
 from churnscope.session import table_path
+from churnscope.sources.tables import export_csv
 
 TEST_SIZE = 0.25
 SEED = 42
@@ -42,8 +42,7 @@ def stratified_holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return _split(spark, base_dir).select("merchant_id", LABEL, "is_test")
 
 
-STRATIFIED_HOLDOUT_SPLIT_SQL = f"""WITH {PRO_COHORT},
-counts AS (SELECT churn_by_90 AS c, count(*) AS k FROM pro_cohort GROUP BY 1),
+STRATIFIED_HOLDOUT_SPLIT_SQL = """WITH counts AS (SELECT churn_by_90 AS c, count(*) AS k FROM pro_cohort GROUP BY 1),
 tot AS (SELECT sum(k) AS n, CAST(ceil(0.25 * sum(k)) AS BIGINT) AS n_test FROM counts),
 base AS (SELECT c, k, (k * n_test) // n AS q, (k * n_test) % n AS rem, n_test FROM counts, tot),
 ordered AS (SELECT *, row_number() OVER (ORDER BY rem DESC, c) AS pos,
@@ -122,9 +121,8 @@ def write_reports(spark: SparkSession, metrics: DataFrame, coefs: DataFrame, out
         posixpath.join(out_dir, "baseline_metrics")
     )
     # Model-sized: one row per weight, so a single ordered file is cheap.
-    coefs.coalesce(1).sortWithinPartitions(F.desc("abs_coef"), F.asc("feature")).write.mode("overwrite").option(
-        "header", True
-    ).csv(posixpath.join(out_dir, "top_coefficients"))
+    ordered = coefs.coalesce(1).sortWithinPartitions(F.desc("abs_coef"), F.asc("feature"))
+    export_csv(ordered, posixpath.join(out_dir, "top_coefficients"))
 
 
 def train_churn_baseline(spark: SparkSession, base_dir: str) -> DataFrame:

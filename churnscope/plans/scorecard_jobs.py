@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import ranking, scorecard, usage
-from churnscope.plans.duckdb_sql import PRO_COHORT
 from churnscope.plans.feature_jobs import cohort_from
 from churnscope.plans.lifecycle_jobs import HORIZON_ROI_CTE, RELIABILITY_CTE
 from churnscope.session import use_utc
@@ -23,7 +22,7 @@ def scorecard_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     return scorecard.scorecard_risk(cohort_from(spark, base_dir), rel, roi)
 
 
-SCORECARD_RISK_CTES = f"""{PRO_COHORT}, {RELIABILITY_CTE}, {HORIZON_ROI_CTE},
+SCORECARD_RISK_CTES = f"""{RELIABILITY_CTE}, {HORIZON_ROI_CTE},
 risk AS (
   SELECT p.merchant_id,
     greatest(0.03, least(0.95, 1.0 / (1.0 + exp(-(0.55 - 1.7 * (o.roi_90d - 1.0) + 3.6 * (r.fail_per_attempt - 0.10)

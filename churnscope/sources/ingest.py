@@ -12,37 +12,47 @@ from churnscope.sources.tables import export_csv, read_table, table_location
 from churnscope.session import path_exists
 
 
-def audit_table(df: DataFrame, name: str, merchant_keys: DataFrame | None) -> DataFrame:
+def audit_table(
+    df: DataFrame, name: str, merchant_keys: DataFrame | None, stored: DataFrame | None = None
+) -> DataFrame:
     """Each input row with ``reason``: NULL when accepted, else why it is quarantined.
 
     Rows sharing a key but differing in any column are all rejected as a
-    conflict; identical copies keep one row and reject the rest. The key
-    groups are formed by a shuffle on the key, and the merchant check is a
-    join against the distinct merchant keys.
+    conflict; identical copies keep one row and reject the rest. ``stored``
+    holds the table's rows of earlier loads: a row whose key is there with
+    other values is rejected as restated. The merchant check is a join
+    against the distinct merchant keys, which are checkpointed first so that
+    Spark can split a merchant with a large share of the rows.
     """
     cols = [f.name for f in SCHEMAS[name].fields]
     pk = PRIMARY_KEYS[name]
     required = REQUIRED_COLUMNS[name]
-    by_key = Window.partitionBy(pk)
+    whole = F.struct(*cols)
+    # Rows without a key are rejected anyway; a hash spreads them over the tasks.
+    by_key = Window.partitionBy(pk, F.when(F.col(pk).isNull(), F.xxhash64(*cols)))
     by_row = Window.partitionBy(*cols).orderBy(F.lit(1))
-    h = F.xxhash64(*[F.col(c) for c in cols])
     audited = (
-        df.withColumn("_h", h)
-        .withColumn("_variants", F.size(F.collect_set("_h").over(by_key)))
+        df.withColumn("_differs", F.min(whole).over(by_key) != F.max(whole).over(by_key))
         .withColumn("_copy", F.row_number().over(by_row))
     )
     if merchant_keys is not None and name in FACT_TABLES:
-        known = merchant_keys.select(F.col("merchant_id").alias("_known_id")).distinct()
+        known = merchant_keys.select(F.col("merchant_id").alias("_known_id")).distinct().checkpoint(eager=True)
         audited = audited.join(known, audited["merchant_id"] == known["_known_id"], "left")
         unknown = F.col("_known_id").isNull() & F.col("merchant_id").isNotNull()
     else:
         unknown = F.lit(False)
+    restated = F.lit(False)
+    if stored is not None:
+        earlier = stored.select(F.col(pk).alias("_stored_key"), F.struct(*cols).alias("_stored_row"))
+        audited = audited.join(earlier, audited[pk] == earlier["_stored_key"], "left")
+        restated = F.col("_stored_key").isNotNull() & ~F.col("_stored_row").eqNullSafe(whole)
     reason = F.when(F.col(pk).isNull(), F.lit(f"not_null:{pk}"))
     for c in required:
         reason = reason.when(F.col(c).isNull(), F.lit(f"not_null:{c}"))
     reason = (
         reason.when(unknown, F.lit("fk:merchant_id"))
-        .when(F.col("_variants") > 1, F.lit(f"pk_conflict:{pk}"))
+        .when(F.col("_differs"), F.lit(f"pk_conflict:{pk}"))
+        .when(restated, F.lit(f"restated:{pk}"))
         .when(F.col("_copy") > 1, F.lit("duplicate_copy"))
     )
     return audited.withColumn("reason", reason).select(*cols, "reason")
@@ -53,9 +63,10 @@ def ingest_tables(spark: SparkSession, source_dir: str, target_dir: str, fmt: st
 
     Returns one row per table: rows_read, rows_written (accepted rows, now
     stored) and rows_quarantined. Quarantined rows are written with their
-    reason under ``<target_dir>/quarantine/<table>``. Accepted rows whose key
-    is already stored are not appended again, so a rerun, or a rerun after a
-    stop, leaves each base table with every accepted row exactly once.
+    reason under ``<target_dir>/quarantine/<table>``, among them rows that
+    restate a stored key with other values. Accepted rows that are already
+    stored are not appended again, so a rerun, or a rerun after a stop, leaves
+    each base table with every accepted row exactly once.
     """
     raw = {n: read_table(spark, table_location(source_dir, n, fmt), n, fmt) for n in TABLE_NAMES}
     base_path = {n: posixpath.join(target_dir, "base", n) for n in TABLE_NAMES}
@@ -71,14 +82,11 @@ def ingest_tables(spark: SparkSession, source_dir: str, target_dir: str, fmt: st
         dim_keys = dim_keys.unionByName(stored_dim)
     stats = []
     for name in TABLE_NAMES:
-        audited = audit_table(raw[name], name, dim_keys).checkpoint(eager=True)
-        accepted = audited.where(F.col("reason").isNull()).drop("reason")
-        pk = PRIMARY_KEYS[name]
-        if path_exists(spark, base_path[name]):
-            stored = spark.read.schema(SCHEMAS[name]).parquet(base_path[name]).select(pk)
-            fresh = accepted.join(stored, pk, "left_anti")
-        else:
-            fresh = accepted
+        stored = spark.read.schema(SCHEMAS[name]).parquet(base_path[name]) if path_exists(spark, base_path[name]) else None
+        audited = audit_table(raw[name], name, dim_keys, stored).checkpoint(eager=True)
+        fresh = audited.where(F.col("reason").isNull()).drop("reason")
+        if stored is not None:
+            fresh = fresh.join(stored.select(PRIMARY_KEYS[name]), PRIMARY_KEYS[name], "left_anti")
         fresh.write.mode("append").parquet(base_path[name])
         audited.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
             posixpath.join(target_dir, "quarantine", name)

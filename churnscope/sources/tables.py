@@ -45,34 +45,24 @@ def apply_defaults(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[f.name for f in SCHEMAS[name].fields])
 
 
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
-
-    Parquet splits by row group, so a small file written as one row group is
-    read by a single task and everything before the first shuffle (time
-    parsing, type rules, partial aggregation) runs on one core. Large inputs
-    have many splits and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def stored_columns(spark: SparkSession, path: str) -> set[str]:
+    """Columns that at least one Parquet file of a table has."""
+    return set(spark.read.option("mergeSchema", True).parquet(path).columns)
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Typed scan of one base table.
 
-    The declared schema is applied, never inferred. For Parquet the file's own
-    columns are read and cast to the declared types, so a file lacking a
-    defaulted column (``is_active``) still loads. CSV is read with a header,
-    doubled-quote escaping and multi-line fields.
+    The declared schema is applied, never inferred. A column with a declared
+    default gets it only if no file of the table has the column. CSV is read
+    with a header, doubled-quote escaping and multi-line fields.
     """
     schema = SCHEMAS[name]
     if fmt == "parquet":
-        raw = spark.read.parquet(path)
-        present = set(raw.columns)
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in present]
-        df = raw.select(*cols)
+        df = spark.read.schema(schema).parquet(path)
+        defaults = COLUMN_DEFAULTS.get(name, {})
+        if defaults:
+            df = df.drop(*(set(defaults) - stored_columns(spark, path)))
     elif fmt == "csv":
         df = (
             spark.read.schema(schema)
@@ -94,18 +84,11 @@ def load_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> Bas
         subscriptions=read_table(
             spark, table_location(base_dir, SUBSCRIPTION_EVENTS, fmt), SUBSCRIPTION_EVENTS, fmt
         ),
-        app_events=spread_thin_scan(read_table(spark, table_location(base_dir, APP_EVENTS, fmt), APP_EVENTS, fmt)),
-        sales=spread_thin_scan(
-            read_table(spark, table_location(base_dir, RECOVERED_SALES, fmt), RECOVERED_SALES, fmt)
-        ),
+        app_events=read_table(spark, table_location(base_dir, APP_EVENTS, fmt), APP_EVENTS, fmt),
+        sales=read_table(spark, table_location(base_dir, RECOVERED_SALES, fmt), RECOVERED_SALES, fmt),
     )
 
 
-def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Bulk-write rows of a table as Parquet (append by default)."""
-    df.write.mode(mode).parquet(path)
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table.
 
@@ -117,12 +100,14 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """CSV folder with a header; NULL as an empty field, quotes doubled."""
+    """CSV folder with a header; NULL as an empty field, quotes doubled, edge spaces kept."""
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
         .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", '""')
         .option("nullValue", "")
         .csv(path)

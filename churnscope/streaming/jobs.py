@@ -54,19 +54,20 @@ LOG_SCHEMA = T.StructType([
     T.StructField("late_rows", T.LongType()),
     T.StructField("late_beyond_limit", T.LongType()),
     T.StructField("max_ts", T.TimestampType()),
+    T.StructField("buckets", T.ArrayType(T.IntegerType())),
 ])
 
 
 def read_feed(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """The raw table's files under ``source_dir`` as a stream, with the declared schema.
+    """The raw table under ``source_dir`` as a stream, with the declared schema.
 
-    Files named ``<table>.parquet`` or ``<table>*.parquet`` (part files
-    dropped in later) are picked up.
+    Files named ``<table>*.parquet`` are picked up, and the part files of
+    folders so named, also those that arrive later.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(posixpath.join(source_dir, f"{table}*.parquet"))
 
 
 class StreamJob:
@@ -85,15 +86,24 @@ class StreamJob:
         self.log_path = posixpath.join(self.root, "batch_log")
 
     def store(self, part: str, schema: T.StructType) -> BucketedTable:
-        return BucketedTable(self.spark, posixpath.join(self.root, part), schema, self.buckets)
+        return BucketedTable(self.spark, posixpath.join(self.root, part), schema)
 
     def done_batches(self) -> DataFrame:
         if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
-    def log_batch(self, batch_id: int, rows: DataFrame) -> None:
-        """Record the batch with its late-row counts (relative to earlier batches)."""
+    def published(self) -> dict[int, int]:
+        """Each bucket's latest finished batch: at most one entry per bucket."""
+        done = self.done_batches().select("batch_id", F.explode("buckets").alias(BUCKET_COL))
+        return {r[0]: r[1] for r in done.groupBy(BUCKET_COL).agg(F.max("batch_id")).collect()}
+
+    def log_batch(self, batch_id: int, rows: DataFrame, buckets: list[int]) -> None:
+        """Publish the batch's buckets, with its late-row counts (relative to earlier batches).
+
+        This is the last step of a batch. A stop before it leaves the earlier
+        results in place, and the batch runs again as a whole.
+        """
         prior = self.done_batches().agg(F.max("max_ts").alias("m")).first()["m"]
         ts = F.col("_ts")
         stats = rows.agg(
@@ -106,7 +116,10 @@ class StreamJob:
             ).cast("long").alias("late_beyond_limit"),
             F.max(ts).alias("max_ts"),
         )
-        stats.select(F.lit(batch_id).cast("long").alias("batch_id"), "*").write.mode("append").parquet(self.log_path)
+        touched = F.lit(buckets) if buckets else F.array().cast("array<int>")
+        stats = stats.select(F.lit(batch_id).cast("long").alias("batch_id"), "*", touched.alias("buckets"))
+        # One file, so the batch is published at once or not at all.
+        stats.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def already_done(self, batch_id: int) -> bool:
         return self.done_batches().where(F.col("batch_id") == batch_id).limit(1).count() > 0
@@ -133,8 +146,8 @@ def _touched(df: DataFrame) -> list[int]:
     return [r[BUCKET_COL] for r in df.select(BUCKET_COL).distinct().collect()]
 
 
-def merge_clean_events(job: StreamJob, batch: DataFrame) -> DataFrame:
-    """Merge a batch into the cleaned-event store; returns the touched buckets' rows.
+def merge_clean_events(job: StreamJob, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list[int]]:
+    """Merge a batch into the cleaned-event store; returns the touched buckets and their rows.
 
     Within each (merchant, second, type) key the lowest event_id wins,
     whichever batch it arrived in.
@@ -144,74 +157,67 @@ def merge_clean_events(job: StreamJob, batch: DataFrame) -> DataFrame:
     best = dedup_events(norm, APP_KEYS).select(*CLEAN_SCHEMA.fieldNames(), BUCKET_COL).checkpoint(eager=True)
     touched = _touched(best)
     if not touched:
-        return best
-    merged = dedup_events(store.read(touched).unionByName(best), APP_KEYS).checkpoint(eager=True)
-    store.replace_buckets(merged)
-    return merged
+        return best, touched
+    merged = dedup_events(store.read(job.published(), touched).unionByName(best), APP_KEYS).checkpoint(eager=True)
+    store.write(merged, batch_id)
+    return merged, touched
+
+
+def _run_app_job(
+    spark: SparkSession,
+    name: str,
+    source_dir: str,
+    max_files: int | None,
+    part: str | None = None,
+    schema: T.StructType = CLEAN_SCHEMA,
+    summary: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Keep the cleaned events, and ``summary`` of them if given, up to date; returns the latter."""
+    use_utc(spark)
+    job = StreamJob(spark, name, source_dir)
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merged, touched = merge_clean_events(job, batch, batch_id)
+        if summary is not None and touched:
+            job.store(part, schema).write(summary(merged), batch_id)
+        job.log_batch(batch_id, batch.select(normalize_timestamp("event_timestamp").alias("_ts")), touched)
 
-def _app_batch(job: StreamJob, batch_id: int, batch: DataFrame) -> DataFrame:
-    merged = merge_clean_events(job, batch)
-    job.log_batch(batch_id, batch.select(normalize_timestamp("event_timestamp").alias("_ts")))
-    return merged
+    job.run(read_feed(spark, source_dir, APP_EVENTS, max_files), merge)
+    return job.store(part or "clean", schema).read(job.published())
 
 
 def stream_clean_app_events(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Run the cleaning stream over ``source_dir`` and return the cleaned table."""
-    use_utc(spark)
-    job = StreamJob(spark, "clean_app_events", source_dir)
-    job.run(read_feed(spark, source_dir, APP_EVENTS, max_files), lambda b, i: _app_batch(job, i, b))
-    return job.store("clean", CLEAN_SCHEMA).read().select("merchant_id", "event_timestamp", "event_type", "metadata")
+    clean = _run_app_job(spark, "clean_app_events", source_dir, max_files)
+    return clean.select("merchant_id", "event_timestamp", "event_type", "metadata")
+
+
+def _daily_reliability(events: DataFrame) -> DataFrame:
+    t = F.col("event_type")
+    rel = events.where(F.col("event_timestamp").isNotNull() & t.isin("sms_sent", "sms_failed", "integration_error"))
+    return rel.groupBy(BUCKET_COL, "merchant_id", F.to_date("event_timestamp").alias("day")).agg(
+        F.count_if(t == "sms_sent").alias("sms_sent"),
+        F.count_if(t == "sms_failed").alias("sms_failed"),
+        F.count_if(t == "integration_error").alias("integration_errors"),
+    )
 
 
 def stream_daily_reliability(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Run the daily SMS and integration-error counts stream and return the counts."""
-    use_utc(spark)
-    job = StreamJob(spark, "daily_reliability", source_dir)
-    out = job.store("daily", DAILY_SCHEMA)
+    out = _run_app_job(spark, "daily_reliability", source_dir, max_files, "daily", DAILY_SCHEMA, _daily_reliability)
+    return out.where(F.col("merchant_id").isNotNull()).select(*DAILY_SCHEMA.fieldNames())
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merged = _app_batch(job, batch_id, batch)
-        t = F.col("event_type")
-        rel = merged.where(F.col("event_timestamp").isNotNull() & t.isin("sms_sent", "sms_failed", "integration_error"))
-        counts = rel.groupBy(BUCKET_COL, "merchant_id", F.to_date("event_timestamp").alias("day")).agg(
-            F.count_if(t == "sms_sent").alias("sms_sent"),
-            F.count_if(t == "sms_failed").alias("sms_failed"),
-            F.count_if(t == "integration_error").alias("integration_errors"),
-        )
-        out.replace_buckets(_with_emptied_buckets(merged, counts, DAILY_SCHEMA))
 
-    job.run(read_feed(spark, source_dir, APP_EVENTS, max_files), merge)
-    return out.read().where(F.col("merchant_id").isNotNull()).select(*DAILY_SCHEMA.fieldNames())
+def _monthly_usage(events: DataFrame) -> DataFrame:
+    month = F.trunc(F.to_date("event_timestamp"), "month").alias("month")
+    timed = events.where(F.col("event_timestamp").isNotNull())
+    return timed.groupBy(BUCKET_COL, "merchant_id", month, "event_type").agg(F.count(F.lit(1)).alias("n"))
 
 
 def stream_monthly_usage(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Run the monthly usage stream and return counts per merchant, month and type."""
-    use_utc(spark)
-    job = StreamJob(spark, "monthly_usage", source_dir)
-    out = job.store("monthly", MONTHLY_SCHEMA)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merged = _app_batch(job, batch_id, batch)
-        timed = merged.where(F.col("event_timestamp").isNotNull())
-        counts = timed.groupBy(
-            BUCKET_COL, "merchant_id", F.trunc(F.to_date("event_timestamp"), "month").alias("month"), "event_type"
-        ).agg(F.count(F.lit(1)).alias("n"))
-        out.replace_buckets(_with_emptied_buckets(merged, counts, MONTHLY_SCHEMA))
-
-    job.run(read_feed(spark, source_dir, APP_EVENTS, max_files), merge)
-    return out.read().where(F.col("merchant_id").isNotNull()).select(*MONTHLY_SCHEMA.fieldNames())
-
-
-def _with_emptied_buckets(merged: DataFrame, rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Rows for every touched bucket; a bucket left without rows gets one all-NULL
-    placeholder so the dynamic overwrite still replaces it."""
-    buckets = merged.select(BUCKET_COL).distinct()
-    have = rows.select(BUCKET_COL).distinct()
-    empty = buckets.join(have, BUCKET_COL, "left_anti").select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], BUCKET_COL
-    )
-    return rows.select(*schema.fieldNames(), BUCKET_COL).unionByName(empty)
+    out = _run_app_job(spark, "monthly_usage", source_dir, max_files, "monthly", MONTHLY_SCHEMA, _monthly_usage)
+    return out.where(F.col("merchant_id").isNotNull()).select(*MONTHLY_SCHEMA.fieldNames())
 
 
 def stream_latest_subscription_state(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
@@ -244,7 +250,7 @@ def stream_latest_subscription_state(spark: SparkSession, source_dir: str, max_f
         ).withColumn(BUCKET_COL, bucket_of(F.col("merchant_id"), job.buckets)).checkpoint(eager=True)
         touched = _touched(fresh)
         if touched:
-            both = store.read(touched).unionByName(fresh)
+            both = store.read(job.published(), touched).unionByName(fresh)
             merged = both.groupBy(BUCKET_COL, "merchant_id").agg(
                 F.max(F.struct("last_event_ts", "last_event_id", "last_event_type")).alias("_l"),
                 F.max(F.when(F.col("flag_ts").isNotNull(), F.struct("flag_ts", "flag_is_cancel"))).alias("_f"),
@@ -254,11 +260,11 @@ def stream_latest_subscription_state(spark: SparkSession, source_dir: str, max_f
                 F.col("_l.last_event_type").alias("last_event_type"),
                 F.col("_f.flag_ts").alias("flag_ts"), F.col("_f.flag_is_cancel").alias("flag_is_cancel"),
             ).checkpoint(eager=True)
-            store.replace_buckets(merged)
-        job.log_batch(batch_id, batch.select(normalize_timestamp("event_timestamp").alias("_ts")))
+            store.write(merged, batch_id)
+        job.log_batch(batch_id, batch.select(normalize_timestamp("event_timestamp").alias("_ts")), touched)
 
     job.run(read_feed(spark, source_dir, SUBSCRIPTION_EVENTS, max_files), merge)
-    return store.read().select(
+    return store.read(job.published()).select(
         "merchant_id",
         "last_event_ts",
         "last_event_type",

@@ -1,4 +1,4 @@
-"""A Parquet result table partitioned by merchant bucket, updated bucket by bucket."""
+"""A Parquet result table partitioned by merchant bucket, published version by version."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from churnscope.session import path_exists
 
 BUCKET_COL = "bucket"
+VERSION_COL = "version"
 
 
 def bucket_of(merchant_id: Column, buckets: int) -> Column:
@@ -16,36 +17,39 @@ def bucket_of(merchant_id: Column, buckets: int) -> Column:
 
 
 class BucketedTable:
-    """Rows keyed by merchant, stored as ``<path>/bucket=<b>/``.
+    """Rows keyed by merchant, stored as ``<path>/version=<v>/bucket=<b>/``.
 
-    ``replace_buckets`` overwrites exactly the buckets present in its input
-    (dynamic partition overwrite), leaving the others untouched.
+    A batch writes the buckets it touches into a version of its own and never
+    alters an earlier one. ``published`` maps each bucket to the version that
+    readers see; a version that is not in it, left by a stopped batch, does
+    not exist for them and is replaced when the batch runs again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.buckets = buckets
 
-    def _full_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField(BUCKET_COL, T.IntegerType())])
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self._full_schema())
-        df = self.spark.read.schema(self._full_schema()).parquet(self.path)
-        if buckets is not None:
-            df = df.where(F.col(BUCKET_COL).isin(*buckets))
-        return df
-
-    def replace_buckets(self, rows: DataFrame) -> None:
-        cols = [f.name for f in self.schema.fields] + [BUCKET_COL]
+    def read(self, published: dict[int, int], buckets: list[int] | None = None) -> DataFrame:
+        folders = [T.StructField(VERSION_COL, T.LongType()), T.StructField(BUCKET_COL, T.IntegerType())]
+        full = T.StructType([*self.schema.fields, *folders])
+        wanted = {b: v for b, v in published.items() if buckets is None or b in buckets}
+        if not wanted or not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], full).drop(VERSION_COL)
+        by_version: dict[int, list[int]] = {}
+        for bucket, version in wanted.items():
+            by_version.setdefault(version, []).append(bucket)
+        # Both are folder names, so only the published folders are read.
+        seen = F.lit(False)
+        for version, members in by_version.items():
+            seen = seen | ((F.col(VERSION_COL) == version) & F.col(BUCKET_COL).isin(members))
+        return self.spark.read.schema(full).parquet(self.path).where(seen).drop(VERSION_COL)
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        """Store the new state of a batch's buckets, not yet visible to readers."""
         (
-            rows.select(*cols)
-            .repartition(BUCKET_COL)
+            rows.select(*[f.name for f in self.schema.fields], BUCKET_COL)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET_COL)
-            .parquet(self.path)
+            .parquet(f"{self.path}/{VERSION_COL}={version}")
         )

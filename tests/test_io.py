@@ -1,8 +1,9 @@
 import os
 import tempfile
+from datetime import date
 
-from churnscope.sources.ingest import audit_table
-from churnscope.sources.schemas import APP_EVENTS, SCHEMAS
+from churnscope.sources.ingest import audit_table, ingest_tables
+from churnscope.sources.schemas import APP_EVENTS, DIM_MERCHANTS, RECOVERED_SALES, SCHEMAS, SUBSCRIPTION_EVENTS
 from churnscope.sources.tables import export_csv, read_table
 
 
@@ -38,3 +39,48 @@ def test_audit_reasons(spark):
         (1, ""), (1, "duplicate_copy"), (2, "pk_conflict:event_id"), (2, "pk_conflict:event_id"),
         (3, "fk:merchant_id"), (4, "not_null:event_timestamp"),
     ]
+
+
+def _merchant(i, country="NZ", channel="organic", active=1):
+    return (i, date(2025, 3, 1), country, channel, None, active)
+
+
+def _save(spark, folder, merchants, sales):
+    """A made-up source folder without events."""
+    rows = {DIM_MERCHANTS: merchants, RECOVERED_SALES: sales, APP_EVENTS: [], SUBSCRIPTION_EVENTS: []}
+    for name, data in rows.items():
+        spark.createDataFrame(data, SCHEMAS[name]).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def test_ingest_accounts_for_every_row(spark, tmp_path):
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    # Merchant 3 has two rows that differ only in which column is null.
+    merchants = [_merchant(1), _merchant(2), _merchant(3, country=None, channel="x"), _merchant(3, country="x", channel=None)]
+    _save(spark, source, merchants, [(1, 1, date(2025, 4, 1), 5.0), (2, 2, date(2025, 4, 1), 6.0)])
+    counts = lambda df: {r["table_name"]: tuple(r)[1:] for r in df.collect()}
+    first = counts(ingest_tables(spark, source, target))
+    assert first[DIM_MERCHANTS] == (4, 2, 2) and first[RECOVERED_SALES] == (2, 2, 0)
+    assert counts(ingest_tables(spark, source, target)) == first
+    # A later load restates one stored amount and adds a row.
+    _save(spark, source, merchants[:2], [(1, 1, date(2025, 4, 1), 7.0), (2, 2, date(2025, 4, 1), 6.0), (3, 2, date(2025, 4, 2), 1.0)])
+    assert counts(ingest_tables(spark, source, target))[RECOVERED_SALES] == (3, 2, 1)
+    stored = spark.read.parquet(f"{target}/base/{RECOVERED_SALES}").orderBy("id").collect()
+    assert [(r["id"], r["recovered_sales_nzd"]) for r in stored] == [(1, 5.0), (2, 6.0), (3, 1.0)]
+    assert spark.read.parquet(f"{target}/quarantine/{RECOVERED_SALES}").first()["reason"] == "restated:id"
+
+
+def test_default_only_for_a_column_no_file_has(spark, tmp_path):
+    rows = spark.createDataFrame([_merchant(1, active=0), _merchant(2, active=None)], SCHEMAS[DIM_MERCHANTS])
+    old, mixed = str(tmp_path / "old"), str(tmp_path / "mixed")
+    rows.drop("is_active").write.parquet(old)
+    assert {r["is_active"] for r in read_table(spark, old, DIM_MERCHANTS).collect()} == {1}
+    rows.write.parquet(mixed)
+    rows.drop("is_active").where("merchant_id = 1").write.mode("append").parquet(mixed)
+    found = read_table(spark, mixed, DIM_MERCHANTS).where("is_active is not null").collect()
+    assert [(r["merchant_id"], r["is_active"]) for r in found] == [(1, 0)]
+
+
+def test_csv_keeps_edge_spaces(spark, tmp_path):
+    rows = spark.createDataFrame([_merchant(1, "US "), _merchant(2, " US")], SCHEMAS[DIM_MERCHANTS])
+    export_csv(rows, str(tmp_path / "csv"))
+    assert sorted(read_table(spark, str(tmp_path / "csv"), DIM_MERCHANTS, "csv").collect()) == sorted(rows.collect())

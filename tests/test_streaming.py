@@ -3,9 +3,13 @@
 import os
 import tempfile
 
+import pytest
+
 from churnscope.operators.cleaning import clean_app_events
+from churnscope.plans import cleaning_jobs, lifecycle_jobs
 from churnscope.sources.schemas import APP_EVENTS, SCHEMAS
 from churnscope.streaming import jobs
+from churnscope.streaming.store import BucketedTable
 
 
 def test_stream_restart_and_late_rows(spark):
@@ -40,3 +44,45 @@ def test_stream_restart_and_late_rows(spark):
     assert again == want
     daily = {(r["merchant_id"], str(r["day"])): r for r in jobs.stream_daily_reliability(spark, src).collect()}
     assert daily[(1, "2025-05-01")]["sms_sent"] == 1 and daily[(1, "2025-04-10")]["sms_failed"] == 1
+
+
+# Made-up feed of two batches; the second changes a count of the first and adds a merchant.
+BATCHES = [
+    [(1, 1, "2025-05-01 10:00:00", "sms_sent", None), (2, 1, "2025-05-01 10:00:01", "sms_failed", None)],
+    [(3, 1, "2025-05-01 11:00:00", "SMS_SENT", None), (4, 2, "2025-05-02 10:00:00", "sms_sent", None)],
+]
+
+
+@pytest.mark.parametrize("stop_at", ["clean", "daily", "log"])
+def test_a_stop_at_any_write_loses_nothing(spark, tmp_path, monkeypatch, stop_at):
+    """The table is a folder of part files, as large tables are."""
+    folder, schema = str(tmp_path / f"{APP_EVENTS}.parquet"), SCHEMAS[APP_EVENTS]
+    spark.createDataFrame(BATCHES[0], schema).write.parquet(folder)
+    assert jobs.stream_daily_reliability(spark, str(tmp_path)).count() == 1
+    spark.createDataFrame(BATCHES[1], schema).write.mode("append").parquet(folder)
+
+    write, log = BucketedTable.write, jobs.StreamJob.log_batch
+
+    def stopping_write(table, rows, version):
+        write(table, rows, version)
+        if table.path.endswith(stop_at):
+            raise RuntimeError("stopped for the test")
+
+    def stopping_log(*args):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(BucketedTable, "write", stopping_write)
+        if stop_at == "log":
+            m.setattr(jobs.StreamJob, "log_batch", stopping_log)
+        with pytest.raises(Exception, match="stopped for the test"):
+            jobs.stream_daily_reliability(spark, str(tmp_path))
+    assert jobs.StreamJob.log_batch is log
+    got = {(r["merchant_id"], str(r["day"])): tuple(r)[2:] for r in jobs.stream_daily_reliability(spark, str(tmp_path)).collect()}
+    assert got == {(1, "2025-05-01"): (2, 1, 0), (2, "2025-05-02"): (1, 0, 0)}
+
+
+def test_streams_equal_batch_results(spark, sf0001):
+    pairs = [(jobs.stream_monthly_usage, lifecycle_jobs.monthly_usage), (jobs.stream_clean_app_events, cleaning_jobs.clean_app_events)]
+    for stream, batch in pairs:
+        assert sorted(stream(spark, sf0001).collect(), key=repr) == sorted(batch(spark, sf0001).collect(), key=repr)
