@@ -28,6 +28,8 @@ MIN_PURITY = 0.5
 PRIOR_PAGES = 10.0
 SIMILAR_Z = 2.0
 
+SALTS = 16
+
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -56,6 +58,13 @@ def matching_rule(rules: Sequence[tuple[str, str]]) -> Column:
     return F.coalesce(*found) if found else F.lit(None).cast("struct<verdict: string, rule: string>")
 
 
+def _join_by_host(pages: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join that deals each host's pages over ``SALTS`` keys, as one host may have a large share of them."""
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))
+    salted = pages.withColumn("_salt", F.pmod(F.xxhash64("page_id", "path"), F.lit(SALTS)))
+    return salted.join(table.withColumn("_salt", salts), [*keys, "_salt"], "left").drop("_salt")
+
+
 def _templates(pages: DataFrame) -> DataFrame:
     """Add ``template``, the page's path with variable segments as ``*``."""
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
@@ -66,7 +75,7 @@ def _templates(pages: DataFrame) -> DataFrame:
     common = values.join(level, ["host", "level"]).where(F.col("count") >= MIN_SHARE * F.col("pages"))
     # At most 1 / MIN_SHARE values for each of DEPTH + 1 levels.
     literals = common.groupBy("host").agg(F.collect_list(F.struct("level", "value")).alias("literals"))
-    rows = rows.join(literals, "host", "left")
+    rows = _join_by_host(rows, literals, ["host"])
 
     def generalised(value: Column, at: Column) -> Column:
         kept = F.array_contains("literals", F.struct(at.alias("level"), value.alias("value")))
@@ -110,7 +119,8 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, s
     )
     templates = stored(templates, "url-labels")
     prior = templates.agg(F.sum("good") / F.nullif(F.sum("labelled"), F.lit(0))).first()[0]
-    judged = rows.join(_purity(templates, 1.0 if prior is None else float(prior)), ["host", "template"], "left")
+    purity = _purity(templates, 1.0 if prior is None else float(prior))
+    judged = _join_by_host(rows, purity, ["host", "template"])
     learned = F.when(F.col("purity") < MIN_PURITY, "block").otherwise("allow")
     return judged.withColumn("_rule", matching_rule(rules)).select(
         "page_id", "host", "path", F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", learned).alias("verdict"),
