@@ -120,6 +120,11 @@ def daily_activity(app_normalized: DataFrame, types: Sequence[str] | None = None
     )
 
 
+def feature_activity(app_events_raw: DataFrame) -> DataFrame:
+    """Daily rollup of the app event types that features are made of."""
+    return daily_activity(normalize_app_events(app_events_raw), [t for t, _ in WINDOW_COUNT_TYPES])
+
+
 def window_event_counts(frame: DataFrame, daily: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Window counts per type and the latest dashboard view at or before prediction.
 
@@ -231,9 +236,13 @@ def build_features(
     sales: DataFrame,
     cfg: FeatureConfig = DEFAULT_CONFIG,
     prediction_days: Sequence[int] | None = None,
+    daily: DataFrame | None = None,
 ) -> DataFrame:
     """The 17-column customer-360 table (plus prediction_day for a backfill).
 
+    ``daily`` is the app events' rollup (``feature_activity``) where the
+    caller has it already; the raw events are then not read.
+
     With ``prediction_days`` the table holds one row per merchant and day,
     computed from the same rollups, so a multi-day backfill reads and
     aggregates each fact once.
@@ -242,8 +251,6 @@ def build_features(
     milestones = subscription_milestones(
         clean_subscription_events(subscriptions_raw).where(F.col("event_type").isin("upgrade_pro", "cancel"))
     )
-    activity = window_event_counts(
-        frame, daily_activity(normalize_app_events(app_events_raw), [t for t, _ in WINDOW_COUNT_TYPES]), cfg
-    )
+    activity = window_event_counts(frame, feature_activity(app_events_raw) if daily is None else daily, cfg)
     sales_30d = window_sales(frame, daily_sales(sales), cfg)
     return assemble_features(frame, milestones, activity, sales_30d, cfg, keep_prediction_day=prediction_days is not None)

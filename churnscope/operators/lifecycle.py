@@ -147,6 +147,8 @@ def survival_curve(cohort: DataFrame, merchants: DataFrame, subs_clean: DataFram
     """Share of the cohort without a cancel on or before each day 0..days since install."""
     spark = cohort.sparkSession
     members = cohort.select("merchant_id").join(merchants.select("merchant_id", "install_date"), "merchant_id")
+    # Stored once, as the cohort is both counted and joined.
+    members = members.checkpoint(eager=True)
     fc = first_cancels(subs_clean).select("merchant_id", "first_cancel_ts")
     k = F.greatest(
         F.lit(0),
@@ -161,7 +163,7 @@ def survival_curve(cohort: DataFrame, merchants: DataFrame, subs_clean: DataFram
         .groupBy("day")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    n = cohort.agg(F.count(F.lit(1)).alias("n_cohort"))
+    n = members.agg(F.count(F.lit(1)).alias("n_cohort"))
     grid = spark.range(0, days + 1).select(F.col("id").cast("int").alias("day"))
     # days + 1 rows: a running total over this fixed grid is one small task.
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)

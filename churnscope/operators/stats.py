@@ -30,7 +30,9 @@ def exact_quantiles(
         rows, [F.col(value_col).asc(), F.col(key).asc()], group_by=[group_col], rank_col="_r", total_col="_m"
     )
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    with_p = ranked.withColumn("_p", F.explode(probs_arr))
+    # Few ranks are needed, so rows are filtered before they are repeated per quantile.
+    near = F.exists(probs_arr, lambda p: (F.col("_r") - F.floor(p * (F.col("_m") - 1))).isin(1, 2))
+    with_p = ranked.where(near).withColumn("_p", F.explode(probs_arr))
     h = F.col("_p") * (F.col("_m") - 1)
     lo = F.floor(h) + 1
     needed = with_p.withColumn("_lo", lo).where((F.col("_r") == F.col("_lo")) | (F.col("_r") == F.col("_lo") + 1))

@@ -76,9 +76,11 @@ def monthly_recovered_sales(sales: DataFrame, merchants: DataFrame) -> DataFrame
     )
 
 
-def reliability_stats(merchants: DataFrame, app_raw: DataFrame, days: int = 90) -> DataFrame:
-    """SMS attempts, failures per attempt and integration errors per day over days 0..days-1."""
-    daily = daily_activity(normalize_app_events(app_raw), list(RELIABILITY_TYPES))
+def reliability_stats(merchants: DataFrame, daily: DataFrame, days: int = 90) -> DataFrame:
+    """SMS attempts, failures per attempt and integration errors per day over days 0..days-1.
+
+    ``daily`` is the rollup of ``daily_activity`` with these types at least.
+    """
     frame = merchants.select("merchant_id", "install_date")
     inwin = frame.join(daily, "merchant_id").where(
         (F.col("day") >= F.col("install_date")) & (F.col("day") < F.date_add("install_date", int(days)))

@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.operators.cleaning import normalize_app_events
 from churnscope.operators import lifecycle, usage
-from churnscope.operators.cleaning import clean_app_events, clean_subscription_events
+from churnscope.operators.cleaning import clean_app_events, clean_subscription_events, normalize_app_events
+from churnscope.operators.features import feature_activity
 from churnscope.plans.feature_jobs import cohort_from
 from churnscope.session import use_utc
 from churnscope.sources.tables import load_tables
@@ -192,7 +192,7 @@ FROM fact_recovered_sales_daily r JOIN dim_merchants d ON d.merchant_id = r.merc
 def reliability_stats_90d(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per merchant SMS attempts, failure share and integration errors per day, days 0-89."""
     t = _tables(spark, base_dir)
-    return usage.reliability_stats(t.merchants, t.app_events, 90)
+    return usage.reliability_stats(t.merchants, feature_activity(t.app_events), 90)
 
 
 RELIABILITY_CTE = """rel AS (

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import ranking, scorecard, usage
-from churnscope.plans.feature_jobs import cohort_from
+from churnscope.operators.diagnostics import pro_cohort
+from churnscope.operators.features import build_features, feature_activity
 from churnscope.plans.lifecycle_jobs import HORIZON_ROI_CTE, RELIABILITY_CTE
 from churnscope.session import use_utc
 from churnscope.sources.tables import load_tables
@@ -14,12 +15,18 @@ PRECISION_KS = (0.05, 0.10, 0.20)
 
 
 def scorecard_risk(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fixed-weight churn risk of each Pro merchant."""
+    """Fixed-weight churn risk of each Pro merchant.
+
+    The app log is read once: its daily rollup is stored and serves both the
+    cohort's features and the reliability statistics.
+    """
     use_utc(spark)
     t = load_tables(spark, base_dir)
-    rel = usage.reliability_stats(t.merchants, t.app_events, 90)
+    daily = feature_activity(t.app_events).checkpoint(eager=True)
+    rel = usage.reliability_stats(t.merchants, daily, 90)
     roi = usage.horizon_roi(t.merchants, t.sales)
-    return scorecard.scorecard_risk(cohort_from(spark, base_dir), rel, roi)
+    cohort = pro_cohort(build_features(t.merchants, t.subscriptions, t.app_events, t.sales, daily=daily))
+    return scorecard.scorecard_risk(cohort, rel, roi)
 
 
 SCORECARD_RISK_CTES = f"""{RELIABILITY_CTE}, {HORIZON_ROI_CTE},
