@@ -8,12 +8,13 @@ the category vocabularies and the weights. The rows stay distributed.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.config import CATEGORICAL_FEATURES, KEY, LABEL, NUMERIC_FEATURES
@@ -156,6 +157,15 @@ class ChurnModel:
         return spark.createDataFrame(rows, "feature string, coef double, abs_coef double")
 
 
+def save_model(spark: SparkSession, model: ChurnModel, path: str) -> None:
+    """Store a model as one row, replacing an earlier one at ``path``."""
+    spark.createDataFrame([(json.dumps(asdict(model)),)], "model string").write.mode("overwrite").parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> ChurnModel:
+    return ChurnModel(**json.loads(spark.read.schema("model string").parquet(path).first()["model"]))
+
+
 def vocabularies(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
     """Distinct values of each categorical column, sorted by code point.
 

@@ -3,18 +3,30 @@
 from __future__ import annotations
 
 import posixpath
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.config import LABEL
+from churnscope.config import CORRECTED_CONFIG, LABEL
 from churnscope.operators import ranking
 from churnscope.operators import model as model_ops
-from churnscope.operators.model import ChurnModel, fit_churn_model, stratified_split, top_drivers
-from churnscope.plans.feature_jobs import cohort_from
+from churnscope.operators.cleaning import clean_subscription_events
+from churnscope.operators.model import (
+    ChurnModel,
+    class_counts,
+    fit_churn_model,
+    load_model,
+    save_model,
+    stratified_split,
+    top_drivers,
+)
+from churnscope.plans.feature_jobs import cohort_from, features_from
 from churnscope.session import table_path
-from churnscope.sources.tables import export_csv
+from churnscope.sources.tables import export_csv, load_tables, materialize
 
+EARLY_WARNING_TABLE = "early_warning"
+EARLY_WARNING_TIME = datetime(2026, 1, 1)
 TEST_SIZE = 0.25
 SEED = 42
 THRESHOLD = 0.5
@@ -186,3 +198,28 @@ def holdout_classification_report(spark: SparkSession, base_dir: str) -> DataFra
     """Per-class precision, recall, F1 and support on the holdout at threshold 0.5."""
     scored = score_holdout(spark, base_dir)
     return ranking.classification_report(ranking.confusion_matrix(scored, THRESHOLD, label=LABEL, score="score"))
+
+
+def early_warning_scores(spark: SparkSession, base_dir: str, now: datetime = EARLY_WARNING_TIME) -> DataFrame:
+    """Score Pro merchants between prediction and day 90 with a model of those whose outcome is known.
+
+    The model and the scores are stored under ``now`` and replaced by a rerun
+    for the same time. Scores come from the stored model. There are none if
+    the known outcomes are all alike.
+    """
+    root = table_path(spark, posixpath.join(EARLY_WARNING_TABLE, f"{now:%Y-%m-%dT%H%M%S}"))
+    at = F.lit(f"{now:%Y-%m-%d %H:%M:%S}").cast("timestamp")
+    pro = features_from(spark, base_dir, CORRECTED_CONFIG).where("is_pro_by_pred = 1").checkpoint(eager=True)
+    known = pro.where(F.col("label_ts") <= at)
+    subs = clean_subscription_events(load_tables(spark, base_dir).subscriptions)
+    left = subs.where((F.col("event_type") == "cancel") & (F.col("event_timestamp") <= at)).select("merchant_id")
+    current = pro.where((F.col("prediction_ts") <= at) & (F.col("label_ts") > at)).join(left, "merchant_id", "left_anti")
+    if len([n for n in class_counts(known, LABEL).values() if n]) < 2:
+        scored = current.limit(0).withColumn("score", F.lit(0.0))
+    else:
+        save_model(spark, fit_churn_model(known), posixpath.join(root, "model"))
+        scored = load_model(spark, posixpath.join(root, "model")).score(current)
+    ranked = ranking.rank_by_score(scored.select("merchant_id", "score"), rank_col="risk_rank")
+    chosen = F.col("risk_rank") <= ranking.top_k_size(TOP_K)
+    out = ranked.select("merchant_id", "score", "risk_rank", chosen.alias("outreach"))
+    return materialize(out, posixpath.join(root, "scores"))

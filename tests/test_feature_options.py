@@ -81,3 +81,13 @@ def test_an_unfinished_fit_is_an_error(spark):
     assert fit_weighted_logistic(df, ["x"], "y", "w").iterations > 2
     with pytest.raises(ArithmeticError):
         fit_weighted_logistic(df, ["x"], "y", "w", max_iter=1)
+
+
+def test_early_warning_scores(spark, sf001):
+    first = model_jobs.early_warning_scores(spark, sf001).orderBy("risk_rank").collect()
+    assert [r["risk_rank"] for r in first] == list(range(1, len(first) + 1))
+    assert all(a["score"] >= b["score"] for a, b in zip(first, first[1:]))
+    assert sum(r["outreach"] for r in first) == max(1, len(first) // 10)
+    assert model_jobs.early_warning_scores(spark, sf001).orderBy("risk_rank").collect() == first
+    # Nobody's outcome is known yet at that time.
+    assert model_jobs.early_warning_scores(spark, sf001, datetime(2025, 4, 20)).count() == 0
