@@ -37,12 +37,12 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Assign every document to one of eight shards of equal row counts, in shuffled order.
 
     ``law`` names what the shards have in common (``rows``); ``grown_shard``
-    is null, as another shard count gives a new shuffle.
+    is null, as another shard count gives a new shuffle. A null text counts as empty.
     """
     docs = _table(spark, base_dir, "documents").select(
         "doc_id",
         F.coalesce(F.octet_length("text") + 1, F.lit(1)).cast("long").alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long").alias("text_crc32"),
     )
     return shard_documents(docs, SHARDS, ("doc_id", "text_crc32", "size")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
