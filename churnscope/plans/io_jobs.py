@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import posixpath
+import secrets
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators.incremental import upsert_features
+from churnscope.operators.sanitising import rows_per_merchant, sanitise
 from churnscope.session import table_path, use_utc
 from churnscope.sources.ingest import export_tables_csv, ingest_tables
-from churnscope.sources.tables import load_tables
+from churnscope.sources.schemas import APP_EVENTS, DIM_MERCHANTS, RECOVERED_SALES, SUBSCRIPTION_EVENTS
+from churnscope.sources.tables import load_tables, materialize, table_location
 
 INGEST_DIR = "ingest"
 CSV_EXPORT_DIR = "csv_export"
 INCREMENTAL_TABLE = "merchant_health_features_incremental"
+PUBLISHED_DIR = "published"
 
 
 def ingest_base_tables(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,3 +46,27 @@ def refresh_features(spark: SparkSession, base_dir: str, root: str | None = None
     """
     use_utc(spark)
     return upsert_features(spark, root or table_path(spark, INCREMENTAL_TABLE), load_tables(spark, base_dir))
+
+
+def publish_sanitised_tables(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, secret: str | None = None
+) -> DataFrame:
+    """Write copies of the base tables without merchant identities; returns the merchants with their row counts.
+
+    Outsiders can repeat the churn analysis on the copies. Each publication
+    has a folder of its own; the merchants are written last, so a folder with
+    them is complete. ``secret`` keys the pseudonyms and is stored nowhere.
+    Without one, a random secret is drawn and forgotten; pass the same one
+    again to keep pseudonyms equal between publications.
+    """
+    use_utc(spark)
+    out_dir = out_dir or posixpath.join(table_path(spark, PUBLISHED_DIR), uuid.uuid4().hex)
+    copies = sanitise(load_tables(spark, base_dir), secret or secrets.token_hex(32))
+    for name, df in (
+        (SUBSCRIPTION_EVENTS, copies.subscriptions),
+        (APP_EVENTS, copies.app_events),
+        (RECOVERED_SALES, copies.sales),
+        (DIM_MERCHANTS, copies.merchants),
+    ):
+        materialize(df, table_location(out_dir, name))
+    return rows_per_merchant(load_tables(spark, out_dir))

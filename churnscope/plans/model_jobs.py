@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from churnscope.config import CORRECTED_CONFIG, LABEL
 from churnscope.operators import ranking
 from churnscope.operators import model as model_ops
 from churnscope.operators.cleaning import clean_subscription_events
+from churnscope.operators.lifecycle import first_cancels
 from churnscope.operators.model import (
     ChurnModel,
     class_counts,
@@ -27,6 +29,7 @@ from churnscope.sources.tables import export_csv, load_tables, materialize
 
 EARLY_WARNING_TABLE = "early_warning"
 EARLY_WARNING_TIME = datetime(2026, 1, 1)
+BACKTEST_CUTOFFS = tuple(datetime(2025 + m // 12, m % 12 + 1, 1) for m in range(9, 15))
 TEST_SIZE = 0.25
 SEED = 42
 THRESHOLD = 0.5
@@ -200,6 +203,21 @@ def holdout_classification_report(spark: SparkSession, base_dir: str) -> DataFra
     return ranking.classification_report(ranking.confusion_matrix(scored, THRESHOLD, label=LABEL, score="score"))
 
 
+def _corrected_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pro merchants' corrected features with their first cancel, stored as every cutoff reads them."""
+    pro = features_from(spark, base_dir, CORRECTED_CONFIG).where("is_pro_by_pred = 1")
+    cancels = first_cancels(clean_subscription_events(load_tables(spark, base_dir).subscriptions))
+    return pro.join(cancels.drop("n_cancels"), "merchant_id", "left").checkpoint(eager=True)
+
+
+def _known_and_current(cohort: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:
+    """Merchants whose outcome is known at ``now``, and those still before it who have not cancelled."""
+    at = F.lit(f"{now:%Y-%m-%d %H:%M:%S}").cast("timestamp")
+    stays = F.col("first_cancel_ts").isNull() | (F.col("first_cancel_ts") > at)
+    current = cohort.where((F.col("prediction_ts") <= at) & (F.col("label_ts") > at) & stays)
+    return cohort.where(F.col("label_ts") <= at), current
+
+
 def early_warning_scores(spark: SparkSession, base_dir: str, now: datetime = EARLY_WARNING_TIME) -> DataFrame:
     """Score Pro merchants between prediction and day 90 with a model of those whose outcome is known.
 
@@ -208,12 +226,7 @@ def early_warning_scores(spark: SparkSession, base_dir: str, now: datetime = EAR
     the known outcomes are all alike.
     """
     root = table_path(spark, posixpath.join(EARLY_WARNING_TABLE, f"{now:%Y-%m-%dT%H%M%S}"))
-    at = F.lit(f"{now:%Y-%m-%d %H:%M:%S}").cast("timestamp")
-    pro = features_from(spark, base_dir, CORRECTED_CONFIG).where("is_pro_by_pred = 1").checkpoint(eager=True)
-    known = pro.where(F.col("label_ts") <= at)
-    subs = clean_subscription_events(load_tables(spark, base_dir).subscriptions)
-    left = subs.where((F.col("event_type") == "cancel") & (F.col("event_timestamp") <= at)).select("merchant_id")
-    current = pro.where((F.col("prediction_ts") <= at) & (F.col("label_ts") > at)).join(left, "merchant_id", "left_anti")
+    known, current = _known_and_current(_corrected_cohort(spark, base_dir), now)
     if len([n for n in class_counts(known, LABEL).values() if n]) < 2:
         scored = current.limit(0).withColumn("score", F.lit(0.0))
     else:
@@ -223,3 +236,43 @@ def early_warning_scores(spark: SparkSession, base_dir: str, now: datetime = EAR
     chosen = F.col("risk_rank") <= ranking.top_k_size(TOP_K)
     out = ranked.select("merchant_id", "score", "risk_rank", chosen.alias("outreach"))
     return materialize(out, posixpath.join(root, "scores"))
+
+
+def early_warning_backtest(
+    spark: SparkSession, base_dir: str, cutoffs: Sequence[datetime] = BACKTEST_CUTOFFS
+) -> DataFrame:
+    """How well early warning scores of past month starts tell who cancelled later.
+
+    Each cutoff trains on the outcomes known then. The scored merchants of
+    all cutoffs are ranked together, one group per cutoff.
+    """
+    cohort = _corrected_cohort(spark, base_dir)
+    trained, scored = [], None
+    for cutoff in cutoffs:
+        known, current = _known_and_current(cohort, cutoff)
+        counts = class_counts(known, LABEL)
+        trained.append((cutoff.date(), sum(counts.values())))
+        both = len([n for n in counts.values() if n]) == 2
+        rows = fit_churn_model(known).score(current) if both else current.withColumn("score", F.lit(None).cast("double"))
+        rows = rows.select(F.lit(cutoff.date()).alias("cutoff"), "merchant_id", "score", LABEL)
+        scored = rows if scored is None else scored.unionByName(rows)
+    scored = scored.checkpoint(eager=True)
+
+    auc = ranking.roc_auc(scored, LABEL, "score", "merchant_id", ["cutoff"]).select("cutoff", "auc")
+    order = [F.col("score").desc(), F.col("merchant_id").asc()]
+    ranked = ranking.global_rank(scored, order, ["cutoff"], total_col="_n")
+    top = F.when((F.col("rank") <= ranking.top_k_size(TOP_K)) & F.col("score").isNotNull(), F.col(LABEL))
+    caught = ranked.groupBy("cutoff").agg(
+        F.count(F.lit(1)).alias("n_scored"), F.sum(LABEL).alias("n_churn"), F.avg(top).alias("precision_at_10pct")
+    )
+    churn_share = F.col("n_churn") / F.col("n_scored")
+    rows = spark.createDataFrame(trained, "cutoff date, n_train long").join(caught, "cutoff", "left").join(auc, "cutoff", "left")
+    return rows.select(
+        "cutoff",
+        "n_train",
+        F.coalesce("n_scored", F.lit(0)).alias("n_scored"),
+        F.coalesce("n_churn", F.lit(0)).alias("n_churn"),
+        "auc",
+        "precision_at_10pct",
+        F.when(F.col("n_churn") > 0, F.col("precision_at_10pct") / churn_share).alias("lift_at_10pct"),
+    )

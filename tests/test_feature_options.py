@@ -10,7 +10,7 @@ from churnscope.functions import normalize_timestamp
 from churnscope.operators.features import build_features
 from churnscope.operators.incremental import initial_build, upsert_features
 from churnscope.operators.logistic import fit_weighted_logistic
-from churnscope.plans import cleaning_jobs, model_jobs
+from churnscope.plans import cleaning_jobs, feature_jobs, model_jobs
 from churnscope.session import table_path
 from churnscope.sources.schemas import APP_EVENTS, DIM_MERCHANTS, RECOVERED_SALES, SCHEMAS, SUBSCRIPTION_EVENTS
 from churnscope.sources.tables import BaseTables
@@ -91,3 +91,20 @@ def test_early_warning_scores(spark, sf001):
     assert model_jobs.early_warning_scores(spark, sf001).orderBy("risk_rank").collect() == first
     # Nobody's outcome is known yet at that time.
     assert model_jobs.early_warning_scores(spark, sf001, datetime(2025, 4, 20)).count() == 0
+
+
+def test_backtest_judges_the_early_warning_scores(spark, sf001):
+    now = model_jobs.EARLY_WARNING_TIME
+    rows = {r["cutoff"]: r for r in model_jobs.early_warning_backtest(spark, sf001, [datetime(2025, 4, 20), now]).collect()}
+    none = rows[date(2025, 4, 20)]
+    assert none["n_train"] == 0 and none["auc"] is None and none["lift_at_10pct"] is None
+    churn = {r["merchant_id"]: r["churn_by_90"] for r in feature_jobs.build_corrected_features(spark, sf001).collect()}
+    scores = model_jobs.early_warning_scores(spark, sf001).orderBy("risk_rank").collect()
+    got = rows[now.date()]
+    good, bad = ([r["score"] for r in scores if churn[r["merchant_id"]] == c] for c in (0, 1))
+    assert (got["n_scored"], got["n_churn"]) == (len(scores), len(bad))
+    wins = sum((b > g) + (b == g) / 2 for b in bad for g in good)
+    assert got["auc"] == pytest.approx(wins / len(bad) / len(good))
+    chosen = [churn[r["merchant_id"]] for r in scores if r["outreach"]]
+    assert got["precision_at_10pct"] == pytest.approx(sum(chosen) / len(chosen))
+    assert got["lift_at_10pct"] == pytest.approx(sum(chosen) / len(chosen) * len(scores) / len(bad))
