@@ -1,13 +1,15 @@
 """License notices in texts, found by diagonal voting.
 
 Every run of ``GRAM`` words of a text that also occurs in a notice template is
-joined to the places where the template has it. A hit votes for its diagonal,
-the text's place minus the template's. A copied notice gathers its votes on
-one diagonal, or on neighbouring ones where words were added or left out;
-these are merged. A merged span is a find if it holds ``MIN_MATCH`` of the
-template's runs within little more than its length.
+a hit, which votes for its diagonal: the text's place minus the template's. A
+copied notice gathers its votes on one diagonal, or on neighbouring ones where
+words were added or left out; hits that follow each other in text and template
+are chained. A chain is a find if it holds ``MIN_MATCH`` of the template's
+runs within little more than its length, and if its words name the same
+``TERMS`` as the template. Of finds that overlap, the one with most runs stays.
 
-Plain phrases such as ``mit license`` are looked up as well.
+Plain phrases such as ``mit license`` are looked up as well. ``cc by`` at the
+start of ``cc by nc`` counts as a phrase but gives the text no label.
 
 Defined results: a null text counts as empty and has no finds. Rows that
 repeat are scanned each for itself. An empty table gives an empty result.
@@ -15,18 +17,24 @@ repeat are scanned each for itself. An empty table gives an empty result.
 
 from __future__ import annotations
 
+from bisect import bisect
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.storage import stored
-from churnscope.llm.words import windows, word_slices
+from churnscope.llm.words import WordSlice, windows, word_slices
 
 GRAM = 3
 MIN_MATCH = 0.6
 MAX_SHIFT = 3
 
+# Hits that a chain must gain for each word by which it changes its diagonal.
+_SHIFT_COST = 0.1
+
 PHRASES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
@@ -50,33 +58,128 @@ TEMPLATES = [
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
 ]
-
-_SCAN = (
+_GPL = dict(TEMPLATES)["gpl"]
+TEMPLATES += [("lgpl", _GPL.replace("GNU", "GNU Lesser")), ("agpl", _GPL.replace("GNU", "GNU Affero"))]
+for _label, _name in {
+    "cc-by": "Attribution",
+    "cc-by-sa": "Attribution-ShareAlike",
+    "cc-by-nc": "Attribution-NonCommercial",
+    "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    TEMPLATES.append((_label, f"This work is licensed under a Creative Commons {_name} 4.0 International License."))
+    if _label != "cc-by":
+        TEMPLATES += [(_label, f"Licensed under {_label.upper()} 4.0"), (_label, _label.upper())]
+
+# What tells notices of similar wording apart, with its spellings.
+TERMS = {
+    "noncommercial": ("noncommercial", "non commercial", "by nc"),
+    "sharealike": ("sharealike", "share alike", "by sa", "nc sa"),
+    "noderivatives": ("noderivatives", "no derivatives", "noderivs", "no derivs", "no derivative", "by nd", "nc nd"),
+    "lesser": ("lesser general", "library general"),
+    "affero": ("affero general",),
+    "apache": ("apache",),
+    "mozilla": ("mozilla",),
+}
+_TERM_WORDS = 2
+
+_NOTICE = pa.struct([("label", pa.string()), ("first", pa.int32()), ("last", pa.int32()), ("share", pa.float64())])
+_FOUND = pa.struct([
+    *[(c, pa.int64()) for c in ("n_words", "n_base", "first_word", "last_word")],
+    ("base_labels", pa.list_(pa.string())), ("notices", pa.list_(_NOTICE)), ("labels", pa.list_(pa.string())),
+])
+_FOUND_SQL = (
     "struct<n_words: long, n_base: long, first_word: long, last_word: long, base_labels: array<string>,"
-    " grams: array<struct<place: int, gram: long>>>"
+    " notices: array<struct<label: string, first: int, last: int, share: double>>, labels: array<string>>"
 )
 
 
-def _template_grams() -> list[tuple[int, str, int, int, int]]:
-    """Template number, label, run's place, run's hash and number of runs, for every run of every template."""
-    rows = []
-    for piece in word_slices(pa.array([text for _, text in TEMPLATES])):
-        first, value = windows(piece, GRAM)
-        text = piece.text_of_word()[first]
-        for i, h in zip(first, value.view(np.int64), strict=True):
-            t = int(text[np.searchsorted(first, i)])
-            rows.append((t, TEMPLATES[t][0], int(i - piece.text_first[t]), int(h), int((text == t).sum())))
-    return rows
-
-
-def _scan(grams: np.ndarray, phrases: dict[str, str]):
-    """Words, plain phrases and template runs of each text; ``grams`` is sorted."""
+def _terms(phrase: bytes) -> frozenset[str]:
+    """The ``TERMS`` that stand in words joined by spaces."""
+    padded = b" " + phrase + b" "
+    return frozenset(t for t, ways in TERMS.items() if any(f" {w} ".encode() in padded for w in ways))
+
+
+@dataclass
+class _Template:
+    label: str
+    words: list[bytes]
+    terms: frozenset[str]
+
+    @property
+    def runs(self) -> int:
+        return len(self.words) - GRAM + 1
+
+
+def _read_templates() -> tuple[list[_Template], np.ndarray, np.ndarray, np.ndarray]:
+    """The templates, and hash, template number and place of each of their runs, sorted by hash."""
+    templates, value, number, at = [], [], [], []
+    for label, text in TEMPLATES:
+        for piece in word_slices(pa.array([text])):
+            phrase = piece.phrase(0, len(piece.hashes))
+            first, hashes = windows(piece, GRAM)
+            value.append(hashes)
+            number.append(np.full(len(first), len(templates)))
+            at.append(first)
+            templates.append(_Template(label, phrase.split(b" "), _terms(phrase)))
+    value, number, at = np.concatenate(value), np.concatenate(number), np.concatenate(at)
+    order = np.argsort(value, kind="stable")
+    return templates, value[order], number[order], at[order]
+
+
+def _chains(place: np.ndarray, at: np.ndarray, reach: int) -> Iterator[np.ndarray]:
+    """Numbers of the hits of each chain, best chain first; hits are sorted by ``place``."""
+    score, back, used = np.ones(len(place)), np.full(len(place), -1), np.zeros(len(place), bool)
+    begin, end = np.searchsorted(place, place - reach), np.searchsorted(place, place)
+    for i in np.flatnonzero(begin < end):
+        near = slice(begin[i], end[i])
+        in_text, in_template = place[i] - place[near], at[i] - at[near]
+        shift = np.abs(in_text - in_template)
+        follows = (in_template > 0) & ((shift == 0) | (np.minimum(in_text, in_template) >= GRAM)) & (shift <= MAX_SHIFT)
+        value = np.where(follows, score[near] - _SHIFT_COST * shift, 0.0)
+        best = int(np.argmax(value))
+        if value[best] > 0:
+            score[i] += value[best]
+            back[i] = begin[i] + best
+    for i in np.argsort(-score, kind="stable"):
+        chain = []
+        while i >= 0 and not used[i]:
+            used[i] = True
+            chain.append(i)
+            i = back[i]
+        if chain:
+            yield np.array(chain[::-1])
+
+
+def _copies(piece: WordSlice, text: int, template: _Template, place: np.ndarray, at: np.ndarray) -> Iterator[tuple]:
+    """Runs found, share, label, first and last word of each copy of a template in a text."""
+    longest = len(template.words) + 2 * MAX_SHIFT
+    for chain in _chains(place, at, longest):
+        found = len(chain)
+        if found < MIN_MATCH * template.runs:
+            continue
+        first, last = int(place[chain[0]]), int(place[chain[-1]]) + GRAM - 1
+        # A notice that breaks off early may have its telling word just after the last run.
+        more = min(_TERM_WORDS, len(template.words) - GRAM - int(at[chain[-1]]), int(piece.text_first[text + 1]) - 1 - last)
+        if last - first < longest and _terms(piece.phrase(first, last - first + 1 + more)) == template.terms:
+            yield found, found / template.runs, template.label, first, last
+
+
+def _best_apart(finds: list[tuple]) -> list[tuple]:
+    """Finds that overlap no better one, in order of place."""
+    kept: list[tuple] = []
+    for find in sorted(finds, key=lambda f: (-f[0], -f[1], f[3], f[2])):
+        i = bisect(kept, find[3], key=lambda f: f[3])
+        if (i == 0 or kept[i - 1][4] < find[3]) and (i == len(kept) or find[4] < kept[i][3]):
+            kept.insert(i, find)
+    return kept
+
+
+def _scan(phrases: dict[str, str]):
+    """Words, plain phrases and notices of each text."""
+    templates, grams, number, at = _read_templates()
     wanted = {}
     for phrase, label in phrases.items():
         length = len(phrase.split())
@@ -93,32 +196,45 @@ def _scan(grams: np.ndarray, phrases: dict[str, str]):
                     for i in first[value == h]:
                         if piece.phrase(i, length) == phrase:
                             text = np.searchsorted(piece.text_first, i, side="right") - 1
-                            base[text].append((int(i - piece.text_first[text]), label))
+                            base[text].append((int(i), label))
+            # A run may stand at several places of the templates; each is a hit.
             first, value = windows(piece, GRAM)
-            at = np.minimum(np.searchsorted(grams, value), len(grams) - 1)
-            hits = np.flatnonzero(grams[at] == value)
-            first, value = first[hits], value[hits].view(np.int64)
-            cut = np.searchsorted(first, piece.text_first)
+            low, high = np.searchsorted(grams, value), np.searchsorted(grams, value, side="right")
+            times = high - low
+            place = np.repeat(first, times)
+            entry = np.arange(len(place)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
+            cut = np.searchsorted(place, piece.text_first)
             for i, count in enumerate(piece.counts().tolist()):
-                places = [p for p, _ in base[i]]
+                here, there = place[cut[i] : cut[i + 1]], entry[cut[i] : cut[i + 1]]
+                finds = []
+                for t in np.unique(number[there]):
+                    mine = number[there] == t
+                    finds += _copies(piece, i, templates[t], here[mine], at[there[mine]])
+                finds, start = _best_apart(finds), int(piece.text_first[i])
+                places = [p - start for p, _ in base[i]]
                 out.append({
                     "n_words": count,
                     "n_base": len(places),
                     "first_word": min(places, default=None),
                     "last_word": max(places, default=None),
                     "base_labels": sorted({label for _, label in base[i]}),
-                    "grams": [
-                        {"place": int(p - piece.text_first[i]), "gram": int(h)}
-                        for p, h in zip(first[cut[i] : cut[i + 1]], value[cut[i] : cut[i + 1]], strict=True)
+                    "notices": [
+                        {"label": label, "first": a - start, "last": b - start, "share": share}
+                        for _, share, label, a, b in finds
                     ],
+                    "labels": sorted({f[2] for f in finds} | {label for p, label in base[i] if not _part_of(finds, p, label)}),
                 })
-        place = pa.struct([("place", pa.int32()), ("gram", pa.int64())])
-        longs = [(c, pa.int64()) for c in ("n_words", "n_base", "first_word", "last_word")]
-        return pa.array(out, pa.struct([*longs, ("base_labels", pa.list_(pa.string())), ("grams", pa.list_(place))]))
+        return pa.array(out, _FOUND)
 
     return run
 
 
+def _part_of(finds: list[tuple], place: int, label: str) -> bool:
+    """Whether a phrase is the start of a longer license name in one of the finds."""
+    i = bisect(finds, place, key=lambda f: f[3])
+    return i > 0 and place <= finds[i - 1][4] and finds[i - 1][2].startswith(f"{label}-")
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``).
 
@@ -127,36 +243,4 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     (array of label, first and last word and share of the template found) and
     labels (of phrases and notices).
     """
-    rows = _template_grams()
-    known = np.unique(np.array([r[3] for r in rows], np.int64).view(np.uint64))
-    scanned = docs.select("doc_id", F.arrow_udf(_scan(known, PHRASES), _SCAN)("text").alias("s"))
-    scanned = stored(scanned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "s.*"), "license-grams")
-
-    # One row per run of a template: a few hundred, fixed by this module.
-    template = F.broadcast(
-        docs.sparkSession.createDataFrame(rows, "template int, label string, at int, gram long, runs int")
-    )
-    votes = (
-        scanned.select("row", F.inline("grams"))
-        .join(template, "gram")
-        .groupBy("row", "template", "label", "runs", (F.col("place") - F.col("at")).alias("diagonal"))
-        .agg(F.collect_set("at").alias("at"), F.min("place").alias("first"), F.max("place").alias("last"))
-    )
-    along = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > MAX_SHIFT, F.lit(True))
-    spans = votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(along))
-    spans = spans.groupBy("row", "template", "label", "runs", "span").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("found"),
-        F.min("first").alias("first"),
-        (F.max("last") + GRAM - 1).alias("last"),
-    )
-    share = F.col("found") / F.col("runs")
-    length = F.col("last") - F.col("first") + 1
-    sound = (share >= MIN_MATCH) & (length <= F.col("runs") + GRAM - 1 + 2 * MAX_SHIFT)
-    notices = spans.where(sound).groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("label", "first", "last", share.alias("share")))).alias("notices")
-    )
-    joined = scanned.drop("grams").join(notices, "row", "left").drop("row")
-    nothing = F.array().cast("array<struct<label: string, first: int, last: int, share: double>>")
-    joined = joined.withColumn("notices", F.coalesce("notices", nothing))
-    return joined.withColumn("labels", F.array_sort(F.array_union("base_labels", "notices.label")))
+    return docs.select("doc_id", F.arrow_udf(_scan(PHRASES), _FOUND_SQL)("text").alias("s")).select("doc_id", "s.*")

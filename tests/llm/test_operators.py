@@ -162,6 +162,27 @@ def test_license_notices(spark):
     assert got[3]["labels"] == [] and got[4]["labels"] == []
 
 
+def test_license_notices_of_similar_wording(spark):
+    long = "This work is licensed under a Creative Commons {} International License."
+    texts = {
+        long.format("Attribution 4.0"): ["cc-by"],
+        long.format("Attribution-ShareAlike 4.0"): ["cc-by-sa"],
+        long.format("Attribution-NonCommercial 4.0"): ["cc-by-nc"],
+        long.format("Attribution-NonCommercial-ShareAlike 4.0"): ["cc-by-nc-sa"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.": ["cc-by-nc-nd"],
+        long.format("Attribution 4.0") + " Figures: " + long.format("Attribution-ShareAlike 4.0"): ["cc-by", "cc-by-sa"],
+        "Photo: CC BY-NC": ["cc-by-nc"],
+        "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa"],
+        "Photo: CC BY 4.0": ["cc-by"],
+        dict(TEMPLATES)["gpl"]: ["gpl"],
+        dict(TEMPLATES)["gpl"].replace("GNU", "GNU Lesser"): ["lgpl"],
+        "This source code is subject to the terms of the Example Public License, v. 2.0.": [],
+    }
+    rows = [(i, f"{prose(i, 20)} {t} {prose(i, 20)}", "s") for i, t in enumerate(texts)]
+    got = {r["doc_id"]: r["labels"] for r in find_licenses(frame(spark, rows)).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_url_rules_and_templates(spark):
     urls = [
         "HTTP://News.Example.NET/en/1?x#y", "https://example.net/de", "http://a.example.com/de/x", "http://b.org/fr/1",
