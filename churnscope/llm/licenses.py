@@ -4,9 +4,12 @@ Every run of ``GRAM`` words of a text that also occurs in a notice template is
 a hit, which votes for its diagonal: the text's place minus the template's. A
 copied notice gathers its votes on one diagonal, or on neighbouring ones where
 words were added or left out; hits that follow each other in text and template
-are chained. A chain is a find if it holds ``MIN_MATCH`` of the template's
-runs within little more than its length, and if its words name the same
-``TERMS`` as the template. Of finds that overlap, the one with most runs stays.
+are chained. Words between the hits are then matched one by one, so that a run
+counts as found if its words follow each other with others, such as line
+numbers, between them. A chain is a find if it holds ``MIN_MATCH`` of the
+template's runs within ``STRETCH`` times its length, and if its words name the
+same ``TERMS`` as the template. Of finds that overlap, the one with most runs
+stays.
 
 Plain phrases such as ``mit license`` are looked up as well. ``cc by`` at the
 start of ``cc by nc`` counts as a phrase but gives the text no label.
@@ -20,6 +23,7 @@ from __future__ import annotations
 from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
+from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +34,11 @@ from churnscope.llm.words import WordSlice, windows, word_slices
 
 GRAM = 3
 MIN_MATCH = 0.6
+STRETCH = 1.5
 MAX_SHIFT = 3
 
+# Share of a template's runs that must be hits before its other words are looked at.
+_MIN_HITS = 0.2
 # Hits that a chain must gain for each word by which it changes its diagonal.
 _SHIFT_COST = 0.1
 
@@ -112,6 +119,11 @@ class _Template:
     def runs(self) -> int:
         return len(self.words) - GRAM + 1
 
+    @property
+    def longest(self) -> int:
+        """Most words of a copy, with those added to it."""
+        return int(STRETCH * len(self.words)) + 2 * MAX_SHIFT
+
 
 def _read_templates() -> tuple[list[_Template], np.ndarray, np.ndarray, np.ndarray]:
     """The templates, and hash, template number and place of each of their runs, sorted by hash."""
@@ -137,7 +149,7 @@ def _chains(place: np.ndarray, at: np.ndarray, reach: int) -> Iterator[np.ndarra
         near = slice(begin[i], end[i])
         in_text, in_template = place[i] - place[near], at[i] - at[near]
         shift = np.abs(in_text - in_template)
-        follows = (in_template > 0) & ((shift == 0) | (np.minimum(in_text, in_template) >= GRAM)) & (shift <= MAX_SHIFT)
+        follows = (in_template > 0) & ((shift == 0) | (np.minimum(in_text, in_template) >= GRAM))
         value = np.where(follows, score[near] - _SHIFT_COST * shift, 0.0)
         best = int(np.argmax(value))
         if value[best] > 0:
@@ -153,17 +165,39 @@ def _chains(place: np.ndarray, at: np.ndarray, reach: int) -> Iterator[np.ndarra
             yield np.array(chain[::-1])
 
 
+def _aligned(piece: WordSlice, text: int, template: _Template, place: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Place of each of a template's words in a text, -1 for those not found, given the hits of a chain."""
+    where = np.full(len(template.words), -1)
+    for step in range(GRAM):
+        where[at + step] = place + step
+    known = np.flatnonzero(where >= 0)
+    # Before the first hit and after the last one, as many words are looked at as a copy may have there.
+    before, after = int(known[0]), len(where) - 1 - int(known[-1])
+    begin = max(int(where[known[0]]) - int(STRETCH * before) - MAX_SHIFT, int(piece.text_first[text]))
+    end = min(int(where[known[-1]]) + 1 + int(STRETCH * after) + MAX_SHIFT, int(piece.text_first[text + 1]))
+    edges = [(-1, begin - 1), *((int(k), int(where[k])) for k in known), (len(where), end)]
+    for (t, p), (next_t, next_p) in zip(edges, edges[1:], strict=False):
+        if next_t - t > 1 and next_p - p > 1:
+            words = piece.phrase(p + 1, next_p - p - 1).split(b" ")
+            for block in SequenceMatcher(None, template.words[t + 1 : next_t], words, autojunk=False).get_matching_blocks():
+                for k in range(block.size):
+                    where[t + 1 + block.a + k] = p + 1 + block.b + k
+    return where
+
+
 def _copies(piece: WordSlice, text: int, template: _Template, place: np.ndarray, at: np.ndarray) -> Iterator[tuple]:
     """Runs found, share, label, first and last word of each copy of a template in a text."""
-    longest = len(template.words) + 2 * MAX_SHIFT
-    for chain in _chains(place, at, longest):
-        found = len(chain)
-        if found < MIN_MATCH * template.runs:
+    for chain in _chains(place, at, template.longest):
+        if len(chain) < _MIN_HITS * template.runs:
+            continue
+        where = _aligned(piece, text, template, place[chain], at[chain])
+        runs = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(where >= 0, GRAM).all(axis=1))
+        found, first, last = len(runs), int(where[runs[0]]), int(where[runs[-1] + GRAM - 1])
+        if found < MIN_MATCH * template.runs or last - first >= template.longest:
             continue
-        first, last = int(place[chain[0]]), int(place[chain[-1]]) + GRAM - 1
         # A notice that breaks off early may have its telling word just after the last run.
-        more = min(_TERM_WORDS, len(template.words) - GRAM - int(at[chain[-1]]), int(piece.text_first[text + 1]) - 1 - last)
-        if last - first < longest and _terms(piece.phrase(first, last - first + 1 + more)) == template.terms:
+        more = min(_TERM_WORDS, len(template.words) - GRAM - int(runs[-1]), int(piece.text_first[text + 1]) - 1 - last)
+        if _terms(piece.phrase(first, last - first + 1 + more)) == template.terms:
             yield found, found / template.runs, template.label, first, last
 
 

@@ -183,6 +183,27 @@ def test_license_notices_of_similar_wording(spark):
     assert got == dict(enumerate(texts.values()))
 
 
+def test_license_notices_with_added_words(spark):
+    mit, gpl = (dict(TEMPLATES)[label].split() for label in ("mit", "gpl"))
+    half = len(mit) // 2
+    numbered = lambda w, n: " ".join(f"{i // n + 1} {x}" if i % n == 0 else x for i, x in enumerate(w))
+    texts = {
+        " ".join([*mit[:half], "see", "file", "header", "below", *mit[half:]]): (["mit"], 1),
+        numbered(mit, 8): (["mit"], 1),
+        numbered(mit, 5): (["mit"], 1),
+        numbered(gpl, 6).replace("1 This", "dnl This"): (["gpl"], 1),
+        " ".join(mit + mit): (["mit"], 2),
+        " ".join(mit[: half // 2]): ([], 0),
+        # Another license that has many of the same words.
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software, to use, study, "
+        "copy, merge, embed, modify, redistribute, and sell modified and unmodified copies of the Font Software": ([], 0),
+    }
+    rows = [(i, f"{prose(i, 20)} {t} {prose(i, 20)}", "s") for i, t in enumerate(texts)]
+    got = find_licenses(frame(spark, rows)).collect()
+    assert {r["doc_id"]: (r["labels"], len(r["notices"])) for r in got} == dict(enumerate(texts.values()))
+    assert all(n["share"] == 1 for r in got for n in r["notices"])
+
+
 def test_url_rules_and_templates(spark):
     urls = [
         "HTTP://News.Example.NET/en/1?x#y", "https://example.net/de", "http://a.example.com/de/x", "http://b.org/fr/1",
