@@ -223,6 +223,17 @@ def test_url_rules_and_templates(spark):
     assert all(verdict[100 + i] == (("/spam/*", "block") if i % 2 else ("/blog/*", "allow")) for i in range(200))
 
 
+def test_small_and_deep_directories_are_judged_by_their_labels(spark):
+    section = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    urls = [(f"http://site.org/{section(i % 100)}/{i}", i % 100 != 7) for i in range(4000)]
+    urls += [(f"http://deep.org/a/b/c/d/{'bad' if i % 100 == 7 else section(i % 100)}/{i}/x", i % 100 != 7) for i in range(4000)]
+    urls += [(f"http://year.org/{1900 + i % 100}/{i}", i % 100 != 7) for i in range(4000)]
+    pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls)], "page_id long, url string")
+    good = spark.createDataFrame([(i, int(g)) for i, (_, g) in enumerate(urls)], "page_id long, good int")
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(pages, good, []).collect()}
+    assert got == {i: "allow" if g else "block" for i, (_, g) in enumerate(urls)}
+
+
 def _best_score(word, pieces, fallback):
     best = [(0.0, 0)] + [(-math.inf, 0)] * len(word)
     for end in range(1, len(word) + 1):
