@@ -9,7 +9,8 @@ golden-ratio point ``frac(t * phi)`` through the sources' cumulative shares,
 so every stretch of the mix has the sources in their proportions. Each
 source's documents are shuffled by a hash into one stream, cut into blocks of
 equal words. The source's r-th slot takes its r-th block, starting over at
-the end of the stream, until its target is reached.
+the end of the stream, until its target is reached. Slots that a source lacks
+for its target, as small ones may, are added at the end of the mix.
 
 Defined results: a null text has no words and takes none; a null source is
 a source of its own, after all others. A source without words has target 0.
@@ -64,8 +65,14 @@ def source_targets(
     return rated.withColumn("target", target).select("source", "source_size", "place", "weight", "target")
 
 
+def _slots_needed() -> Column:
+    """Blocks of whole passes over a source and of the begun one that reach its ``target``."""
+    words, size, block = F.round("target").cast("long"), F.col("source_size"), F.lit(BLOCK_WORDS).cast("long")
+    return F.floor(words / size) * F.ceil(size / block) + F.ceil(words % size / block)
+
+
 def _schedule(sources: DataFrame, slots: int) -> DataFrame:
-    """One row per slot with its source's place and its rank among that source's slots."""
+    """One row per slot with its source's place and its rank among that source's slots, enough for every target."""
     upto = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     end = F.sum("target").over(upto) / F.sum("target").over(whole)
@@ -83,10 +90,15 @@ def _schedule(sources: DataFrame, slots: int) -> DataFrame:
     # Ranks are counted within runs of slots and shifted by the runs before.
     runs = owned.groupBy("place", "_run").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("place").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select("place", "_run", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    runs = runs.select("place", "_run", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     inside = F.row_number().over(Window.partitionBy("place", "_run").orderBy("slot")) - 1
     ranked = owned.withColumn("_inside", inside).join(runs, ["place", "_run"])
-    return ranked.select("place", "slot", (F.col("_before") + F.col("_inside")).alias("rank"))
+    ranked = ranked.select("place", (F.col("_before") + F.col("_inside")).alias("rank"))
+    # The last block of each pass is short, and a small source's share of the points is a matter of luck.
+    dealt = runs.groupBy("place").agg(F.max(F.col("_before") + F.col("_n")).alias("_dealt"))
+    short = sources.where("target > 0").select("place", _slots_needed().alias("_needed")).join(dealt, "place", "left")
+    short = short.withColumn("_dealt", F.coalesce("_dealt", F.lit(0).cast("long"))).where("_dealt < _needed")
+    return ranked.unionByName(short.select("place", F.explode(F.sequence("_dealt", F.col("_needed") - 1)).alias("rank")))
 
 
 def _streams(sized: DataFrame, sources: DataFrame) -> DataFrame:

@@ -63,6 +63,16 @@ def test_mix_reaches_its_targets(spark):
     assert all(taken[r["source"]] == pytest.approx(r["target"], rel=0.01) for r in plan)
 
 
+def test_tiny_sources_reach_their_targets_beside_large_ones(spark):
+    rows = [(i, "word " * 1_000_000, f"large{i % 3}") for i in range(9)]
+    rows += [(100 + i, "word " * (60, 130, 300)[i % 3], f"tiny{i}") for i in range(30)]
+    docs = frame(spark, rows).repartition(8)
+    sums = plan_mix(docs, (3.0, 1.0, 2.0), 1.5).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"))
+    got = {r["source"]: (r["taken"], r["target"]) for r in sums.collect()}
+    assert len(got) == 33
+    assert all(target > 0 and abs(taken - target) <= 0.5 for taken, target in got.values()), got
+
+
 def test_exact_copies_match_grouping(spark):
     rng = random.Random(6)
     texts = ["a  b", "a b", "a\tb", "a b ", "a b\n\n", "A b", "x", None, "", " ", "a\u00a0b"]
