@@ -1,10 +1,10 @@
-"""Near-duplicate join: Jaccard similarity of word 5-grams over a MinHash LSH forest.
+"""Near-duplicate join: Jaccard similarity of word 5-grams over MinHash LSH bands.
 
 Each text gets one label of MinHash values per tree. Texts whose labels share
-a prefix stand under the same node of that tree's trie. A long prefix gives
-few candidates but misses pairs; it is shortened until a pair at the
-threshold meets in some tree with probability ``recall`` or more. All texts
-under a node are then compared exactly on their word 5-grams.
+a prefix stand under the same node of that tree. A long prefix gives few
+candidates but misses pairs; its length, one for all texts, is the largest at
+which a pair at the threshold meets in some tree with probability ``recall``
+or more. All texts under a node are then compared exactly on their word 5-grams.
 
 Texts with the same words are collapsed first and one of them stands for all.
 Nodes with the same members are compared once. A crowded node is cut into
