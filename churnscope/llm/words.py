@@ -4,7 +4,8 @@ A word is a run of ASCII digits, ASCII letters (A-Z counted as a-z) and
 characters outside ASCII. Words are found and hashed with array operations
 on the UTF-8 bytes themselves, so no Python string is made per word. Texts
 are handled in slices of about ``SLICE_BYTES``; a longer text forms a slice
-of its own, so memory is bounded by the longest text.
+of its own. Beside the text itself that takes a few bytes per character and
+word.
 """
 
 from __future__ import annotations
@@ -92,18 +93,13 @@ def row_slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[i
 
 
 @lru_cache(maxsize=1)
-def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(length, _BASE, np.uint64), np.full(length, _BASE_INVERSE, np.uint64)
+def _power_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse modulo 2^64, for one slice of bytes."""
+    up, down = np.full(SLICE_BYTES + 1, _BASE, np.uint64), np.full(SLICE_BYTES + 1, _BASE_INVERSE, np.uint64)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2^64, ``length`` or more."""
-    size = 1 << max(21, int(length).bit_length())
-    return _power_tables(size)
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that any of their bits can be used alone."""
     values = values ^ (values >> np.uint64(31))
@@ -113,12 +109,39 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
+def _long_span(data: np.ndarray) -> int:
+    """Hash sum of a span longer than a slice, piece by piece."""
+    up, _ = _power_tables()
+    total = 0
+    for first in range(0, len(data), SLICE_BYTES):
+        piece = data[first : first + SLICE_BYTES]
+        total += int((_BYTE_VALUE[piece] * up[: len(piece)]).sum()) * pow(_BASE, first, 1 << 64)
+    return (total + len(data)) % (1 << 64)
+
+
 def span_hashes(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans, equal for equal bytes wherever they stand."""
-    up, down = powers(len(buffer) + 1)
-    total = np.zeros(len(buffer) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[buffer] * up[: len(buffer)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    """64-bit hashes of byte spans in order, equal for equal bytes wherever they stand.
+
+    The sums behind them are made for ``SLICE_BYTES`` at a time, so a long
+    text needs no more working memory than a short one.
+    """
+    up, down = _power_tables()
+    out = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = int(starts[first])
+        last = int(np.searchsorted(ends, begin + SLICE_BYTES, side="right"))
+        if last <= first:
+            out[first] = _long_span(buffer[begin : ends[first]])
+            first += 1
+            continue
+        size = int(ends[last - 1]) - begin
+        total = np.zeros(size + 1, np.uint64)
+        np.cumsum(_BYTE_VALUE[buffer[begin : begin + size]] * up[:size], out=total[1:])
+        s, e = starts[first:last] - begin, ends[first:last] - begin
+        out[first:last] = (total[e] - total[s]) * down[s] + (e - s).astype(np.uint64)
+        first = last
+    return mix(out)
 
 
 def split_runs(keep: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
