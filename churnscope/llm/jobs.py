@@ -14,6 +14,7 @@ from churnscope.llm.near_duplicates import group_near_duplicates
 from churnscope.llm.quality import fit_quality, one_label_per_document, quality_score
 from churnscope.llm.sharding import shard_documents
 from churnscope.llm.token_counts import UnigramModel, read_pieces, token_count
+from churnscope.llm.toxicity import score_toxicity
 from churnscope.llm.urls import judge_urls
 from churnscope.sources.tables import table_location
 
@@ -21,6 +22,7 @@ SHARDS = 8
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 MIX_SHARE = 1.5
 QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.3
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
@@ -96,6 +98,15 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of each document; a quarter of the documents is held out of the fit."""
+    held = _remainder(4) == 2
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text", held.alias("held_out"))
+    labels = one_label_per_document(_table(spark, base_dir, "labels"), "toxic")
+    scored = score_toxicity(docs, labels, ~F.col("held_out"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXICITY_THRESHOLD).cast("int"))
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of near-duplicate texts and number of similar documents of each document."""
     groups = group_near_duplicates(_table(spark, base_dir, "documents"))

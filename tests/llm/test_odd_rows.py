@@ -14,6 +14,7 @@ from churnscope.llm.quality import fit_quality, quality_score
 from churnscope.llm.sharding import shard_documents
 from churnscope.llm.token_counts import UnigramModel, token_count
 from churnscope.llm.urls import judge_urls
+from churnscope.llm.toxicity import score_toxicity
 from tests.llm.samples import ODD, frame
 
 
@@ -35,6 +36,7 @@ ROW_BY_ROW = {
     "quality": lambda d: d.select(quality_score("text", fit_quality(d, _labels(d)))),
     "shards": lambda d: shard_documents(d, 3),
     "tokens": lambda d: d.select(token_count("text", UnigramModel(["▁one", "▁", "o", "n", "e"]))),
+    "toxicity": lambda d: score_toxicity(d, _labels(d)),
     "urls": lambda d: judge_urls(
         d.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url")),
         _labels(d).select(F.col("doc_id").alias("page_id"), F.col("label").alias("good")), [("block", "net/")]
