@@ -13,6 +13,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -113,8 +114,9 @@ class ChurnModel:
     """A fitted churn model with the values needed to apply and explain it.
 
     ``vocabulary`` holds, per categorical column, its training values in
-    code-point order; each becomes one 0/1 design column, and a value not seen
-    in training sets none of them.
+    code-point order, each with a coefficient of its own; a value not seen in
+    training has none. ``trained_until`` is the time up to which outcomes were
+    known, if the model was trained at a cut-off.
     """
 
     numeric: tuple[str, ...]
@@ -126,6 +128,7 @@ class ChurnModel:
     coefficients: list[float]
     intercept: float
     train_means: dict[str, float] = field(default_factory=dict)
+    trained_until: str | None = None
 
     def prepare(self, df: DataFrame) -> DataFrame:
         """Fill numeric gaps with the training medians and categories with their fill."""
@@ -133,24 +136,32 @@ class ChurnModel:
         cats = [F.coalesce(F.col(c), F.lit(self.category_fills[c])).alias(f"{c}__c") for c in self.categorical]
         return df.select("*", *filled, *cats)
 
-    def design_columns(self) -> list[tuple[str, Column]]:
-        """(name, expression) of every design column, in coefficient order."""
-        out = [(f"{c}__x", F.col(f"{c}__x")) for c in self.numeric]
+    def look_up(self, df: DataFrame, numbers: dict[str, Sequence[float]], suffix: str) -> DataFrame:
+        """Add ``<column><suffix>``: the number that belongs to a row's value, null for values not seen in training.
+
+        A join, as a column may have any number of values.
+        """
         for c in self.categorical:
-            for j, v in enumerate(self.vocabulary[c]):
-                out.append((f"{c}__{j}", (F.col(f"{c}__c") == F.lit(v)).cast("double")))
-        return out
+            values = pa.table({f"{c}__v": pa.array(self.vocabulary[c], pa.string()), f"{c}{suffix}": numbers[c]})
+            table = df.sparkSession.createDataFrame(values)
+            df = df.join(table, F.col(f"{c}__c") == F.col(f"{c}__v"), "left").drop(f"{c}__v")
+        return df
 
     def design(self, df: DataFrame) -> DataFrame:
-        """``df`` with the filled numeric columns and the one-hot columns added."""
-        onehot = [e.alias(n) for n, e in self.design_columns()[len(self.numeric) :]]
-        return self.prepare(df).select("*", *onehot)
+        """``df`` with the filled numeric columns, and for each category the place of its value."""
+        places = {c: pa.array(range(len(self.vocabulary[c])), pa.int32()) for c in self.categorical}
+        return self.look_up(self.prepare(df), places, "__i")
 
     def score(self, df: DataFrame, out_col: str = "score") -> DataFrame:
         """Churn probability of each row, with the input columns kept."""
-        names = [n for n, _ in self.design_columns()]
-        eta = linear_predictor(names, self.coefficients, self.intercept)
-        return self.design(df).select(*df.columns, sigmoid(eta).alias(out_col))
+        weights, at = {}, len(self.numeric)
+        for c in self.categorical:
+            weights[c] = pa.array(self.coefficients[at : at + len(self.vocabulary[c])], pa.float64())
+            at += len(self.vocabulary[c])
+        eta = linear_predictor([f"{c}__x" for c in self.numeric], self.coefficients[: len(self.numeric)], self.intercept)
+        for c in self.categorical:
+            eta = eta + F.coalesce(f"{c}__w", F.lit(0.0))
+        return self.look_up(self.prepare(df), weights, "__w").select(*df.columns, sigmoid(eta).alias(out_col))
 
     def coefficient_rows(self, spark) -> DataFrame:
         rows = [(n, float(c), abs(float(c))) for n, c in zip(self.feature_names, self.coefficients)]
@@ -212,14 +223,15 @@ def fit_churn_model(
     shell = ChurnModel(tuple(numeric), tuple(categorical), fills, cat_fills, {}, [], [], 0.0)
     vocab = vocabularies(shell.prepare(train).select(*[F.col(f"{c}__c").alias(c) for c in categorical]), categorical)
     shell = ChurnModel(tuple(numeric), tuple(categorical), fills, cat_fills, vocab, [], [], 0.0)
-    names = [n for n, _ in shell.design_columns()]
+    names = [f"{c}__x" for c in numeric]
+    sizes = {f"{c}__i": len(vocab[c]) for c in categorical}
     design = (
         shell.design(train)
-        .select(*names, F.col(label).cast("double").alias("_y"), balanced_weight(counts, label).alias("_w"))
+        .select(*names, *sizes, F.col(label).cast("double").alias("_y"), balanced_weight(counts, label).alias("_w"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        fit = fit_weighted_logistic(design, names, "_y", "_w", 1.0 / C, max_iter, tol)
+        fit = fit_weighted_logistic(design, names, "_y", "_w", 1.0 / C, max_iter, tol, sizes)
         means_row = design.agg(*[F.avg(f"{c}__x").alias(c) for c in numeric]).first()
     finally:
         design.unpersist()

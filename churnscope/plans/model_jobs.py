@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -230,7 +231,8 @@ def early_warning_scores(spark: SparkSession, base_dir: str, now: datetime = EAR
     if len([n for n in class_counts(known, LABEL).values() if n]) < 2:
         scored = current.limit(0).withColumn("score", F.lit(0.0))
     else:
-        save_model(spark, fit_churn_model(known), posixpath.join(root, "model"))
+        model = replace(fit_churn_model(known), trained_until=now.isoformat())
+        save_model(spark, model, posixpath.join(root, "model"))
         scored = load_model(spark, posixpath.join(root, "model")).score(current)
     ranked = ranking.rank_by_score(scored.select("merchant_id", "score"), rank_col="risk_rank")
     chosen = F.col("risk_rank") <= ranking.top_k_size(TOP_K)

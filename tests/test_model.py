@@ -2,7 +2,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnscope.operators.model import fit_churn_model, split_quotas, stratified_split, top_drivers
+from churnscope.config import NUMERIC_FEATURES
+from churnscope.operators.logistic import fit_weighted_logistic
+from churnscope.operators.model import ChurnModel, fit_churn_model, risk_reasons, split_quotas, stratified_split, top_drivers
+from churnscope.operators.ranking import top_fraction
 from churnscope.operators.stats import exact_medians
 
 
@@ -121,8 +124,6 @@ def test_top_drivers_order(spark):
 def test_newton_fit_on_separable_large_scale_data(spark):
     # Made-up rows: the label is a step in x, and x is in the thousands, so a
     # full Newton step from zero overshoots and the line search must act.
-    from churnscope.operators.logistic import fit_weighted_logistic
-
     xs = [float(v) for v in range(0, 4000, 37)]
     rows = [(x, 1.0 if x > 2000 else 0.0, 1.0 + (i % 3)) for i, x in enumerate(xs)]
     df = spark.createDataFrame(rows, "x double, y double, w double").repartition(3)
@@ -142,3 +143,88 @@ def test_newton_fit_on_separable_large_scale_data(spark):
     assert np.max(np.abs(g)) < 1e-6 * (1.0 + np.sum(w))
     for d in (np.array([1e-4, 0.0]), np.array([0.0, 1e-2])):
         assert objective(got) <= objective(got + d) and objective(got) <= objective(got - d)
+
+
+def _solved(x, y, w, penalty=1.0):
+    """Dense Newton on a full matrix, intercept last."""
+    x = np.hstack([x, np.ones((len(x), 1))])
+    pen = np.append(np.full(x.shape[1] - 1, penalty), 0.0)
+    beta = np.zeros(x.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ beta))
+        step = np.linalg.solve((x * (w * p * (1 - p))[:, None]).T @ x + np.diag(pen), x.T @ (w * (p - y)) + pen * beta)
+        beta -= step
+        if np.abs(step).max() < 1e-12:
+            return beta
+    raise AssertionError("no convergence")
+
+
+def test_categories_equal_their_one_hot_columns(spark):
+    # Made-up rows with two categorical columns, some without a value, and a feature in the thousands.
+    rng = np.random.default_rng(4)
+    n = 600
+    a, b, x = rng.integers(0, 40, n), rng.integers(-1, 7, n), rng.normal(3000, 900, n)
+    y, w = (rng.random(n) < 1 / (1 + np.exp(-(a % 3 - 1 + x / 3000 - 1)))).astype(float), rng.uniform(0.5, 2, n)
+    rows = [(float(v), int(i), None if j < 0 else int(j), float(t), float(u)) for v, i, j, t, u in zip(x, a, b, y, w)]
+    df = spark.createDataFrame(rows, "x double, a int, b int, y double, w double").repartition(5)
+    fit = fit_weighted_logistic(df, ["x"], "y", "w", categories={"a": 40, "b": 7})
+    want = _solved(np.column_stack([x, a[:, None] == np.arange(40), b[:, None] == np.arange(7)]).astype(float), y, w)
+    assert np.allclose([*fit.coefficients, fit.intercept], want, rtol=1e-6, atol=1e-9)
+
+
+def test_ten_thousand_categories(spark):
+    # Made-up rows: the label leans to 1 in every third industry.
+    rows = spark.range(60_000).select(
+        F.col("id").alias("merchant_id"), F.lit("NZ").alias("country"), F.lit(None).cast("string").alias("acquisition_channel"),
+        F.concat(F.lit("industry "), F.col("id") % 10_000).alias("industry"),
+        *[(F.xxhash64("id", F.lit(c)) % 100).cast("double").alias(c) for c in NUMERIC_FEATURES],
+        (F.pmod(F.xxhash64("id"), F.lit(100)) < F.when(F.col("id") % 10_000 % 3 == 0, 70).otherwise(20)).cast("int").alias("churn_by_90"),
+    )
+    model = fit_churn_model(rows)
+    assert len(model.coefficients) == len(NUMERIC_FEATURES) + 10_002
+    weight = dict(zip(model.feature_names, model.coefficients))
+    leaning = [weight[f"industry_industry {i}"] for i in range(0, 10_000, 3)]
+    other = [weight[f"industry_industry {i}"] for i in range(1, 10_000, 3)]
+    assert np.mean(leaning) > np.mean(other) + 0.5
+    # The balanced weights make the mean score of each class sum to one at the minimum.
+    scores = {r[0]: r[1] for r in model.score(rows).groupBy("churn_by_90").agg(F.avg("score")).collect()}
+    assert scores[0] + scores[1] == pytest.approx(1, abs=1e-6)
+
+
+def test_most_frequent_category_fills_gaps(spark):
+    df, _ = _cohort(spark, n=120)
+    # Countries and channels are equally frequent, so the first by code point counts; industry has no value at all.
+    channel = F.when(F.col("merchant_id") < 20, None).when(F.col("merchant_id") % 2 == 0, "b").otherwise("B")
+    df = df.withColumn("acquisition_channel", channel).withColumn("industry", F.lit(None).cast("string"))
+    model = fit_churn_model(df, category_strategy="mode")
+    assert model.category_fills == {"country": "AU", "acquisition_channel": "B", "industry": "None"}
+    assert model.vocabulary["acquisition_channel"] == ["B", "b"] and model.vocabulary["industry"] == ["None"]
+
+
+def test_reasons_and_top_risks_of_fixed_weights(spark):
+    means = dict.fromkeys(NUMERIC_FEATURES, 1.0)
+    coef = dict(zip(NUMERIC_FEATURES, (-0.5, 0.0, 1.0, 2.0, 0.0, 0.25, -0.1, 0.0)))
+    names = [*NUMERIC_FEATURES, "country_NZ", "country_US"]
+    model = ChurnModel(
+        NUMERIC_FEATURES, ("country",), dict.fromkeys(NUMERIC_FEATURES, 1.0), {"country": "None"}, {"country": ["NZ", "US"]},
+        names, [*coef.values(), 1.0, -1.0], 0.0, means,
+    )
+    schema = "merchant_id long, country string, " + ", ".join(f"{c} double" for c in NUMERIC_FEATURES)
+    one = dict.fromkeys(NUMERIC_FEATURES, 1.0)
+    cases = {
+        1: ({}, "NZ"), 2: ({"sms_failed_30d": 3.0, "dashboard_views_30d": None}, "US"), 3: ({"dashboard_views_30d": 0.0}, None),
+        4: ({"recovered_sales_30d": -9.0}, "other"), 5: ({"integration_errors_30d": 1.5, "days_since_last_dashboard": 5.0}, "NZ"),
+    }
+    df = spark.createDataFrame([(i, c, *(one | change).values()) for i, (change, c) in cases.items()], schema)
+    got = {r[0]: (*(round(v, 9) for v in r[1:4]), r[4]) for r in risk_reasons(model, df).collect()}
+    # Ties go to technical, then engagement; a missing value counts as the training median.
+    assert got == {
+        1: (0, 0, 0, "technical"), 2: (2, 0, 0, "technical"), 3: (0, 0.5, 0, "engagement"), 4: (0, 0, 1, "value"), 5: (1, 1, 0, "technical"),
+    }
+    base = sum(coef.values())
+    logit = {1: base + 1, 2: base + 2 - 1, 3: base + 0.5, 4: base + 1, 5: base + 3}
+    scored = model.score(df)
+    assert {r["merchant_id"]: r["score"] for r in scored.collect()} == pytest.approx({i: 1 / (1 + np.exp(-v)) for i, v in logit.items()})
+    top = top_fraction(scored, 0.7, score="score", key="merchant_id").orderBy("rank")
+    # Merchants 1, 2 and 4 are equally risky: the lower ids come first.
+    assert [(r["rank"], r["merchant_id"]) for r in top.collect()] == [(1, 5), (2, 1), (3, 2)]
