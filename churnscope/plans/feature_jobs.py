@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnscope.config import CORRECTED_CONFIG, DEFAULT_CONFIG, FeatureConfig
 from churnscope.operators import diagnostics
 from churnscope.operators.features import build_features
-from churnscope.session import table_path, use_utc
+from churnscope.session import result_path, use_utc
 from churnscope.sources.tables import load_tables, materialize
 
 FEATURE_TABLE = "merchant_health_features"
@@ -33,13 +33,13 @@ def cohort_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_merchant_health_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the merchant health table (replacing it whole) and return it."""
-    return materialize(features_from(spark, base_dir), table_path(spark, FEATURE_TABLE))
+    return materialize(features_from(spark, base_dir), result_path(spark, base_dir, FEATURE_TABLE))
 
 
 def build_corrected_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature table with the corrections: no already-churned rows, sales window
     ending the day before prediction, failures over attempts."""
-    return materialize(features_from(spark, base_dir, CORRECTED_CONFIG), table_path(spark, CORRECTED_FEATURE_TABLE))
+    return materialize(features_from(spark, base_dir, CORRECTED_CONFIG), result_path(spark, base_dir, CORRECTED_FEATURE_TABLE))
 
 
 def build_features_observed_until(
@@ -47,7 +47,7 @@ def build_features_observed_until(
 ) -> DataFrame:
     """Feature table without labels for merchants whose 90 days end after ``observed_until``."""
     cfg = FeatureConfig(observed_until=observed_until)
-    return materialize(features_from(spark, base_dir, cfg), table_path(spark, OBSERVED_FEATURE_TABLE))
+    return materialize(features_from(spark, base_dir, cfg), result_path(spark, base_dir, OBSERVED_FEATURE_TABLE))
 
 
 def feature_backfill_by_prediction_day(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import history
 from churnscope.operators.cleaning import clean_app_events, clean_subscription_events, normalize_app_events
-from churnscope.session import table_path, use_utc
+from churnscope.session import result_path, use_utc
 from churnscope.sources.tables import BaseTables, load_tables, materialize
 
 FIRST_MONTH = dt.date(2025, 3, 1)
@@ -32,7 +32,7 @@ def monthly_merchant_health(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     subs, app = clean_subscription_events(t.subscriptions), normalize_app_events(t.app_events)
     health = history.monthly_health(t.merchants, subs, app, t.sales, LAST_MONTH)
-    return materialize(health, table_path(spark, HEALTH_TABLE))
+    return materialize(health, result_path(spark, base_dir, HEALTH_TABLE))
 
 
 def failure_causes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators.incremental import upsert_features
 from churnscope.operators.sanitising import rows_per_merchant, sanitise
-from churnscope.session import table_path, use_utc
+from churnscope.session import result_path, use_utc
 from churnscope.sources.ingest import export_tables_csv, ingest_tables
 from churnscope.sources.schemas import APP_EVENTS, DIM_MERCHANTS, RECOVERED_SALES, SUBSCRIPTION_EVENTS
 from churnscope.sources.tables import load_tables, materialize, table_location
@@ -21,14 +21,17 @@ INCREMENTAL_TABLE = "merchant_health_features_incremental"
 PUBLISHED_DIR = "published"
 
 
-def ingest_base_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Audit the raw tables in ``base_dir`` and append accepted rows to the base tables."""
-    return ingest_tables(spark, base_dir, table_path(spark, INGEST_DIR))
+def ingest_base_tables(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Audit the raw tables in ``base_dir`` and append accepted rows to the base tables in ``target_dir``.
+
+    Without a target, each source folder has base tables of its own.
+    """
+    return ingest_tables(spark, base_dir, target_dir or result_path(spark, base_dir, INGEST_DIR))
 
 
 def export_base_tables_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export each base table as a CSV folder with a header line."""
-    return export_tables_csv(spark, base_dir, table_path(spark, CSV_EXPORT_DIR))
+    return export_tables_csv(spark, base_dir, result_path(spark, base_dir, CSV_EXPORT_DIR))
 
 
 EXPORT_BASE_TABLES_CSV_SQL = """
@@ -45,7 +48,7 @@ def refresh_features(spark: SparkSession, base_dir: str, root: str | None = None
     by rows appended since, and merge them in.
     """
     use_utc(spark)
-    return upsert_features(spark, root or table_path(spark, INCREMENTAL_TABLE), load_tables(spark, base_dir))
+    return upsert_features(spark, root or result_path(spark, base_dir, INCREMENTAL_TABLE), load_tables(spark, base_dir))
 
 
 def publish_sanitised_tables(
@@ -60,7 +63,7 @@ def publish_sanitised_tables(
     again to keep pseudonyms equal between publications.
     """
     use_utc(spark)
-    out_dir = out_dir or posixpath.join(table_path(spark, PUBLISHED_DIR), uuid.uuid4().hex)
+    out_dir = out_dir or posixpath.join(result_path(spark, base_dir, PUBLISHED_DIR), uuid.uuid4().hex)
     copies = sanitise(load_tables(spark, base_dir), secret or secrets.token_hex(32))
     for name, df in (
         (SUBSCRIPTION_EVENTS, copies.subscriptions),

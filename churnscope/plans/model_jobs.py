@@ -25,7 +25,7 @@ from churnscope.operators.model import (
     top_drivers,
 )
 from churnscope.plans.feature_jobs import cohort_from, features_from
-from churnscope.session import table_path
+from churnscope.session import result_path
 from churnscope.sources.tables import export_csv, load_tables, materialize
 
 EARLY_WARNING_TABLE = "early_warning"
@@ -148,7 +148,7 @@ def train_churn_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     test = split.where(F.col("is_test")).drop("is_test")
     scored = model.score(test).checkpoint(eager=True)
     metrics = _metric_rows(spark, scored, train.count())
-    write_reports(spark, metrics, model.coefficient_rows(spark), table_path(spark, REPORT_TABLE))
+    write_reports(spark, metrics, model.coefficient_rows(spark), result_path(spark, base_dir, REPORT_TABLE))
     return metrics
 
 
@@ -226,7 +226,7 @@ def early_warning_scores(spark: SparkSession, base_dir: str, now: datetime = EAR
     for the same time. Scores come from the stored model. There are none if
     the known outcomes are all alike.
     """
-    root = table_path(spark, posixpath.join(EARLY_WARNING_TABLE, f"{now:%Y-%m-%dT%H%M%S}"))
+    root = result_path(spark, base_dir, posixpath.join(EARLY_WARNING_TABLE, f"{now:%Y-%m-%dT%H%M%S}"))
     known, current = _known_and_current(_corrected_cohort(spark, base_dir), now)
     if len([n for n in class_counts(known, LABEL).values() if n]) < 2:
         scored = current.limit(0).withColumn("score", F.lit(0.0))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import SparkSession
@@ -55,6 +56,12 @@ def table_path(spark: SparkSession, name: str) -> str:
     return posixpath.join(table_dir(spark).rstrip("/"), name)
 
 
+def result_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Place of a table that a job writes from the tables in ``base_dir``; every source folder has its own."""
+    tag = hashlib.md5(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return posixpath.join(table_path(spark, tag), name)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly distributed) file system."""
     jvm = spark.sparkContext._jvm

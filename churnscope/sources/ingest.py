@@ -1,26 +1,51 @@
-"""Audited, idempotent loading of raw tables into the base tables."""
+"""Audited, idempotent loading of raw tables into the base tables.
+
+Base tables are partitioned by key: each folder ``key_range=<n>`` holds the
+rows of ``KEYS_PER_RANGE`` neighbouring keys, in order. Keys are given out as
+rows arrive, so a load reads and compares only the few ranges that its own
+keys fall into, however large the stored table is.
+"""
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnscope.sources.schemas import DIM_MERCHANTS, FACT_TABLES, PRIMARY_KEYS, REQUIRED_COLUMNS, SCHEMAS, TABLE_NAMES
 from churnscope.sources.tables import export_csv, read_table, table_location
 from churnscope.session import path_exists
 
+RANGE_COL = "key_range"
+KEYS_PER_RANGE = 1 << 24
+
+
+def key_range(key: str) -> Column:
+    return F.floor(F.col(key) / KEYS_PER_RANGE).cast("long").alias(RANGE_COL)
+
+
+def stored_near(spark: SparkSession, path: str, name: str, rows: DataFrame) -> DataFrame | None:
+    """Stored rows in the key ranges of ``rows``; None before the first load."""
+    if not path_exists(spark, path):
+        return None
+    # One number per range of millions of keys.
+    ranges = [r[0] for r in rows.select(key_range(PRIMARY_KEYS[name])).where(f"{RANGE_COL} is not null").distinct().collect()]
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField(RANGE_COL, T.LongType())])
+    return spark.read.schema(schema).parquet(path).where(F.col(RANGE_COL).isin(ranges)).drop(RANGE_COL)
+
 
 def audit_table(
     df: DataFrame, name: str, merchant_keys: DataFrame | None, stored: DataFrame | None = None
 ) -> DataFrame:
-    """Each input row with ``reason``: NULL when accepted, else why it is quarantined.
+    """Each input row with ``reason``: NULL when accepted, else why it is quarantined, and ``is_stored``.
 
     Rows sharing a key but differing in any column are all rejected as a
     conflict; identical copies keep one row and reject the rest. ``stored``
     holds the table's rows of earlier loads: a row whose key is there with
-    other values is rejected as restated. The merchant check is a join
+    other values is rejected as restated, and one that is there as it is has
+    ``is_stored`` set. The merchant check is a join
     against the distinct merchant keys, which are checkpointed first so that
     Spark can split a merchant with a large share of the rows.
     """
@@ -41,11 +66,12 @@ def audit_table(
         unknown = F.col("_known_id").isNull() & F.col("merchant_id").isNotNull()
     else:
         unknown = F.lit(False)
-    restated = F.lit(False)
+    known_key = restated = F.lit(False)
     if stored is not None:
         earlier = stored.select(F.col(pk).alias("_stored_key"), F.struct(*cols).alias("_stored_row"))
         audited = audited.join(earlier, audited[pk] == earlier["_stored_key"], "left")
-        restated = F.col("_stored_key").isNotNull() & ~F.col("_stored_row").eqNullSafe(whole)
+        known_key = F.col("_stored_key").isNotNull()
+        restated = known_key & ~F.col("_stored_row").eqNullSafe(whole)
     reason = F.when(F.col(pk).isNull(), F.lit(f"not_null:{pk}"))
     for c in required:
         reason = reason.when(F.col(c).isNull(), F.lit(f"not_null:{c}"))
@@ -55,7 +81,7 @@ def audit_table(
         .when(restated, F.lit(f"restated:{pk}"))
         .when(F.col("_copy") > 1, F.lit("duplicate_copy"))
     )
-    return audited.withColumn("reason", reason).select(*cols, "reason")
+    return audited.select(*cols, reason.alias("reason"), known_key.alias("is_stored"))
 
 
 def ingest_tables(spark: SparkSession, source_dir: str, target_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -82,13 +108,13 @@ def ingest_tables(spark: SparkSession, source_dir: str, target_dir: str, fmt: st
         dim_keys = dim_keys.unionByName(stored_dim)
     stats = []
     for name in TABLE_NAMES:
-        stored = spark.read.schema(SCHEMAS[name]).parquet(base_path[name]) if path_exists(spark, base_path[name]) else None
+        stored = stored_near(spark, base_path[name], name, raw[name])
         audited = audit_table(raw[name], name, dim_keys, stored).checkpoint(eager=True)
-        fresh = audited.where(F.col("reason").isNull()).drop("reason")
-        if stored is not None:
-            fresh = fresh.join(stored.select(PRIMARY_KEYS[name]), PRIMARY_KEYS[name], "left_anti")
-        fresh.write.mode("append").parquet(base_path[name])
-        audited.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+        fresh = audited.where(F.col("reason").isNull() & ~F.col("is_stored")).drop("reason", "is_stored")
+        fresh = fresh.withColumn(RANGE_COL, key_range(PRIMARY_KEYS[name]))
+        ordered = fresh.repartitionByRange(PRIMARY_KEYS[name]).sortWithinPartitions(PRIMARY_KEYS[name])
+        ordered.write.mode("append").partitionBy(RANGE_COL).parquet(base_path[name])
+        audited.where(F.col("reason").isNotNull()).drop("is_stored").write.mode("overwrite").parquet(
             posixpath.join(target_dir, "quarantine", name)
         )
         stats.append(

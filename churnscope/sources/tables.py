@@ -45,9 +45,16 @@ def apply_defaults(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[f.name for f in SCHEMAS[name].fields])
 
 
-def stored_columns(spark: SparkSession, path: str) -> set[str]:
-    """Columns that at least one Parquet file of a table has."""
-    return set(spark.read.option("mergeSchema", True).parquet(path).columns)
+def missing_columns(spark: SparkSession, path: str, columns: set[str]) -> set[str]:
+    """Those of ``columns`` that no Parquet file of a table has.
+
+    One file usually has them all; the others are looked at only if it lacks one.
+    """
+    for every_file in (False, True):
+        columns = columns - set(spark.read.option("mergeSchema", every_file).parquet(path).columns)
+        if not columns:
+            break
+    return columns
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -60,9 +67,9 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     schema = SCHEMAS[name]
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(path)
-        defaults = COLUMN_DEFAULTS.get(name, {})
+        defaults = set(COLUMN_DEFAULTS.get(name, {}))
         if defaults:
-            df = df.drop(*(set(defaults) - stored_columns(spark, path)))
+            df = df.drop(*missing_columns(spark, path, defaults))
     elif fmt == "csv":
         df = (
             spark.read.schema(schema)

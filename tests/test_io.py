@@ -2,6 +2,8 @@ import os
 import tempfile
 from datetime import date
 
+from churnscope.plans import io_jobs
+from churnscope.sources import ingest
 from churnscope.sources.ingest import audit_table, ingest_tables
 from churnscope.sources.schemas import APP_EVENTS, DIM_MERCHANTS, RECOVERED_SALES, SCHEMAS, SUBSCRIPTION_EVENTS
 from churnscope.sources.tables import export_csv, read_table
@@ -84,3 +86,31 @@ def test_csv_keeps_edge_spaces(spark, tmp_path):
     rows = spark.createDataFrame([_merchant(1, "US "), _merchant(2, " US")], SCHEMAS[DIM_MERCHANTS])
     export_csv(rows, str(tmp_path / "csv"))
     assert sorted(read_table(spark, str(tmp_path / "csv"), DIM_MERCHANTS, "csv").collect()) == sorted(rows.collect())
+
+
+def test_a_small_load_reads_only_its_own_key_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "KEYS_PER_RANGE", 100)
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    day = date(2025, 4, 1)
+    _save(spark, source, [_merchant(1)], [(i, 1, day, float(i)) for i in range(1000)])
+    ingest_tables(spark, source, target).collect()
+    # Made-up later load: a stored row as it is, one restated, and two new ones.
+    _save(spark, source, [_merchant(1)], [(990, 1, day, 990.0), (991, 1, day, 0.5), (1000, 1, day, 1.0), (1001, 1, day, 2.0)])
+    base = f"{target}/base/{RECOVERED_SALES}"
+    near = ingest.stored_near(spark, base, RECOVERED_SALES, read_table(spark, f"{source}/{RECOVERED_SALES}.parquet", RECOVERED_SALES))
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "key_range" in plan.split("PartitionFilters:")[1].split("PushedFilters:")[0]
+    assert sorted(r["id"] for r in near.select("id").collect()) == list(range(900, 1000))
+    counts = {r["table_name"]: tuple(r)[1:] for r in ingest_tables(spark, source, target).collect()}
+    assert counts[RECOVERED_SALES] == (4, 3, 1)
+    assert spark.read.parquet(base).count() == 1002
+
+
+def test_source_folders_have_base_tables_of_their_own(spark, tmp_path):
+    day = date(2025, 4, 1)
+    folders = [str(tmp_path / name) for name in ("one", "two")]
+    for amount, folder in enumerate(folders):
+        _save(spark, folder, [_merchant(1)], [(1, 1, day, float(amount))])
+    for folder in (*folders, *reversed(folders)):
+        counts = {r["table_name"]: tuple(r)[1:] for r in io_jobs.ingest_base_tables(spark, folder).collect()}
+        assert counts[RECOVERED_SALES] == (1, 1, 0)
