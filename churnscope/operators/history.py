@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions import days_since
+from churnscope.operators.asof import latest_so_far
 from churnscope.operators.features import daily_activity, daily_sales
 from churnscope.operators.lifecycle import month_starts
 
@@ -138,27 +139,19 @@ def failure_causes(app_clean: DataFrame, subs_clean: DataFrame, days: int = 30)
     )
 
 
-def sms_failure_after_error(app_normalized: DataFrame) -> DataFrame:
+def sms_failure_after_error(app_normalized: DataFrame, partitions: int | None = None) -> DataFrame:
     """Share of SMS attempts that fail, by whole days since the merchant's last integration error.
 
-    The last error is looked up within the merchant's month and carried over
-    from earlier months, so one task holds one month of a merchant at most.
+    ``partitions`` is passed on to the lookup of the last error.
     """
     types = ("sms_sent", "sms_failed", "integration_error")
     keys = app_normalized.where(F.col("event_type").isin(*types) & F.col("event_timestamp").isNotNull())
     keys = keys.select("merchant_id", "event_timestamp", "event_type").distinct()
     error = F.when(F.col("event_type") == "integration_error", F.col("event_timestamp"))
-    rows = keys.withColumn("error_ts", error).withColumn("month", _month("event_timestamp"))
-    months = rows.groupBy("merchant_id", "month").agg(F.max("error_ts").alias("latest"))
-    before = Window.partitionBy("merchant_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    months = months.select("merchant_id", "month", F.max("latest").over(before).alias("carried"))
-    # A range frame takes in errors of the same second.
-    inside = Window.partitionBy("merchant_id", "month").orderBy("event_timestamp").rangeBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("inside", F.max("error_ts").over(inside)).where("event_type != 'integration_error'")
-    rows = rows.join(months, ["merchant_id", "month"])
-    since = days_since(F.coalesce("inside", "carried"), F.col("event_timestamp"))
+    rows = latest_so_far(keys.withColumn("error_ts", error), "merchant_id", "event_timestamp", "error_ts", "last_error", partitions)
     failed = F.count_if(F.col("event_type") == "sms_failed")
-    return rows.groupBy(since.alias("days_since_error")).agg(
+    since = days_since(F.col("last_error"), F.col("event_timestamp"))
+    return rows.where("event_type != 'integration_error'").groupBy(since.alias("days_since_error")).agg(
         F.count(F.lit(1)).alias("attempts"),
         failed.alias("failed"),
         F.count_distinct("merchant_id").alias("n_merchants"),

@@ -1,6 +1,9 @@
 """Monthly history and failure reports on made-up rows with worked-out answers, and against revenue reports."""
 
 import datetime as dt
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from churnscope.operators import history
 from churnscope.plans import history_jobs, lifecycle_jobs
@@ -47,6 +50,27 @@ def test_sms_failure_after_error(spark):
     assert got == {(1, 1, 1, 1, 1.0), (0, 1, 0, 1, 0.0), (None, 2, 2, 1, 1.0)}
 
 
+def test_last_error_of_a_merchant_spread_over_tasks(spark):
+    # Made-up month of one merchant with nearly all rows: an error every 2,000 minutes, some at the time of an SMS.
+    start = T(2025, 4, 1)
+    rows = [(1, start + dt.timedelta(minutes=i), "sms_failed" if i % 3 else "sms_sent", None) for i in range(20_000)]
+    errors = [start + dt.timedelta(minutes=i) for i in range(500, 20_000, 2_000)]
+    rows += [(1, e, "integration_error", None) for e in errors] + [(m, start, "sms_sent", None) for m in (2, 3, None)]
+    app = spark.createDataFrame(rows, "merchant_id long, event_timestamp timestamp, event_type string, metadata string")
+    want = Counter()
+    for merchant, time, kind, _ in rows:
+        if kind != "integration_error":
+            last = max((e for e in errors if e <= time), default=None) if merchant == 1 else None
+            want[(time - last).days if last else None, kind] += 1
+    got = history.sms_failure_after_error(app, partitions=6).collect()
+    assert {r["days_since_error"]: (r["attempts"], r["failed"]) for r in got} == {
+        d: (want[d, "sms_sent"] + want[d, "sms_failed"], want[d, "sms_failed"]) for d in {d for d, _ in want}
+    }
+    timed = app.select("merchant_id", "event_timestamp", F.lit(1).alias("v"))
+    dealt = timed.repartitionByRange(6, "merchant_id", "event_timestamp").where("merchant_id = 1")
+    assert dealt.select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_monthly_health(spark):
     subs, app = _frames(spark)
     merchants = spark.createDataFrame([(3, dt.date(2025, 3, 9), None, None, None, 1), (2, dt.date(2025, 4, 30), None, None, None, 1)], SCHEMAS[DIM_MERCHANTS])
