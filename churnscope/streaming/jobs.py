@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import posixpath
 from collections.abc import Callable
 
@@ -14,11 +15,11 @@ from churnscope.functions import normalize_timestamp
 from churnscope.operators.cleaning import clean_subscription_events, dedup_events, normalize_app_events
 from churnscope.session import path_exists, table_path, use_utc
 from churnscope.sources.schemas import APP_EVENTS, SCHEMAS, SUBSCRIPTION_EVENTS
-from churnscope.streaming.store import BUCKET_COL, BucketedTable, bucket_of
+from churnscope.streaming.store import CELL_COL, CellTable, cell_of
 
 APP_KEYS = ["merchant_id", "event_timestamp", "event_type"]
 LATE_LIMIT_DAYS = 21
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 CLEAN_SCHEMA = T.StructType([
     T.StructField("merchant_id", T.LongType()),
@@ -54,7 +55,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("late_rows", T.LongType()),
     T.StructField("late_beyond_limit", T.LongType()),
     T.StructField("max_ts", T.TimestampType()),
-    T.StructField("buckets", T.ArrayType(T.IntegerType())),
+    T.StructField("sides", T.MapType(T.StringType(), T.IntegerType())),
 ])
 
 
@@ -85,21 +86,21 @@ class StreamJob:
         self.buckets = buckets
         self.log_path = posixpath.join(self.root, "batch_log")
 
-    def store(self, part: str, schema: T.StructType) -> BucketedTable:
-        return BucketedTable(self.spark, posixpath.join(self.root, part), schema)
+    def store(self, part: str, schema: T.StructType) -> CellTable:
+        return CellTable(self.spark, posixpath.join(self.root, part), schema)
 
     def done_batches(self) -> DataFrame:
         if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
-    def published(self) -> dict[int, int]:
-        """Each bucket's latest finished batch: at most one entry per bucket."""
-        done = self.done_batches().select("batch_id", F.explode("buckets").alias(BUCKET_COL))
-        return {r[0]: r[1] for r in done.groupBy(BUCKET_COL).agg(F.max("batch_id")).collect()}
+    def published(self) -> dict[str, int]:
+        """The side of each cell that its latest finished batch wrote."""
+        done = self.done_batches().select("batch_id", F.explode("sides").alias(CELL_COL, "side"))
+        return {r[0]: r[1] for r in done.groupBy(CELL_COL).agg(F.max_by("side", "batch_id")).collect()}
 
-    def log_batch(self, batch_id: int, rows: DataFrame, buckets: list[int]) -> None:
-        """Publish the batch's buckets, with its late-row counts (relative to earlier batches).
+    def log_batch(self, batch_id: int, rows: DataFrame, sides: dict[str, int]) -> None:
+        """Publish the batch's cells, with its late-row counts (relative to earlier batches).
 
         This is the last step of a batch. A stop before it leaves the earlier
         results in place, and the batch runs again as a whole.
@@ -116,8 +117,8 @@ class StreamJob:
             ).cast("long").alias("late_beyond_limit"),
             F.max(ts).alias("max_ts"),
         )
-        touched = F.lit(buckets) if buckets else F.array().cast("array<int>")
-        stats = stats.select(F.lit(batch_id).cast("long").alias("batch_id"), "*", touched.alias("buckets"))
+        written = F.from_json(F.lit(json.dumps(sides)), "map<string,int>")
+        stats = stats.select(F.lit(batch_id).cast("long").alias("batch_id"), "*", written.alias("sides"))
         # One file, so the batch is published at once or not at all.
         stats.coalesce(1).write.mode("append").parquet(self.log_path)
 
@@ -141,61 +142,52 @@ class StreamJob:
         q.awaitTermination()
 
 
-def _touched(df: DataFrame) -> list[int]:
-    # At most one value per bucket, so the list is bounded by the bucket count.
-    return [r[BUCKET_COL] for r in df.select(BUCKET_COL).distinct().collect()]
-
-
-def merge_clean_events(job: StreamJob, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list[int]]:
-    """Merge a batch into the cleaned-event store; returns the touched buckets and their rows.
-
-    Within each (merchant, second, type) key the lowest event_id wins,
-    whichever batch it arrived in.
-    """
-    store = job.store("clean", CLEAN_SCHEMA)
-    norm = normalize_app_events(batch).withColumn(BUCKET_COL, bucket_of(F.col("merchant_id"), job.buckets))
-    best = dedup_events(norm, APP_KEYS).select(*CLEAN_SCHEMA.fieldNames(), BUCKET_COL).checkpoint(eager=True)
-    touched = _touched(best)
-    if not touched:
-        return best, touched
-    merged = dedup_events(store.read(job.published(), touched).unionByName(best), APP_KEYS).checkpoint(eager=True)
-    store.write(merged, batch_id)
-    return merged, touched
+def _other_sides(df: DataFrame, published: dict[str, int]) -> dict[str, int]:
+    """The cells of ``df``, each with the side that readers do not see."""
+    # At most one value per cell.
+    return {r[0]: 1 - published.get(r[0], 1) for r in df.select(CELL_COL).distinct().collect()}
 
 
 def _run_app_job(
-    spark: SparkSession,
-    name: str,
-    source_dir: str,
-    max_files: int | None,
-    part: str | None = None,
-    schema: T.StructType = CLEAN_SCHEMA,
-    summary: Callable[[DataFrame], DataFrame] | None = None,
+    spark: SparkSession, source_dir: str, max_files: int | None, part: str = "clean", schema: T.StructType = CLEAN_SCHEMA
 ) -> DataFrame:
-    """Keep the cleaned events, and ``summary`` of them if given, up to date; returns the latter."""
+    """Bring the cleaned app events and their summaries up to date; returns the table named ``part``.
+
+    All app-event streams share one store. Within each (merchant, second,
+    type) key the lowest event_id wins, whichever batch it arrived in. A batch
+    reads and replaces only the months and merchant buckets that it has rows of.
+    """
     use_utc(spark)
-    job = StreamJob(spark, name, source_dir)
+    job = StreamJob(spark, "app_events", source_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merged, touched = merge_clean_events(job, batch, batch_id)
-        if summary is not None and touched:
-            job.store(part, schema).write(summary(merged), batch_id)
-        job.log_batch(batch_id, batch.select(normalize_timestamp("event_timestamp").alias("_ts")), touched)
+        norm = normalize_app_events(batch)
+        norm = norm.withColumn(CELL_COL, cell_of(F.col("merchant_id"), job.buckets, F.col("event_timestamp")))
+        best = dedup_events(norm, APP_KEYS).select(*CLEAN_SCHEMA.fieldNames(), CELL_COL).checkpoint(eager=True)
+        published = job.published()
+        sides = _other_sides(best, published)
+        if sides:
+            store = job.store("clean", CLEAN_SCHEMA)
+            merged = dedup_events(store.read(published, sides).unionByName(best), APP_KEYS).checkpoint(eager=True)
+            store.write(merged, sides)
+            for name, (columns, summary) in SUMMARIES.items():
+                job.store(name, columns).write(summary(merged), sides)
+        job.log_batch(batch_id, batch.select(normalize_timestamp("event_timestamp").alias("_ts")), sides)
 
     job.run(read_feed(spark, source_dir, APP_EVENTS, max_files), merge)
-    return job.store(part or "clean", schema).read(job.published())
+    return job.store(part, schema).read(job.published())
 
 
 def stream_clean_app_events(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Run the cleaning stream over ``source_dir`` and return the cleaned table."""
-    clean = _run_app_job(spark, "clean_app_events", source_dir, max_files)
+    clean = _run_app_job(spark, source_dir, max_files)
     return clean.select("merchant_id", "event_timestamp", "event_type", "metadata")
 
 
 def _daily_reliability(events: DataFrame) -> DataFrame:
     t = F.col("event_type")
     rel = events.where(F.col("event_timestamp").isNotNull() & t.isin("sms_sent", "sms_failed", "integration_error"))
-    return rel.groupBy(BUCKET_COL, "merchant_id", F.to_date("event_timestamp").alias("day")).agg(
+    return rel.groupBy(CELL_COL, "merchant_id", F.to_date("event_timestamp").alias("day")).agg(
         F.count_if(t == "sms_sent").alias("sms_sent"),
         F.count_if(t == "sms_failed").alias("sms_failed"),
         F.count_if(t == "integration_error").alias("integration_errors"),
@@ -204,22 +196,26 @@ def _daily_reliability(events: DataFrame) -> DataFrame:
 
 def stream_daily_reliability(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Run the daily SMS and integration-error counts stream and return the counts."""
-    out = _run_app_job(spark, "daily_reliability", source_dir, max_files, "daily", DAILY_SCHEMA, _daily_reliability)
+    out = _run_app_job(spark, source_dir, max_files, "daily", DAILY_SCHEMA)
     return out.where(F.col("merchant_id").isNotNull()).select(*DAILY_SCHEMA.fieldNames())
 
 
 def _monthly_usage(events: DataFrame) -> DataFrame:
     month = F.trunc(F.to_date("event_timestamp"), "month").alias("month")
     timed = events.where(F.col("event_timestamp").isNotNull())
-    return timed.groupBy(BUCKET_COL, "merchant_id", month, "event_type").agg(F.count(F.lit(1)).alias("n"))
+    return timed.groupBy(CELL_COL, "merchant_id", month, "event_type").agg(F.count(F.lit(1)).alias("n"))
 
 
 def stream_monthly_usage(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Run the monthly usage stream and return counts per merchant, month and type."""
-    out = _run_app_job(spark, "monthly_usage", source_dir, max_files, "monthly", MONTHLY_SCHEMA, _monthly_usage)
+    out = _run_app_job(spark, source_dir, max_files, "monthly", MONTHLY_SCHEMA)
     return out.where(F.col("merchant_id").isNotNull()).select(*MONTHLY_SCHEMA.fieldNames())
 
 
+# Summaries of the cleaned events; each row of them comes from events of one cell.
+SUMMARIES = {"daily": (DAILY_SCHEMA, _daily_reliability), "monthly": (MONTHLY_SCHEMA, _monthly_usage)}
+
+
 def stream_latest_subscription_state(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Run the billing-state stream and return each merchant's latest event and paying flag."""
     use_utc(spark)
@@ -247,21 +243,22 @@ def stream_latest_subscription_state(spark: SparkSession, source_dir: str, max_f
             F.col("_last.event_type").alias("last_event_type"),
             F.col("_flag.ts").alias("flag_ts"),
             F.col("_flag.is_cancel").alias("flag_is_cancel"),
-        ).withColumn(BUCKET_COL, bucket_of(F.col("merchant_id"), job.buckets)).checkpoint(eager=True)
-        touched = _touched(fresh)
-        if touched:
-            both = store.read(job.published(), touched).unionByName(fresh)
-            merged = both.groupBy(BUCKET_COL, "merchant_id").agg(
+        ).withColumn(CELL_COL, cell_of(F.col("merchant_id"), job.buckets)).checkpoint(eager=True)
+        published = job.published()
+        sides = _other_sides(fresh, published)
+        if sides:
+            both = store.read(published, sides).unionByName(fresh)
+            merged = both.groupBy(CELL_COL, "merchant_id").agg(
                 F.max(F.struct("last_event_ts", "last_event_id", "last_event_type")).alias("_l"),
                 F.max(F.when(F.col("flag_ts").isNotNull(), F.struct("flag_ts", "flag_is_cancel"))).alias("_f"),
             ).select(
-                BUCKET_COL, "merchant_id",
+                CELL_COL, "merchant_id",
                 F.col("_l.last_event_ts").alias("last_event_ts"), F.col("_l.last_event_id").alias("last_event_id"),
                 F.col("_l.last_event_type").alias("last_event_type"),
                 F.col("_f.flag_ts").alias("flag_ts"), F.col("_f.flag_is_cancel").alias("flag_is_cancel"),
             ).checkpoint(eager=True)
-            store.write(merged, batch_id)
-        job.log_batch(batch_id, batch.select(normalize_timestamp("event_timestamp").alias("_ts")), touched)
+            store.write(merged, sides)
+        job.log_batch(batch_id, batch.select(normalize_timestamp("event_timestamp").alias("_ts")), sides)
 
     job.run(read_feed(spark, source_dir, SUBSCRIPTION_EVENTS, max_files), merge)
     return store.read(job.published()).select(

@@ -1,28 +1,36 @@
-"""A Parquet result table partitioned by merchant bucket, published version by version."""
+"""A Parquet result table cut into cells, which batches replace one by one."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnscope.session import path_exists
-
-BUCKET_COL = "bucket"
-VERSION_COL = "version"
+CELL_COL = "cell"
+_SIDE_COL = "side"
+_MARKER_COL = "is_marker"
 
 
-def bucket_of(merchant_id: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(merchant_id), F.lit(buckets)).cast("int")
+def cell_of(merchant_id: Column, buckets: int, time: Column | None = None) -> Column:
+    """Cell of a row: a hash bucket of its merchant, within the month of ``time`` if given."""
+    bucket = F.pmod(F.xxhash64(merchant_id), F.lit(buckets)).cast("string")
+    if time is None:
+        return bucket
+    return F.concat(F.coalesce(F.date_format(time, "yyyy-MM"), F.lit("untimed")), F.lit("_"), bucket)
 
 
-class BucketedTable:
-    """Rows keyed by merchant, stored as ``<path>/version=<v>/bucket=<b>/``.
+class CellTable:
+    """Rows stored as ``<path>/side=<0 or 1>/cell=<cell>/``.
 
-    A batch writes the buckets it touches into a version of its own and never
-    alters an earlier one. ``published`` maps each bucket to the version that
-    readers see; a version that is not in it, left by a stopped batch, does
-    not exist for them and is replaced when the batch runs again.
+    Each cell has two sides. ``published`` maps a cell to the side that
+    readers see. A batch writes the other side of the cells it touches, which
+    replaces what has been there since the batch before the last, and is then
+    published. A stop in between leaves the visible side as it is, and the
+    table never takes more than twice its size, however many batches run.
+    A DataFrame read earlier stays valid until two more batches have touched
+    its cells.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
@@ -30,26 +38,29 @@ class BucketedTable:
         self.path = path
         self.schema = schema
 
-    def read(self, published: dict[int, int], buckets: list[int] | None = None) -> DataFrame:
-        folders = [T.StructField(VERSION_COL, T.LongType()), T.StructField(BUCKET_COL, T.IntegerType())]
-        full = T.StructType([*self.schema.fields, *folders])
-        wanted = {b: v for b, v in published.items() if buckets is None or b in buckets}
-        if not wanted or not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], full).drop(VERSION_COL)
-        by_version: dict[int, list[int]] = {}
-        for bucket, version in wanted.items():
-            by_version.setdefault(version, []).append(bucket)
-        # Both are folder names, so only the published folders are read.
-        seen = F.lit(False)
-        for version, members in by_version.items():
-            seen = seen | ((F.col(VERSION_COL) == version) & F.col(BUCKET_COL).isin(members))
-        return self.spark.read.schema(full).parquet(self.path).where(seen).drop(VERSION_COL)
-
-    def write(self, rows: DataFrame, version: int) -> None:
-        """Store the new state of a batch's buckets, not yet visible to readers."""
+    def read(self, published: dict[str, int], cells: Iterable[str] | None = None) -> DataFrame:
+        """Published rows, of all cells or of ``cells``, with their cell."""
+        full = T.StructType([*self.schema.fields, T.StructField(CELL_COL, T.StringType())])
+        wanted = published.keys() if cells is None else published.keys() & set(cells)
+        if not wanted:
+            return self.spark.createDataFrame([], full)
+        stored = T.StructType([*full.fields, T.StructField(_SIDE_COL, T.IntegerType()), T.StructField(_MARKER_COL, T.BooleanType())])
+        folders = [f"{self.path}/{_SIDE_COL}={published[c]}/{CELL_COL}={c}" for c in sorted(wanted)]
+        rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
+        return rows.where(~F.col(_MARKER_COL)).select(*full.fieldNames())
+
+    def write(self, rows: DataFrame, sides: dict[str, int]) -> None:
+        """Replace the given side of each cell in ``sides`` by its new rows, not yet visible to readers."""
+        # A marker per cell, so that a cell without rows is replaced too.
+        markers = self.spark.createDataFrame([(c,) for c in sides], f"{CELL_COL} string").withColumn(_MARKER_COL, F.lit(True))
+        names = self.schema.fieldNames()
+        all_rows = rows.select(*names, CELL_COL).withColumn(_MARKER_COL, F.lit(False)).unionByName(markers, allowMissingColumns=True)
+        second = F.col(CELL_COL).isin([c for c, side in sides.items() if side == 1])
         (
-            rows.select(*[f.name for f in self.schema.fields], BUCKET_COL)
+            all_rows.withColumn(_SIDE_COL, F.when(second, 1).otherwise(0))
+            .hint("rebalance", CELL_COL)
             .write.mode("overwrite")
-            .partitionBy(BUCKET_COL)
-            .parquet(f"{self.path}/{VERSION_COL}={version}")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(_SIDE_COL, CELL_COL)
+            .parquet(self.path)
         )

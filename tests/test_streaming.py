@@ -9,7 +9,7 @@ from churnscope.operators.cleaning import clean_app_events
 from churnscope.plans import cleaning_jobs, lifecycle_jobs
 from churnscope.sources.schemas import APP_EVENTS, SCHEMAS
 from churnscope.streaming import jobs
-from churnscope.streaming.store import BucketedTable
+from churnscope.streaming.store import CellTable
 
 
 def test_stream_restart_and_late_rows(spark):
@@ -61,10 +61,10 @@ def test_a_stop_at_any_write_loses_nothing(spark, tmp_path, monkeypatch, stop_at
     assert jobs.stream_daily_reliability(spark, str(tmp_path)).count() == 1
     spark.createDataFrame(BATCHES[1], schema).write.mode("append").parquet(folder)
 
-    write, log = BucketedTable.write, jobs.StreamJob.log_batch
+    write, log = CellTable.write, jobs.StreamJob.log_batch
 
-    def stopping_write(table, rows, version):
-        write(table, rows, version)
+    def stopping_write(table, rows, sides):
+        write(table, rows, sides)
         if table.path.endswith(stop_at):
             raise RuntimeError("stopped for the test")
 
@@ -72,7 +72,7 @@ def test_a_stop_at_any_write_loses_nothing(spark, tmp_path, monkeypatch, stop_at
         raise RuntimeError("stopped for the test")
 
     with monkeypatch.context() as m:
-        m.setattr(BucketedTable, "write", stopping_write)
+        m.setattr(CellTable, "write", stopping_write)
         if stop_at == "log":
             m.setattr(jobs.StreamJob, "log_batch", stopping_log)
         with pytest.raises(Exception, match="stopped for the test"):
@@ -86,3 +86,26 @@ def test_streams_equal_batch_results(spark, sf0001):
     pairs = [(jobs.stream_monthly_usage, lifecycle_jobs.monthly_usage), (jobs.stream_clean_app_events, cleaning_jobs.clean_app_events)]
     for stream, batch in pairs:
         assert sorted(stream(spark, sf0001).collect(), key=repr) == sorted(batch(spark, sf0001).collect(), key=repr)
+
+
+def _files(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_batches_replace_only_their_months_and_storage_stays_bounded(spark, tmp_path):
+    folder, schema = str(tmp_path / f"{APP_EVENTS}.parquet"), SCHEMAS[APP_EVENTS]
+    # Made-up feed: three months first, then ten batches of rows in the last month only.
+    rows = [(i, i % 50, f"2025-0{4 + i % 3}-01 10:{i // 60 % 60:02}:{i % 60:02}", "sms_sent", "x" * 200) for i in range(3000)]
+    spark.createDataFrame(rows, schema).write.parquet(folder)
+    assert jobs.stream_clean_app_events(spark, str(tmp_path)).count() == 3000
+    root = jobs.StreamJob(spark, "app_events", str(tmp_path)).root
+    untouched = {f for f in _files(root) if "2025-04" in f or "2025-05" in f}
+    sizes = []
+    for batch in range(6):
+        late = [(10_000 + 10 * batch + i, i, f"2025-06-02 0{batch}:00:00", "sms_failed", None) for i in range(10)]
+        spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(folder)
+        out = jobs.stream_clean_app_events(spark, str(tmp_path))
+        assert out.count() == 3010 + 10 * batch
+        sizes.append(sum(os.path.getsize(f) for f in _files(os.path.join(root, "clean"))))
+    assert {f for f in _files(root) if "2025-04" in f or "2025-05" in f} == untouched
+    assert sizes[-1] < 1.2 * sizes[1]
