@@ -11,8 +11,9 @@ template's runs within ``STRETCH`` times its length, and if its words name the
 same ``TERMS`` as the template. Of finds that overlap, the one with most runs
 stays.
 
-Plain phrases such as ``mit license`` are looked up as well. ``cc by`` at the
-start of ``cc by nc`` counts as a phrase but gives the text no label.
+Plain phrases such as ``mit license`` are looked up as well, and each gives
+the text its label. ``cc by nc`` holds the phrase ``cc by``, so it gives both
+labels.
 
 Defined results: a null text counts as empty and has no finds. Rows that
 repeat are scanned each for itself. An empty table gives an empty result.
@@ -37,8 +38,6 @@ MIN_MATCH = 0.6
 STRETCH = 1.5
 MAX_SHIFT = 3
 
-# Share of a template's runs that must be hits before its other words are looked at.
-_MIN_HITS = 0.2
 # Hits that a chain must gain for each word by which it changes its diagonal.
 _SHIFT_COST = 0.1
 
@@ -188,8 +187,6 @@ def _aligned(piece: WordSlice, text: int, template: _Template, place: np.ndarray
 def _copies(piece: WordSlice, text: int, template: _Template, place: np.ndarray, at: np.ndarray) -> Iterator[tuple]:
     """Runs found, share, label, first and last word of each copy of a template in a text."""
     for chain in _chains(place, at, template.longest):
-        if len(chain) < _MIN_HITS * template.runs:
-            continue
         where = _aligned(piece, text, template, place[chain], at[chain])
         runs = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(where >= 0, GRAM).all(axis=1))
         found, first, last = len(runs), int(where[runs[0]]), int(where[runs[-1] + GRAM - 1])
@@ -256,19 +253,13 @@ def _scan(phrases: dict[str, str]):
                         {"label": label, "first": a - start, "last": b - start, "share": share}
                         for _, share, label, a, b in finds
                     ],
-                    "labels": sorted({f[2] for f in finds} | {label for p, label in base[i] if not _part_of(finds, p, label)}),
+                    "labels": sorted({f[2] for f in finds} | {label for _, label in base[i]}),
                 })
         return pa.array(out, _FOUND)
 
     return run
 
 
-def _part_of(finds: list[tuple], place: int, label: str) -> bool:
-    """Whether a phrase is the start of a longer license name in one of the finds."""
-    i = bisect(finds, place, key=lambda f: f[3])
-    return i > 0 and place <= finds[i - 1][4] and finds[i - 1][2].startswith(f"{label}-")
-
-
 def find_licenses(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``).
 

@@ -181,8 +181,8 @@ def test_license_notices_of_similar_wording(spark):
         long.format("Attribution-NonCommercial-ShareAlike 4.0"): ["cc-by-nc-sa"],
         "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.": ["cc-by-nc-nd"],
         long.format("Attribution 4.0") + " Figures: " + long.format("Attribution-ShareAlike 4.0"): ["cc-by", "cc-by-sa"],
-        "Photo: CC BY-NC": ["cc-by-nc"],
-        "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa"],
+        "Photo: CC BY-NC": ["cc-by", "cc-by-nc"],
+        "Licensed under CC BY-NC-SA 4.0": ["cc-by", "cc-by-nc-sa"],
         "Photo: CC BY 4.0": ["cc-by"],
         dict(TEMPLATES)["gpl"]: ["gpl"],
         dict(TEMPLATES)["gpl"].replace("GNU", "GNU Lesser"): ["lgpl"],
@@ -193,6 +193,23 @@ def test_license_notices_of_similar_wording(spark):
     assert got == dict(enumerate(texts.values()))
 
 
+def test_license_job_matches_a_plain_phrase_search(spark, tmp_path):
+    rng = random.Random(9)
+    parts = ["gnu", "general", "public", "license", "apache", "cc", "by", "mit", "nc", "CC-BY", "MIT license,", "é", "GNU General Public License"]
+    rows = [(i, " ".join(rng.choice(parts) for _ in range(rng.randrange(40))), "s") for i in range(300)] + [(300, None, "s")]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    got = {r["doc_id"]: r for r in jobs.license_notices(spark, str(tmp_path)).collect()}
+    for i, text, _ in rows:
+        w = words(text)
+        places = sorted((k, label) for p, label in phrases.items() for k in range(len(w)) if w[k : k + len(p.split())] == p.split())
+        base = sorted({label for _, label in places})
+        edges = (places[0][0], places[-1][0]) if places else (None, None)
+        assert (got[i]["n_words"], got[i]["n_base"], got[i]["first_word"], got[i]["last_word"]) == (len(w), len(places), *edges)
+        assert got[i]["base_labels"] == ",".join(base) and set(base) <= set(got[i]["labels"].split(",")) | {""}
+        assert got[i]["score"] == 1 if places else 0 <= got[i]["score"] <= 1
+
+
 def test_license_notices_with_added_words(spark):
     mit, gpl = (dict(TEMPLATES)[label].split() for label in ("mit", "gpl"))
     half = len(mit) // 2
