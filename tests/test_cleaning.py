@@ -1,9 +1,11 @@
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from churnscope.functions import normalize_timestamp
-from churnscope.operators.cleaning import clean_app_events, clean_subscription_events
+from churnscope.operators.cleaning import clean_app_events, clean_subscription_events, register_views
+from churnscope.operators.quality import unparseable_timestamps
 from tests.fixtures import APP, SUBSCRIPTIONS, edge_tables
 
 
@@ -56,3 +58,23 @@ def test_app_cleaning_dedups_same_second(spark):
     assert clean.where(F.col("event_timestamp").isNull()).count() == 1
     want = {w for _, w in APP}
     assert types == want
+
+
+def test_views_answer_sql(spark):
+    tables = edge_tables(spark)
+    register_views(tables.subscriptions, tables.app_events)
+    cancels = spark.sql("select event_id from v_sub_events_clean where event_type = 'cancel' order by event_id").collect()
+    assert [r["event_id"] for r in cancels] == [4, 7, 9]
+    # Event 4 repeats event 3 within the same second, so its page is gone.
+    views = spark.sql("select metadata from v_app_events_clean where event_type = 'dashboard_view' and metadata is not null").collect()
+    assert [r["metadata"] for r in views] == ['{"page":"first"}']
+
+
+def test_unparseable_timestamps_are_listed_as_stored(spark):
+    base = edge_tables(spark)
+    # Made-up billing events with unreadable and readable times; identical copies are listed each.
+    texts = ["N/A", "N/A", "2025-13-01 10:00:00", "", "2025-02-28T10:00:00Z", " 2025-02-28 10:00:00"]
+    subs = spark.createDataFrame([(i // 2 * 2, 1, t, "Cancel", 0.0, None) for i, t in enumerate(texts)], base.subscriptions.schema)
+    got = [tuple(r) for r in unparseable_timestamps(replace(base, subscriptions=subs)).collect()]
+    bad = [("fact_subscription_events", i // 2 * 2, 1, t, "Cancel") for i, t in enumerate(texts) if i != 4]
+    assert sorted(got) == sorted([*bad, ("fact_app_events", 11, 1, "junk", "sms_sent")])
