@@ -5,7 +5,10 @@ word-start mark in front. Each task puts the distinct pre-tokens of a slice of
 texts into a trie. The best segmentation of a prefix ends in some piece and
 continues the best segmentation of a shorter prefix, so its score is computed
 once for all pre-tokens that share it, for all prefixes of one length at a
-time. The count at a pre-token's last node is its number of tokens.
+time. The count at a pre-token's last node is its number of tokens. Pre-tokens
+of more than ``LONG_BYTES`` bytes, such as encoded data or text without spaces,
+hardly share prefixes; they are scored one by one, in time that grows with
+their length only.
 
 The vocabulary file gives the pieces in order of rank. Piece ``r`` gets the
 probability of a Zipf law, proportional to ``1 / (r + 2.7)``. A character
@@ -17,7 +20,9 @@ counts. Segmentations of equal score keep the longer last piece.
 
 from __future__ import annotations
 
+import math
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +33,17 @@ from churnscope.llm.words import row_slices, span_hashes, split_runs, text_bytes
 
 WORD_START = "▁".encode()
 SLICE_BYTES = 4 << 20
+LONG_BYTES = 200
 
 _BASE = np.uint64(0xA24BAED4963EE407)
+_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_LONG_BLOCK = 1 << 16
 _SPREAD = np.uint64(0x9FB21C651E98DF25)
 _BITS = 22
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _CHARACTER_BYTES = np.array([1] * 128 + [0] * 64 + [2] * 32 + [3] * 16 + [4] * 16)
+_CHARACTER_SIZES = _CHARACTER_BYTES.tolist()
 
 
 def read_pieces(path: str | None = None) -> list[str]:
@@ -84,6 +93,52 @@ class UnigramModel:
 
     def count(self, words: list[bytes]) -> np.ndarray:
         """Number of tokens of each of ``words``, which are distinct and sorted."""
+        long = np.array([len(w) > LONG_BYTES for w in words], bool)
+        tokens = np.zeros(len(words), np.int64)
+        tokens[~long] = self._count_together([w for w in words if len(w) <= LONG_BYTES])
+        tokens[long] = [self._count_alone(w) for w in words if len(w) > LONG_BYTES]
+        return tokens
+
+    def _endings(self, word: bytes) -> Iterator[tuple[int, list[list[tuple[int, float]]]]]:
+        """Length and score of the pieces that end at each place of a word, longest first, block by block."""
+        up, down = (np.full(_LONG_BLOCK + 512, base, np.uint64) for base in (_BASE, _BASE_INVERSE))
+        up[0] = down[0] = 1
+        up, down = np.multiply.accumulate(up), np.multiply.accumulate(down)
+        longest = max([length for length, _, _ in self.lengths], default=0)
+        for first in range(0, len(word), _LONG_BLOCK):
+            begin = max(first - longest, 0)
+            data = np.frombuffer(word[begin : first + _LONG_BLOCK], np.uint8).astype(np.uint64) + np.uint64(1)
+            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * down[: len(data)], dtype=np.uint64)])
+            found: list[list[tuple[int, float]]] = [[] for _ in range(len(data) - (first - begin))]
+            for length, hashes, scores in self.lengths:
+                end = np.arange(max(length, first - begin + 1), len(data) + 1)
+                value = (total[end] - total[end - length]) * up[end - 1]
+                maybe = np.flatnonzero(self.seen[(value * _SPREAD) >> np.uint64(64 - _BITS)])
+                at = np.minimum(np.searchsorted(hashes, value[maybe]), len(hashes) - 1)
+                hit = hashes[at] == value[maybe]
+                for place, score in zip((end[maybe[hit]] - 1 - (first - begin)).tolist(), scores[at[hit]].tolist(), strict=True):
+                    found[place].append((length, score))
+            yield first, found
+
+    def _count_alone(self, word: bytes) -> int:
+        best, count = [0.0], [0]
+        for first, found in self._endings(word):
+            for end, pieces in enumerate(found, first + 1):
+                top, steps = -math.inf, 0
+                for length, score in pieces:
+                    total = best[end - length] + score
+                    if total > top:
+                        top, steps = total, count[end - length] + 1
+                for length in range(1, min(4, end) + 1):
+                    if _CHARACTER_SIZES[word[end - length]] == length:
+                        total = best[end - length] + self.fallback
+                        if total > top:
+                            top, steps = total, count[end - length] + length
+                best.append(top)
+                count.append(steps)
+        return count[-1]
+
+    def _count_together(self, words: list[bytes]) -> np.ndarray:
         size = np.array([len(w) for w in words])
         start = np.cumsum(size) - size
         data = np.frombuffer(b"".join(words), np.uint8)

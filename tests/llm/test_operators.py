@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -262,10 +263,10 @@ def test_small_and_deep_directories_are_judged_by_their_labels(spark):
 
 
 def _best_score(word, pieces, fallback):
-    best = [(0.0, 0)] + [(-math.inf, 0)] * len(word)
+    best, longest = [(0.0, 0)] + [(-math.inf, 0)] * len(word), 64
     for end in range(1, len(word) + 1):
         options = [(best[end - 1][0] + fallback, best[end - 1][1] + len(word[end - 1].encode()))]
-        options += [(best[k][0] + pieces[word[k:end]], best[k][1] + 1) for k in range(end) if word[k:end] in pieces]
+        options += [(best[k][0] + pieces[word[k:end]], best[k][1] + 1) for k in range(max(0, end - longest), end) if word[k:end] in pieces]
         best[end] = max(options, key=lambda o: o[0])
     return best[-1][1]
 
@@ -274,13 +275,24 @@ def test_token_counts_match_plain_dynamic_programming(spark):
     names = read_pieces()
     model = UnigramModel(names)
     pieces = dict(zip(names, zipf_scores(len(names)), strict=True))
+    assert max(map(len, names)) <= 64
     rows = [(1, "The quick brown fox, isn't it?\n\nÜber-naïve 中文 \U0001f600 x"), (2, "a" * 300 + " supercalifragilistic"), (3, None)]
     rows += [(10 + i, prose(i, 60)) for i in range(5)]
+    # Long stretches without a space, within one block and across blocks.
+    rows += [(20, "".join(prose(3, 300).split())), (21, "中文没有空格" * 12_000 + "x"), (22, "".join(prose(4, 12_000).split()))]
     got = frame(spark, [(i, t, "s") for i, t in rows]).select("doc_id", token_count("text", model).alias("c")).collect()
     want = {i: sum(_best_score("▁" + w, pieces, model.fallback) for w in (t or "").split()) for i, t in rows}
     assert {r["doc_id"]: r["c"]["n_tokens"] for r in got} == want
 
 
+def test_a_megabyte_without_spaces_takes_seconds():
+    model = UnigramModel(read_pieces())
+    data = random.Random(1).choices(b"ABCDEFGHIJabcdefghij0123456789+/", k=1 << 20)
+    start = time.perf_counter()
+    tokens = model.count([bytes(data)])
+    assert time.perf_counter() - start < 60 and 1 << 18 < tokens[0] < 1 << 20
+
+
 def test_language_and_quality_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
