@@ -13,6 +13,7 @@ from churnscope.llm.mixing import plan_mix
 from churnscope.llm.near_duplicates import group_near_duplicates
 from churnscope.llm.quality import fit_quality, one_label_per_document, quality_score
 from churnscope.llm.sharding import shard_documents
+from churnscope.llm.storage import stored
 from churnscope.llm.token_counts import UnigramModel, read_pieces, token_count
 from churnscope.llm.toxicity import score_toxicity
 from churnscope.llm.urls import judge_urls
@@ -125,16 +126,27 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def page_text(html: str) -> F.Column:
+    """Text of a web page without scripts, styles, menus and tags, its white space as single spaces."""
+    text = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style|nav|footer|aside|title)\b.*?</\1\s*>", " ")
+    text = F.regexp_replace(text, r"<[^>]*>", " ")
+    for entity, character in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")):
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allow or block every crawled page by its URL.
 
-    Pages share their ids with documents; a page counts as good if its
-    document is of good quality and not toxic.
+    A page counts as good if the quality model, fitted on the labelled
+    documents, accepts its text.
     """
-    labels = _table(spark, base_dir, "labels").where("doc_id is not null and (quality is not null or toxic is not null)")
-    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    good = labels.groupBy(F.col("doc_id").alias("page_id")).agg(F.min(F.when(bad, 0).otherwise(1)).alias("good"))
-    return judge_urls(_table(spark, base_dir, "pages"), good, URL_RULES)
+    labels = one_label_per_document(_table(spark, base_dir, "labels"))
+    model = fit_quality(_table(spark, base_dir, "documents").select("doc_id", "text"), labels)
+    pages = _table(spark, base_dir, "pages")
+    good = (quality_score(page_text("html"), model) >= QUALITY_THRESHOLD).cast("int")
+    judged = pages.where("page_id is not null").select("page_id", good.alias("good")).groupBy("page_id").agg(F.min("good").alias("good"))
+    return judge_urls(pages, stored(judged, "page-quality"), URL_RULES)
 
 
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:

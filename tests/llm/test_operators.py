@@ -262,6 +262,20 @@ def test_small_and_deep_directories_are_judged_by_their_labels(spark):
     assert got == {i: "allow" if g else "block" for i, (_, g) in enumerate(urls)}
 
 
+def test_a_directory_of_poor_pages_is_blocked(spark, tmp_path):
+    # Made-up documents and pages: prose is good, single words repeated with odd marks are not.
+    poor = lambda i: " ".join([f"x{i}%%%", "buy###"] * 40)
+    docs = [(i, prose(i, 80) if i % 2 else poor(i), "s") for i in range(200)]
+    frame(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    page = "<html><head><title>x</title><style>p{{}}</style></head><body><nav><li>a</li><li>b</li></nav><p>{}</p></body></html>"
+    pages = [(i, f"http://site.org/{'blog' if i % 2 else 'spam'}/{i}", page.format(prose(500 + i, 60) if i % 2 else poor(i))) for i in range(100)]
+    pages += [(100, "http://site.org/blog/none", None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r["page_id"]: r["verdict"] for r in jobs.url_verdicts(spark, str(tmp_path)).collect()}
+    assert all(got[i] == ("allow" if i % 2 else "block") for i in range(100)) and got[100] == "allow"
+
+
 def _best_score(word, pieces, fallback):
     best, longest = [(0.0, 0)] + [(-math.inf, 0)] * len(word), 64
     for end in range(1, len(word) + 1):
