@@ -81,7 +81,7 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words taken of each document in a mix half as long again as the corpus, with sources weighted 3, 1, 2 in turn."""
     plan = plan_mix(_table(spark, base_dir, "documents"), SOURCE_WEIGHTS, MIX_SHARE)
-    return plan.select("doc_id", "size", "source_size", "target", "taken")
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "first_slot")
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:

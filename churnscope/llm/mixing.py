@@ -10,7 +10,9 @@ so every stretch of the mix has the sources in their proportions. Each
 source's documents are shuffled by a hash into one stream, cut into blocks of
 equal words. The source's r-th slot takes its r-th block, starting over at
 the end of the stream, until its target is reached. Slots that a source lacks
-for its target, as small ones may, are added at the end of the mix.
+for its target, as small ones may, are added at the end of the mix. Reading
+documents by their first slot gives a mix whose every stretch has the sources
+in proportion.
 
 Defined results: a null text has no words and takes none; a null source is
 a source of its own, after all others. A source without words has target 0.
@@ -72,7 +74,7 @@ def _slots_needed() -> Column:
 
 
 def _schedule(sources: DataFrame, slots: int) -> DataFrame:
-    """One row per slot with its source's place and its rank among that source's slots, enough for every target."""
+    """One row per slot with its number, its source's place and its rank among that source's slots, enough for every target."""
     upto = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     end = F.sum("target").over(upto) / F.sum("target").over(whole)
@@ -93,12 +95,13 @@ def _schedule(sources: DataFrame, slots: int) -> DataFrame:
     runs = runs.select("place", "_run", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     inside = F.row_number().over(Window.partitionBy("place", "_run").orderBy("slot")) - 1
     ranked = owned.withColumn("_inside", inside).join(runs, ["place", "_run"])
-    ranked = ranked.select("place", (F.col("_before") + F.col("_inside")).alias("rank"))
+    ranked = ranked.select("place", (F.col("_before") + F.col("_inside")).alias("rank"), "slot")
     # The last block of each pass is short, and a small source's share of the points is a matter of luck.
     dealt = runs.groupBy("place").agg(F.max(F.col("_before") + F.col("_n")).alias("_dealt"))
     short = sources.where("target > 0").select("place", _slots_needed().alias("_needed")).join(dealt, "place", "left")
     short = short.withColumn("_dealt", F.coalesce("_dealt", F.lit(0).cast("long"))).where("_dealt < _needed")
-    return ranked.unionByName(short.select("place", F.explode(F.sequence("_dealt", F.col("_needed") - 1)).alias("rank")))
+    added = short.select("place", "_dealt", F.explode(F.sequence("_dealt", F.col("_needed") - 1)).alias("rank"))
+    return ranked.unionByName(added.select("place", "rank", (F.col("rank") - F.col("_dealt") + slots).alias("slot")))
 
 
 def _streams(sized: DataFrame, sources: DataFrame) -> DataFrame:
@@ -121,7 +124,8 @@ def plan_mix(
 
     One row per row of ``docs`` (``doc_id``, ``source``, ``text``): doc_id,
     source, key (a hash of the text), size, source_size, target (words that
-    the source is to give) and taken (words taken, repeats counted).
+    the source is to give), taken (words taken, repeats counted) and first_slot
+    (the first slot of the mix with words of the document; null if none).
     ``total_share`` is the length of the mix over that of all documents.
     """
     if total_share > most_passes:
@@ -141,10 +145,11 @@ def plan_mix(
         (F.floor(F.col("rank") / per_pass) * size).alias("_pass"),
         size,
         "target",
+        "slot",
     )
     left = F.round("target").cast("long") - F.col("_pass") - F.col("_block") * block
     words = F.least(block, size - F.col("_block") * block, left)
-    taken = taken.withColumn("_words", words).where("_words > 0").select("place", "_block", "_words")
+    taken = taken.withColumn("_words", words).where("_words > 0").select("place", "_block", "_words", "slot")
 
     streams = _streams(sized.withColumnRenamed("source", "_source"), sources)
     end = F.col("begin") + F.col("size")
@@ -155,12 +160,13 @@ def plan_mix(
     overlap = F.greatest(F.least(end, last) - F.greatest(F.col("begin"), first), F.lit(0))
     # A document with words is the only one of its source to begin where it does.
     used = pieces.groupBy("place", "begin", "doc_id", "key", "size").agg(
-        F.sum(overlap).cast("long").alias("taken")
+        F.sum(overlap).cast("long").alias("taken"), F.min(F.when(overlap > 0, F.col("slot"))).alias("first_slot")
     )
-    used = used.join(sources, "place").select("doc_id", "source", "key", "size", "source_size", "target", "taken")
+    used = used.join(sources, "place").select("doc_id", "source", "key", "size", "source_size", "target", "taken", "first_slot")
     empty = sized.where("size = 0").withColumnRenamed("source", "_source")
     empty = empty.join(sources, F.col("source").eqNullSafe(F.col("_source")))
-    return used.unionByName(empty.withColumn("taken", F.lit(0).cast("long")).select(*used.columns))
+    nothing = {"taken": F.lit(0).cast("long"), "first_slot": F.lit(None).cast("long")}
+    return used.unionByName(empty.withColumns(nothing).select(*used.columns))
 
 
 def mix_documents(

@@ -64,6 +64,19 @@ def test_mix_reaches_its_targets(spark):
     assert all(taken[r["source"]] == pytest.approx(r["target"], rel=0.01) for r in plan)
 
 
+def test_every_stretch_of_the_mix_has_the_sources_in_proportion(spark):
+    rows = [(i, prose(i, 128), "abc"[min(i % 6, 2)]) for i in range(3000)]
+    plan = [r for r in plan_mix(frame(spark, rows), (3.0, 1.0, 2.0), 0.5, 1.0).collect() if r["taken"]]
+    target = {r["source"]: r["target"] for r in plan}
+    plan.sort(key=lambda r: r["first_slot"])
+    share = {s: t / sum(target.values()) for s, t in target.items()}
+    for first in range(0, len(plan) - 150, 150):
+        taken = Counter()
+        for row in plan[first : first + 150]:
+            taken[row["source"]] += row["taken"]
+        assert all(taken[s] / sum(taken.values()) == pytest.approx(share[s], abs=0.06) for s in share), (first, taken)
+
+
 def test_tiny_sources_reach_their_targets_beside_large_ones(spark):
     rows = [(i, "word " * 1_000_000, f"large{i % 3}") for i in range(9)]
     rows += [(100 + i, "word " * (60, 130, 300)[i % 3], f"tiny{i}") for i in range(30)]
