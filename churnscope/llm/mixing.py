@@ -180,7 +180,7 @@ def mix_documents(
     plan = plan_mix(docs, weights, total_share, most_passes)
     row = F.xxhash64("doc_id", "source", "key")
     passes = F.round(F.sum("taken") / F.sum("size")).cast("int")
-    plan = plan.where("taken > 0").groupBy(row.alias("_row"), "size").agg(passes.alias("_passes")).where("_passes > 0")
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "source", F.xxhash64("text")))
-    repeated = keyed.join(plan.drop("size"), "_row").withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_passes"))))
-    return repeated.select(*docs.columns)
+    plan = plan.where("taken > 0").groupBy(row.alias("key"), "size").agg(passes.alias("passes")).where("passes > 0")
+    keyed = docs.select(F.xxhash64("doc_id", "source", F.xxhash64("text")).alias("key"), F.struct(*docs.columns).alias("row"))
+    repeated = keyed.join(plan.drop("size"), "key").select("row", F.explode(F.sequence(F.lit(1), F.col("passes"))))
+    return repeated.select("row.*")

@@ -1,17 +1,20 @@
-"""Near-duplicate join: Jaccard similarity of word 5-grams over MinHash LSH bands.
+"""Near-duplicate join: Jaccard similarity of word 5-grams over a MinHash LSH forest.
 
-Each text gets one label of MinHash values per tree. Texts whose labels share
-a prefix stand under the same node of that tree. A long prefix gives few
-candidates but misses pairs; its length, one for all texts, is the largest at
-which a pair at the threshold meets in some tree with probability ``recall``
-or more. All texts under a node are then compared exactly on their word 5-grams.
+Each text gets one label of MinHash values per tree. Labels in order form a
+prefix trie; texts whose labels begin alike stand under one of its nodes. The
+search starts at long prefixes, where nearly every two texts are alike, and
+shortens them step by step until a pair at the threshold meets in some tree
+with probability ``recall`` or more. After each step the texts found alike
+form classes, and only nodes with texts of several classes are searched again.
 
-Texts with the same words are collapsed first and one of them stands for all.
-Nodes with the same members are compared once. A crowded node is cut into
-blocks and every two blocks meet in one task, so tasks stay small and no pair
-is written out: a task returns, per text, its number of links and one edge to
-the first text of its group. A pair that meets in several trees counts in the
-first of them.
+Texts are compared exactly on their word 5-grams. Those with the same words
+are collapsed first and one of them stands for all. A crowded node is cut into
+blocks, each compared within itself. Where that leaves several classes, at the
+shortest prefix, all texts outside the node's largest class are compared with
+the whole node. So work grows with a group of copies, not with its square.
+
+Counting links takes every pair of a class, which grows with its square: two
+blocks meet in one task at a time, and no pair is written out.
 
 Defined results: a text of one to four words has all its words as its only
 5-gram. A null text or one without words resembles nothing and is a class of
@@ -26,7 +29,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.llm.components import connected_components
@@ -38,6 +41,7 @@ THRESHOLD = 0.8
 RECALL = 0.9995
 TREES = 16
 DEPTH = 8
+STEP = 2
 
 BLOCK_TEXTS = 512
 BLOCK_BYTES = 8 << 20
@@ -71,36 +75,37 @@ def shingles(piece: WordSlice) -> tuple[np.ndarray, np.ndarray]:
     return value[order], np.searchsorted(text[order], np.arange(piece.rows + 1))
 
 
-def _signatures(depth: int) -> Callable[[pa.Array], pa.Array]:
-    def run(texts: pa.Array) -> pa.Array:
-        nodes, prints = [np.zeros((0, TREES), np.uint64)], [np.zeros((0, 2), np.uint64)]
-        for piece in word_slices(texts):
-            value, first = shingles(piece)
-            some = np.flatnonzero(np.diff(first))
-            node = np.zeros((piece.rows, TREES), np.uint64)
-            for tree in range(TREES if len(some) else 0):
-                label = np.full(len(some), tree, np.uint64)
-                for level in range(depth):
-                    least = np.minimum.reduceat((value ^ _FLIP[tree, level]) * _FACTOR[tree, level], first[some])
-                    label = mix(label ^ least)
-                node[some, tree] = label
-            place = np.arange(len(piece.hashes)) - np.repeat(piece.text_first[:-1], piece.counts())
-            total = np.zeros((len(place) + 1, 2), np.uint64)
-            for k in (0, 1):
-                np.cumsum(mix(piece.hashes ^ ((place + 1).astype(np.uint64) * _PLACE[k])), out=total[1:, k])
-            nodes.append(node)
-            prints.append(total[piece.text_first[1:]] - total[piece.text_first[:-1]])
-        node, both = np.concatenate(nodes), np.concatenate(prints)
-        rows = len(node)
-        words = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), rows, [None, pa.py_buffer(both.tobytes())])
-        empty = pa.array(~both.any(axis=1))
-        words = pc.if_else(empty, None, words.cast(pa.binary()))
-        lists = pa.ListArray.from_arrays(
-            np.arange(0, rows * TREES + 1, TREES, dtype=np.int32), pa.array(node.ravel().view(np.int64))
-        )
-        return pa.StructArray.from_arrays([words, lists], ["words", "nodes"])
-
-    return run
+def prefix_lengths(threshold: float, recall: float) -> list[int]:
+    """Lengths at which the forest is searched, from whole labels to the prefix that reaches ``recall``."""
+    last = prefix_depth(threshold, recall)
+    return [*range(DEPTH, last, -STEP), last]
+
+
+def _signatures(texts: pa.Array) -> pa.Array:
+    """A hash of each text's words, null without any, and its labels: 16 bits a level, in two numbers a tree."""
+    labels, prints = [np.zeros((0, TREES, 2), np.uint64)], [np.zeros((0, 2), np.uint64)]
+    for piece in word_slices(texts):
+        value, first = shingles(piece)
+        some = np.flatnonzero(np.diff(first))
+        label = np.zeros((piece.rows, TREES, 2), np.uint64)
+        for tree in range(TREES if len(some) else 0):
+            for level in range(DEPTH):
+                least = np.minimum.reduceat((value ^ _FLIP[tree, level]) * _FACTOR[tree, level], first[some])
+                half = 2 * level // DEPTH
+                label[some, tree, half] = (label[some, tree, half] << np.uint64(16)) | (mix(least) >> np.uint64(48))
+        place = np.arange(len(piece.hashes)) - np.repeat(piece.text_first[:-1], piece.counts())
+        total = np.zeros((len(place) + 1, 2), np.uint64)
+        for k in (0, 1):
+            np.cumsum(mix(piece.hashes ^ ((place + 1).astype(np.uint64) * _PLACE[k])), out=total[1:, k])
+        labels.append(label)
+        prints.append(total[piece.text_first[1:]] - total[piece.text_first[:-1]])
+    label, both = np.concatenate(labels), np.concatenate(prints)
+    rows = len(label)
+    words = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), rows, [None, pa.py_buffer(both.tobytes())])
+    words = pc.if_else(pa.array(~both.any(axis=1)), None, words.cast(pa.binary()))
+    at = np.arange(0, rows * TREES + 1, TREES, dtype=np.int32)
+    upper, lower = (pa.ListArray.from_arrays(at, pa.array(label[:, :, k].ravel().view(np.int64))) for k in (0, 1))
+    return pa.StructArray.from_arrays([words, upper, lower], ["words", "upper", "lower"])
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -125,23 +130,19 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _compare(group: dict[str, np.ndarray], sets: list[np.ndarray], threshold: float) -> tuple[np.ndarray, ...] | None:
-    """Keys of linked texts of one group, their links that count here, and the key each hangs on."""
-    order = np.unique(group["row_key"], return_index=True)[1]
-    key, side, copies, nodes = (group[c][order] for c in ("row_key", "side", "copies", "nodes"))
-    sets = [sets[i] for i in order]
+def _linked(sets: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Which texts of a group are similar to which others."""
     size = np.array([len(s) for s in sets], float)
     common = _overlaps(sets)
     linked = common >= threshold * (size[:, None] + size[None, :] - common) - 1e-9
     np.fill_diagonal(linked, False)
-    if group["left"][0] != group["right"][0]:
-        linked &= side[:, None] != side[None, :]
+    return linked
+
+
+def _join_classes(group: dict[str, np.ndarray], linked: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Edges between the classes that the links of a group join."""
     a, b = np.nonzero(linked)
-    if not len(a):
-        return None
-    counted = (nodes[a] == nodes[b]).argmax(axis=1) == group["tree"][0]
-    links = np.bincount(a[counted], copies[b[counted]], len(key)).astype(np.int64)
-    root = np.arange(len(key))
+    root = np.arange(len(linked))
     while True:
         lower = root.copy()
         np.minimum.at(lower, a, root[b])
@@ -149,11 +150,22 @@ def _compare(group: dict[str, np.ndarray], sets: list[np.ndarray], threshold: fl
         if (lower == root).all():
             break
         root = lower
-    some = np.unique(a)
-    return key[some], links[some], key[root[some]]
+    edges = np.stack([group["class"], group["class"][root]], axis=1)
+    edges = np.unique(edges[edges[:, 0] != edges[:, 1]], axis=0)
+    return edges[:, 0], edges[:, 1]
+
+
+def _count_links(group: dict[str, np.ndarray], linked: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Number of rows to which each text is linked; of two blocks, only links between them count."""
+    if group["left"][0] != group["right"][0]:
+        linked = linked & (group["side"][:, None] != group["side"][None, :])
+    links = linked @ group["copies"]
+    return group["row_key"][links > 0], links[links > 0]
 
 
-def _verify(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _compare(
+    threshold: float, outcome: Callable[..., tuple[np.ndarray, ...]], names: list[str]
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Compare the texts of each (node, left, right) group; groups arrive one after the other."""
 
     def groups(rows: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -161,18 +173,16 @@ def _verify(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         for piece in word_slices(rows["text"]):
             value, first = shingles(piece)
             sets += [np.unique(value[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
-        data = {c: rows[c].to_numpy() for c in ("node", "left", "right", "side", "tree", "row_key", "copies")}
-        data["nodes"] = rows["nodes"].combine_chunks().flatten().to_numpy().reshape(-1, TREES)
+        data = {c: rows[c].to_numpy() for c in rows.column_names if c != "text"}
         cuts = _edges(data)
         found = []
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            out = _compare({c: v[a:b] for c, v in data.items()}, sets[a:b], threshold)
-            if out is not None:
-                found.append(out)
+            # A text may stand on both sides of a group.
+            once = a + np.unique(data["row_key"][a:b], return_index=True)[1]
+            if len(once) > 1:
+                found.append(outcome({c: v[once] for c, v in data.items()}, _linked([sets[i] for i in once], threshold)))
         if found:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["row_key", "links", "root"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -198,23 +208,141 @@ def _edges(data: dict[str, np.ndarray]) -> np.ndarray:
     return np.append(np.flatnonzero(new), len(new))
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Rows (node, left, right, side, tree, row_key): the blocks in which each text is compared."""
-    under = texts.select("row_key", "bytes", F.posexplode("nodes").alias("tree", "node"))
-    node = under.groupBy("tree", "node").agg(
+def _blocks(rows: str, size: str) -> Column:
+    return F.greatest(F.ceil(F.col(rows) / BLOCK_TEXTS), F.ceil(F.col(size) / BLOCK_BYTES)).cast("int")
+
+
+def _deal(blocks: str) -> Column:
+    """Block of a text among ``blocks``."""
+    return F.pmod(F.xxhash64("row_key"), F.col(blocks)).cast("int")
+
+
+def _every(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+
+def _under_nodes(texts: DataFrame, length: int) -> DataFrame:
+    """One row per text and tree, with the ``node`` of the label's first ``length`` levels."""
+    mask = ((1 << 16 * length) - 1) << 16 * (DEPTH - length)
+    upper, lower = (int(np.uint64(m).view(np.int64)) for m in (mask >> 64, mask & (1 << 64) - 1))
+    columns = [c for c in texts.columns if c not in ("upper", "lower", "text")]
+    trees = texts.select(*columns, F.posexplode(F.arrays_zip("upper", "lower")).alias("tree", "label"))
+    path = F.col("label.upper").bitwiseAND(F.lit(upper)), F.col("label.lower").bitwiseAND(F.lit(lower))
+    return trees.select(*columns, F.xxhash64("tree", *path).alias("node"))
+
+
+def _open_nodes(under: DataFrame) -> DataFrame:
+    """Nodes with texts of several classes, those with the same texts once."""
+    nodes = under.groupBy("node").agg(
         F.count(F.lit(1)).alias("members"),
         F.sum("bytes").alias("bytes"),
         F.bit_xor(F.xxhash64("row_key")).alias("who"),
+        F.min("class").alias("least"),
+        F.max("class").alias("most"),
+    )
+    nodes = nodes.where("least < most").groupBy("members", "bytes", "who").agg(F.min("node").alias("node"))
+    return nodes.select("node", _blocks("members", "bytes").alias("blocks"))
+
+
+def _within_blocks(under: DataFrame) -> DataFrame:
+    """Rows (node, left, right, row_key, class) that compare the texts of each block of each open node."""
+    met = under.join(_open_nodes(under), "node").withColumn("left", _deal("blocks"))
+    return met.select("node", "left", F.col("left").alias("right"), "row_key", "class")
+
+
+def _across_blocks(under: DataFrame) -> DataFrame:
+    """Rows like those of ``_within_blocks`` that compare texts outside a crowded node's largest class with the whole node."""
+    met = under.join(_open_nodes(under).where("blocks > 1"), "node")
+    classes = met.groupBy("node", "class").agg(F.count(F.lit(1)).alias("members"), F.sum("bytes").alias("bytes"))
+    largest = classes.groupBy("node").agg(
+        F.max(F.struct("members", "bytes", "class")).alias("largest"),
+        F.sum("members").alias("members"),
+        F.sum("bytes").alias("bytes"),
     )
-    crowded = node.where("members > 1").groupBy("members", "bytes", "who").agg(F.min(F.struct("tree", "node")).alias("n"))
-    blocks = F.greatest(F.ceil(F.col("members") / BLOCK_TEXTS), F.ceil(F.col("bytes") / BLOCK_BYTES)).cast("int")
-    crowded = crowded.select("n.tree", "n.node", blocks.alias("blocks"))
-    met = under.drop("bytes").join(crowded, ["tree", "node"])
-    met = met.withColumn("side", F.pmod(F.xxhash64("row_key"), F.col("blocks")).cast("int"))
-    met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return met.select(
-        "node", F.least("side", "other").alias("left"), F.greatest("side", "other").alias("right"), "side", "tree", "row_key"
+    largest = largest.select(
+        "node",
+        F.col("largest.class").alias("main"),
+        (F.col("members") - F.col("largest.members")).alias("members"),
+        (F.col("bytes") - F.col("largest.bytes")).alias("bytes"),
     )
+    met = met.join(largest.select("node", "main", _blocks("members", "bytes").alias("others")), "node")
+    others = met.where("class != main").withColumn("left", _deal("others")).withColumn("right", _every("blocks"))
+    whole = met.withColumn("right", _deal("blocks")).withColumn("left", _every("others"))
+    columns = ["node", "left", "right", "row_key", "class"]
+    return others.select(*columns).unionByName(whole.select(*columns))
+
+
+def _grouped(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    rows = candidates.join(texts.select("row_key", "text"), "row_key")
+    return rows.repartition("node", "left", "right").sortWithinPartitions("node", "left", "right")
+
+
+def _with_class(texts: DataFrame, hung: DataFrame) -> DataFrame:
+    placed = texts.join(hung.select(F.col("u").alias("row_key"), "v"), "row_key", "left")
+    return placed.withColumn("class", F.coalesce("v", "row_key")).drop("v")
+
+
+def _search_forest(texts: DataFrame, threshold: float, lengths: list[int]) -> DataFrame:
+    """Classes of similar texts: ``u`` and its class ``v`` for every text that does not name its class itself."""
+    hung = texts.select(F.col("row_key").alias("u"), F.col("row_key").alias("v")).limit(0)
+    join = _compare(threshold, _join_classes, ["u", "v"])
+    for length, candidates in [*((n, _within_blocks) for n in lengths), (lengths[-1], _across_blocks)]:
+        met = candidates(_under_nodes(_with_class(texts, hung), length))
+        edges = stored(_grouped(met, texts).mapInArrow(join, "u long, v long"), "links")
+        if not edges.isEmpty():
+            hung = connected_components(hung.unionByName(edges))
+    return hung
+
+
+def _links(texts: DataFrame, hung: DataFrame, threshold: float) -> DataFrame:
+    """Number of similar rows (``links``) of every text of a class with others."""
+    placed = _with_class(texts.select("row_key", "bytes", "copies"), hung).withColumnRenamed("class", "node")
+    classes = placed.groupBy("node").agg(F.count(F.lit(1)).alias("members"), F.sum("bytes").alias("bytes"))
+    classes = classes.where("members > 1").select("node", _blocks("members", "bytes").alias("blocks"))
+    met = placed.join(classes, "node").withColumn("side", _deal("blocks")).withColumn("other", _every("blocks"))
+    pairs = F.least("side", "other").alias("left"), F.greatest("side", "other").alias("right")
+    met = _grouped(met.select("node", *pairs, "side", "row_key", "copies"), texts)
+    count = _compare(threshold, _count_links, ["row_key", "links"])
+    return met.mapInArrow(count, "row_key long, links long").groupBy("row_key").agg(F.sum("links").alias("links"))
+
+
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
+def _classes(docs: DataFrame, threshold: float, recall: float) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """All rows, their distinct texts, those texts that share a node with others, and the classes of these."""
+    lengths = prefix_lengths(threshold, recall)
+    signature = F.arrow_udf(_signatures, "struct<words: binary, upper: array<long>, lower: array<long>>")
+    rows = docs.select("doc_id", _row_key(), F.octet_length("text").alias("bytes"), signature("text").alias("s"))
+    rows = stored(rows.select("doc_id", "row_key", "bytes", "s.*"), "signatures")
+
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "bytes")).alias("r")
+    labels = F.first(F.struct("upper", "lower")).alias("l")
+    texts = rows.where("words is not null").groupBy("words").agg(first, F.count(F.lit(1)).alias("copies"), labels)
+    texts = stored(texts.select("words", "r.doc_id", "r.row_key", "r.bytes", "copies", "l.*"), "texts")
+
+    # Whoever shares a longer prefix shares the shortest one too, so later steps need no other texts.
+    under = _under_nodes(texts.select("row_key", "upper", "lower"), lengths[-1])
+    shared = under.groupBy("node").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("node")
+    keys = under.join(shared, "node").select("row_key").distinct()
+    bodies = docs.select(_row_key(), "text").groupBy("row_key").agg(F.first("text").alias("text"))
+    met = texts.select("row_key", "bytes", "copies", "upper", "lower").join(keys, "row_key").join(bodies, "row_key")
+    met = stored(met, "candidates")
+    return rows, texts, met, _search_forest(met, threshold, lengths)
+
+
+def _by_row(rows: DataFrame, texts: DataFrame, hung: DataFrame) -> DataFrame:
+    """One row per row of ``rows`` with its class (``head``: its first row) and the columns of its text."""
+    texts = _with_class(texts.drop("upper", "lower", "bytes"), hung)
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    heads = texts.groupBy("class").agg(F.min(row).alias("head"))
+    texts = texts.join(heads, "class").drop("class", "doc_id", "row_key")
+    return rows.select("doc_id", "row_key", "words").join(texts, "words", "left")
+
+
+def _is_kept() -> Column:
+    return F.col("head").isNull() | (F.col("row_key") == F.col("head.row_key"))
 
 
 def group_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
@@ -225,44 +353,14 @@ def group_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall:
     rows with a similarity of ``threshold`` or more) and kept (the first row
     of its class).
     """
-    signature = F.arrow_udf(_signatures(prefix_depth(threshold, recall)), "struct<words: binary, nodes: array<long>>")
-    key = F.xxhash64("doc_id", "text")
-    rows = docs.select("doc_id", key.alias("row_key"), F.octet_length("text").alias("bytes"), signature("text").alias("s"))
-    rows = stored(rows.select("doc_id", "row_key", "bytes", "s.words", "s.nodes"), "signatures")
-
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "bytes")).alias("r")
-    texts = rows.where("words is not null").groupBy("words").agg(
-        first, F.count(F.lit(1)).alias("copies"), F.first("nodes").alias("nodes")
-    )
-    texts = stored(texts.select("words", "r.doc_id", "r.row_key", "r.bytes", "copies", "nodes"), "texts")
-
-    candidates = _candidates(texts)
-    compared = (
-        candidates.join(texts.select("row_key", "copies", "nodes"), "row_key")
-        .join(docs.select(key.alias("row_key"), "text"), "row_key")
-        .repartition("node", "left", "right")
-        .sortWithinPartitions("node", "left", "right")
-    )
-    links = stored(compared.mapInArrow(_verify(threshold), "row_key long, links long, root long"), "links")
-    hung = connected_components(links.select(F.col("row_key").alias("u"), F.col("root").alias("v")))
-
-    counted = links.groupBy("row_key").agg(F.sum("links").alias("links"))
-    placed = texts.join(counted, "row_key", "left").join(hung.withColumnRenamed("u", "row_key"), "row_key", "left")
-    placed = placed.select(
-        "words",
-        F.coalesce("v", "row_key").alias("_class"),
-        F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key").alias("_row"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    head = placed.groupBy("_class").agg(F.min("_row").alias("_head"))
-    placed = placed.join(head, "_class").select("words", "_head", "n_links")
-    alone = F.col("_head").isNull()
-    return rows.select("doc_id", "row_key", "words").join(placed, "words", "left").select(
+    rows, texts, met, hung = _classes(docs, threshold, recall)
+    texts = texts.join(_links(met, hung, threshold), "row_key", "left")
+    return _by_row(rows, texts, hung).select(
         "doc_id",
         "row_key",
-        F.when(alone, F.col("doc_id")).otherwise(F.col("_head.doc_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        (alone | (F.col("row_key") == F.col("_head.row_key"))).alias("kept"),
+        F.when(F.col("head").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("class_id"),
+        F.coalesce(F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links"),
+        _is_kept().alias("kept"),
     )
 
 
@@ -271,7 +369,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall:
 
     Rows that repeat both id and text count as one document.
     """
-    kept = group_near_duplicates(docs, threshold, recall).where("kept").select(F.col("row_key").alias("_row_key")).distinct()
-    rows = docs.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(kept, "_row_key")
-    again = F.row_number().over(Window.partitionBy("_row_key").orderBy("_row_key"))
-    return rows.withColumn("_again", again).where("_again = 1").select(*docs.columns)
+    rows, texts, _, hung = _classes(docs, threshold, recall)
+    kept = _by_row(rows, texts, hung).where(_is_kept()).select("row_key").distinct()
+    whole = docs.select(_row_key(), F.struct(*docs.columns).alias("row")).groupBy("row_key").agg(F.first("row").alias("row"))
+    return whole.join(kept, "row_key").select("row.*")

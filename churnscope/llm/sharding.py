@@ -29,22 +29,22 @@ ROUNDS = 6
 
 def number_rows(docs: DataFrame, order_by: Sequence[str], column: str = "row_number", total: str = "rows") -> DataFrame:
     """Add a gapless global row number from 0 and the number of all rows."""
-    bucket = F.pmod(F.xxhash64(*order_by), F.lit(BUCKETS))
-    sizes = docs.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_size"))
+    bucket = F.pmod(F.xxhash64(*order_by), F.lit(BUCKETS)).alias("bucket")
+    sizes = docs.groupBy(bucket).agg(F.count(F.lit(1)).alias("size"))
     # At most BUCKETS rows, whatever the input.
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = sizes.select(
-        "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"), F.sum("_size").over(whole).alias(total)
+        "bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"), F.sum("size").over(whole).alias("total")
     )
-    inside = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    return (
-        docs.drop(column, total)
-        .withColumn("_bucket", bucket)
-        .withColumn(column, F.row_number().over(inside).cast("long") - 1)
-        .join(F.broadcast(offsets), "_bucket")
-        .withColumn(column, F.col(column) + F.col("_offset"))
-        .drop("_bucket", "_offset")
+    # Rows travel as one struct, so their column names cannot clash with those used here.
+    rows = docs.select(bucket, F.struct(*docs.columns).alias("row"))
+    inside = Window.partitionBy("bucket").orderBy(*[F.col(f"row.{c}").asc_nulls_first() for c in order_by])
+    placed = rows.withColumn("place", F.row_number().over(inside).cast("long") - 1).join(F.broadcast(offsets), "bucket")
+    return placed.select(
+        *[F.col(f"row.{c}") for c in docs.drop(column, total).columns],
+        (F.col("place") + F.col("offset")).alias(column),
+        F.col("total").alias(total),
     )
 
 
@@ -82,10 +82,11 @@ def permute(value: Column, size: Column, seed: int = 0) -> Column:
 
 def shard_documents(docs: DataFrame, shards: int, order_by: Sequence[str] = ("doc_id", "text"), seed: int = 0) -> DataFrame:
     """Add ``shard`` (0 to ``shards - 1``) and ``slot`` (gapless from 0 in each shard)."""
-    numbered = number_rows(docs.drop("shard", "slot"), order_by, "_number", "_rows")
-    placed = numbered.withColumn("_place", permute(F.col("_number"), F.col("_rows"), seed))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    numbered = number_rows(rows, [f"row.{c}" for c in order_by], "number", "total")
+    placed = numbered.withColumn("place", permute(F.col("number"), F.col("total"), seed))
     return placed.select(
-        *[c for c in docs.columns if c not in ("shard", "slot")],
-        (F.col("_place") % shards).cast("int").alias("shard"),
-        F.floor(F.col("_place") / shards).cast("long").alias("slot"),
+        *[F.col(f"row.{c}") for c in docs.drop("shard", "slot").columns],
+        (F.col("place") % shards).cast("int").alias("shard"),
+        F.floor(F.col("place") / shards).cast("long").alias("slot"),
     )

@@ -3,7 +3,9 @@
 import random
 import re
 
-SCHEMA = "doc_id long, text string, lang string, source string, size string, words string, shard string, _row string"
+# Operators use the names after ``source`` themselves.
+EXTRA = ["size", "words", "shard", "row", "key", "row_key", "class", "bucket", "place", "number", "passes"]
+SCHEMA = "doc_id long, text string, lang string, source string, " + ", ".join(f"{c} string" for c in EXTRA)
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
@@ -18,7 +20,7 @@ def prose(seed, length):
 
 def frame(spark, rows):
     """Documents from (doc_id, text, source) with further columns whose names operators use themselves."""
-    return spark.createDataFrame([(i, t, "en", s, "x", "y", "z", "w") for i, t, s in rows], SCHEMA)
+    return spark.createDataFrame([(i, t, "en", s, *[f"own {c}" for c in EXTRA]) for i, t, s in rows], SCHEMA)
 
 
 LONG = prose(1, 60_000)

@@ -15,7 +15,7 @@ from churnscope.llm.sharding import shard_documents
 from churnscope.llm.token_counts import UnigramModel, token_count
 from churnscope.llm.urls import judge_urls
 from churnscope.llm.toxicity import score_toxicity
-from tests.llm.samples import ODD, frame
+from tests.llm.samples import EXTRA, ODD, frame
 
 
 def _benchmark(docs):
@@ -60,7 +60,8 @@ def test_stages_keep_columns(spark, stage, tmp_path):
     out = stage(spark, odd, str(tmp_path))
     last = stage is corpus_pipeline.STAGES[-1][1]
     assert set(out.columns) == set(odd.columns) | ({"shard", "slot"} if last else set())
-    assert out.count() > 0
+    own = [c for c in EXTRA if not (last and c == "shard")]
+    assert {tuple(r) for r in out.select(*own).collect()} == {tuple(f"own {c}" for c in own)}
     assert stage(spark, odd.limit(0), str(tmp_path)).count() == 0
 
 

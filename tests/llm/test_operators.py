@@ -133,10 +133,22 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, block):
     assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in got} == {i: (find(i), links[i]) for i in texts}
 
 
+def test_a_crowded_node_is_searched_beyond_its_blocks(spark, monkeypatch):
+    """Copies in blocks of their own, with two families under one node, still end in their families' classes."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 3)
+    monkeypatch.setattr(near_duplicates, "prefix_lengths", lambda threshold, recall: [0])
+    texts = {10 * f + i: f"{prose(f, 60)} end{i}" for f in range(4) for i in range(9)}
+    got = group_near_duplicates(frame(spark, [(i, t, "s") for i, t in texts.items()])).collect()
+    assert {(r["doc_id"], r["class_id"], r["n_links"]) for r in got} == {(i, i // 10 * 10, 8) for i in texts}
+    kept = near_duplicates.drop_near_duplicates(frame(spark, [(i, t, "s") for i, t in texts.items()]))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 10, 20, 30]
+
+
 def test_prefix_is_shortened_until_recall_is_met():
     depth = prefix_depth(0.8, 0.9995)
     meets = lambda d: 1 - (1 - 0.8**d) ** near_duplicates.TREES
     assert meets(depth) >= 0.9995 > meets(depth + 1)
+    assert near_duplicates.prefix_lengths(0.8, 0.9995) == [8, 6, depth]
 
 
 def test_components_of_a_long_chain(spark):
