@@ -21,29 +21,39 @@ from churnscope.sources.tables import table_location
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, fitted on all labelled ones, rejects."""
+    """Drop documents that the quality classifier, fitted on all labelled ones, rejects.
+
+    Null and empty texts are scored like any other, as texts without words.
+    """
     labels = one_label_per_document(spark.read.parquet(table_location(sf_dir, "labels")))
     model = fit_quality(docs, labels)
     return docs.where(quality_score("text", model) >= F.lit(QUALITY_THRESHOLD)).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates.
+
+    Texts without words, null ones included, resemble nothing and all stay;
+    rows that repeat both id and text count as one document.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share a passage with a benchmark item."""
+    """Drop documents that share a passage with a benchmark item; null and empty texts stay."""
     return decontaminate(docs, spark.read.parquet(table_location(sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of the words."""
+    """Repeat or leave out documents so that each source has its share of the words.
+
+    Null texts and others without words are left out.
+    """
     return mix_documents(docs, SOURCE_WEIGHTS, MIX_SHARE)
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the mix and add each row's shard and slot."""
+    """Shuffle the mix and add each row's shard and slot; null and empty texts are ordinary rows."""
     return shard_documents(docs, SHARDS)
 
 
