@@ -40,7 +40,7 @@ SHINGLE = 5
 THRESHOLD = 0.8
 RECALL = 0.9995
 TREES = 16
-DEPTH = 8
+DEPTH = 6
 STEP = 2
 
 BLOCK_TEXTS = 512
@@ -82,7 +82,10 @@ def prefix_lengths(threshold: float, recall: float) -> list[int]:
 
 
 def _signatures(texts: pa.Array) -> pa.Array:
-    """A hash of each text's words, null without any, and its labels: 16 bits a level, in two numbers a tree."""
+    """A hash of each text's words, null without any, and its labels.
+
+    A level takes 16 bits; the first four stand in one number, the others in a second.
+    """
     labels, prints = [np.zeros((0, TREES, 2), np.uint64)], [np.zeros((0, 2), np.uint64)]
     for piece in word_slices(texts):
         value, first = shingles(piece)
@@ -91,7 +94,7 @@ def _signatures(texts: pa.Array) -> pa.Array:
         for tree in range(TREES if len(some) else 0):
             for level in range(DEPTH):
                 least = np.minimum.reduceat((value ^ _FLIP[tree, level]) * _FACTOR[tree, level], first[some])
-                half = 2 * level // DEPTH
+                half = level // 4
                 label[some, tree, half] = (label[some, tree, half] << np.uint64(16)) | (mix(least) >> np.uint64(48))
         place = np.arange(len(piece.hashes)) - np.repeat(piece.text_first[:-1], piece.counts())
         total = np.zeros((len(place) + 1, 2), np.uint64)
@@ -223,8 +226,8 @@ def _every(blocks: str) -> Column:
 
 def _under_nodes(texts: DataFrame, length: int) -> DataFrame:
     """One row per text and tree, with the ``node`` of the label's first ``length`` levels."""
-    mask = ((1 << 16 * length) - 1) << 16 * (DEPTH - length)
-    upper, lower = (int(np.uint64(m).view(np.int64)) for m in (mask >> 64, mask & (1 << 64) - 1))
+    mask, rest = ((1 << 16 * length) - 1) << 16 * (DEPTH - length), 16 * (DEPTH - 4)
+    upper, lower = (int(np.uint64(m).view(np.int64)) for m in (mask >> rest, mask & (1 << rest) - 1))
     columns = [c for c in texts.columns if c not in ("upper", "lower", "text")]
     trees = texts.select(*columns, F.posexplode(F.arrays_zip("upper", "lower")).alias("tree", "label"))
     path = F.col("label.upper").bitwiseAND(F.lit(upper)), F.col("label.lower").bitwiseAND(F.lit(lower))

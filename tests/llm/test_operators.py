@@ -148,7 +148,7 @@ def test_prefix_is_shortened_until_recall_is_met():
     depth = prefix_depth(0.8, 0.9995)
     meets = lambda d: 1 - (1 - 0.8**d) ** near_duplicates.TREES
     assert meets(depth) >= 0.9995 > meets(depth + 1)
-    assert near_duplicates.prefix_lengths(0.8, 0.9995) == [8, 6, depth]
+    assert near_duplicates.prefix_lengths(0.8, 0.9995) == [6, depth]
 
 
 def test_components_of_a_long_chain(spark):
