@@ -27,22 +27,28 @@ BUCKETS = 1 << 16
 ROUNDS = 6
 
 
+def _by_place(docs: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """``docs`` with columns named c0, c1 and so on, which clash with no helper column, and the new names of ``order_by``."""
+    places = {c.lower(): f"c{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*places.values()), [places[c.lower()] for c in order_by]
+
+
 def number_rows(docs: DataFrame, order_by: Sequence[str], column: str = "row_number", total: str = "rows") -> DataFrame:
     """Add a gapless global row number from 0 and the number of all rows."""
-    bucket = F.pmod(F.xxhash64(*order_by), F.lit(BUCKETS)).alias("bucket")
-    sizes = docs.groupBy(bucket).agg(F.count(F.lit(1)).alias("size"))
+    rows, order = _by_place(docs, order_by)
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*order), F.lit(BUCKETS)))
+    sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     # At most BUCKETS rows, whatever the input.
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = sizes.select(
         "bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"), F.sum("size").over(whole).alias("total")
     )
-    # Rows travel as one struct, so their column names cannot clash with those used here.
-    rows = docs.select(bucket, F.struct(*docs.columns).alias("row"))
-    inside = Window.partitionBy("bucket").orderBy(*[F.col(f"row.{c}").asc_nulls_first() for c in order_by])
+    inside = Window.partitionBy("bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     placed = rows.withColumn("place", F.row_number().over(inside).cast("long") - 1).join(F.broadcast(offsets), "bucket")
+    kept = docs.drop(column, total).columns
     return placed.select(
-        *[F.col(f"row.{c}") for c in docs.drop(column, total).columns],
+        *[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns) if c in kept],
         (F.col("place") + F.col("offset")).alias(column),
         F.col("total").alias(total),
     )
@@ -82,11 +88,12 @@ def permute(value: Column, size: Column, seed: int = 0) -> Column:
 
 def shard_documents(docs: DataFrame, shards: int, order_by: Sequence[str] = ("doc_id", "text"), seed: int = 0) -> DataFrame:
     """Add ``shard`` (0 to ``shards - 1``) and ``slot`` (gapless from 0 in each shard)."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"))
-    numbered = number_rows(rows, [f"row.{c}" for c in order_by], "number", "total")
+    rows, order = _by_place(docs, order_by)
+    numbered = number_rows(rows, order, "number", "total")
     placed = numbered.withColumn("place", permute(F.col("number"), F.col("total"), seed))
+    kept = docs.drop("shard", "slot").columns
     return placed.select(
-        *[F.col(f"row.{c}") for c in docs.drop("shard", "slot").columns],
+        *[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns) if c in kept],
         (F.col("place") % shards).cast("int").alias("shard"),
         F.floor(F.col("place") / shards).cast("long").alias("slot"),
     )
