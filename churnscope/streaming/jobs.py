@@ -15,7 +15,7 @@ from churnscope.functions import normalize_timestamp
 from churnscope.operators.cleaning import clean_subscription_events, dedup_events, normalize_app_events
 from churnscope.session import path_exists, table_path, use_utc
 from churnscope.sources.schemas import APP_EVENTS, SCHEMAS, SUBSCRIPTION_EVENTS
-from churnscope.streaming.store import CELL_COL, CellTable, cell_of
+from churnscope.streaming.store import CELL_COL, CellTable, cell_of, gathered
 
 APP_KEYS = ["merchant_id", "event_timestamp", "event_type"]
 LATE_LIMIT_DAYS = 21
@@ -163,15 +163,18 @@ def _run_app_job(
     def merge(batch: DataFrame, batch_id: int) -> None:
         norm = normalize_app_events(batch)
         norm = norm.withColumn(CELL_COL, cell_of(F.col("merchant_id"), job.buckets, F.col("event_timestamp")))
-        best = dedup_events(norm, APP_KEYS).select(*CLEAN_SCHEMA.fieldNames(), CELL_COL).checkpoint(eager=True)
         published = job.published()
-        sides = _other_sides(best, published)
+        sides = _other_sides(norm, published)
         if sides:
             store = job.store("clean", CLEAN_SCHEMA)
-            merged = dedup_events(store.read(published, sides).unionByName(best), APP_KEYS).checkpoint(eager=True)
-            store.write(merged, sides)
+            both = store.read(published, sides).unionByName(norm.select(*CLEAN_SCHEMA.fieldNames(), CELL_COL))
+            # Each range holds whole keys of neighbouring cells, so one shuffle
+            # serves the deduplication and the files, however active a merchant is.
+            keys = [CELL_COL, *APP_KEYS]
+            store.write(dedup_events(both.repartitionByRange(*keys), keys), sides)
+            merged = store.read(sides)
             for name, (columns, summary) in SUMMARIES.items():
-                job.store(name, columns).write(summary(merged), sides)
+                job.store(name, columns).write(gathered(summary(merged), sides), sides)
         job.log_batch(batch_id, batch.select(normalize_timestamp("event_timestamp").alias("_ts")), sides)
 
     job.run(read_feed(spark, source_dir, APP_EVENTS, max_files), merge)
@@ -257,7 +260,7 @@ def stream_latest_subscription_state(spark: SparkSession, source_dir: str, max_f
                 F.col("_l.last_event_type").alias("last_event_type"),
                 F.col("_f.flag_ts").alias("flag_ts"), F.col("_f.flag_is_cancel").alias("flag_is_cancel"),
             ).checkpoint(eager=True)
-            store.write(merged, sides)
+            store.write(gathered(merged, sides), sides)
         job.log_batch(batch_id, batch.select(normalize_timestamp("event_timestamp").alias("_ts")), sides)
 
     job.run(read_feed(spark, source_dir, SUBSCRIPTION_EVENTS, max_files), merge)

@@ -21,6 +21,13 @@ def cell_of(merchant_id: Column, buckets: int, time: Column | None = None) -> Co
     return F.concat(F.coalesce(F.date_format(time, "yyyy-MM"), F.lit("untimed")), F.lit("_"), bucket)
 
 
+def gathered(rows: DataFrame, cells: Iterable[str]) -> DataFrame:
+    """``rows`` with those of a cell together, and a marker per cell, so that a cell without rows is replaced too."""
+    markers = rows.sparkSession.createDataFrame([(c,) for c in cells], f"{CELL_COL} string").withColumn(_MARKER_COL, F.lit(True))
+    marked = rows.withColumn(_MARKER_COL, F.lit(False)).unionByName(markers, allowMissingColumns=True)
+    return marked.hint("rebalance", CELL_COL)
+
+
 class CellTable:
     """Rows stored as ``<path>/side=<0 or 1>/cell=<cell>/``.
 
@@ -50,15 +57,17 @@ class CellTable:
         return rows.where(~F.col(_MARKER_COL)).select(*full.fieldNames())
 
     def write(self, rows: DataFrame, sides: dict[str, int]) -> None:
-        """Replace the given side of each cell in ``sides`` by its new rows, not yet visible to readers."""
-        # A marker per cell, so that a cell without rows is replaced too.
-        markers = self.spark.createDataFrame([(c,) for c in sides], f"{CELL_COL} string").withColumn(_MARKER_COL, F.lit(True))
-        names = self.schema.fieldNames()
-        all_rows = rows.select(*names, CELL_COL).withColumn(_MARKER_COL, F.lit(False)).unionByName(markers, allowMissingColumns=True)
+        """Replace the given side of each cell in ``sides`` by its new rows, not yet visible to readers.
+
+        Every cell needs a row, or a marker from ``gathered``. Each task writes
+        a file for every cell that it has rows of.
+        """
+        if _MARKER_COL not in rows.columns:
+            rows = rows.withColumn(_MARKER_COL, F.lit(False))
         second = F.col(CELL_COL).isin([c for c, side in sides.items() if side == 1])
         (
-            all_rows.withColumn(_SIDE_COL, F.when(second, 1).otherwise(0))
-            .hint("rebalance", CELL_COL)
+            rows.select(*self.schema.fieldNames(), CELL_COL, _MARKER_COL)
+            .withColumn(_SIDE_COL, F.when(second, 1).otherwise(0))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(_SIDE_COL, CELL_COL)

@@ -109,3 +109,18 @@ def test_batches_replace_only_their_months_and_storage_stays_bounded(spark, tmp_
         sizes.append(sum(os.path.getsize(f) for f in _files(os.path.join(root, "clean"))))
     assert {f for f in _files(root) if "2025-04" in f or "2025-05" in f} == untouched
     assert sizes[-1] < 1.2 * sizes[1]
+
+
+def test_a_batch_moves_its_events_once(spark, tmp_path, monkeypatch):
+    """One shuffle lies between the feed and the files of cleaned events."""
+    spark.createDataFrame(BATCHES[0] + BATCHES[1], SCHEMAS[APP_EVENTS]).write.parquet(str(tmp_path / f"{APP_EVENTS}.parquet"))
+    write, plans = CellTable.write, []
+
+    def noted(table, rows, sides):
+        if table.path.endswith("clean"):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(table, rows, sides)
+
+    monkeypatch.setattr(CellTable, "write", noted)
+    assert jobs.stream_clean_app_events(spark, str(tmp_path)).count() == 4
+    assert [p.count("Exchange ") for p in plans] == [1]
