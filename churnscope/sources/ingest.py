@@ -20,6 +20,7 @@ from churnscope.session import path_exists
 
 RANGE_COL = "key_range"
 KEYS_PER_RANGE = 1 << 24
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def key_range(key: str) -> Column:
@@ -46,24 +47,32 @@ def audit_table(
     holds the table's rows of earlier loads: a row whose key is there with
     other values is rejected as restated, and one that is there as it is has
     ``is_stored`` set. The merchant check is a join
-    against the distinct merchant keys, which are checkpointed first so that
-    Spark can split a merchant with a large share of the rows.
+    against the merchants that facts name and the dimension lacks. They are
+    few, so the facts stay where they are; where they are many, they are
+    checkpointed, so that Spark can split one with a large share of the rows.
     """
     cols = [f.name for f in SCHEMAS[name].fields]
     pk = PRIMARY_KEYS[name]
     required = REQUIRED_COLUMNS[name]
     whole = F.struct(*cols)
     # Rows without a key are rejected anyway; a hash spreads them over the tasks.
-    by_key = Window.partitionBy(pk, F.when(F.col(pk).isNull(), F.xxhash64(*cols)))
-    by_row = Window.partitionBy(*cols).orderBy(F.lit(1))
+    spread = F.when(F.col(pk).isNull(), F.xxhash64(*cols))
+    by_key = Window.partitionBy(pk, "_spread")
+    by_row = Window.partitionBy(pk, "_spread", *[c for c in cols if c != pk]).orderBy(F.lit(1))
+    # One shuffle and one sort by keys serve both windows and the order in which rows are stored.
     audited = (
-        df.withColumn("_differs", F.min(whole).over(by_key) != F.max(whole).over(by_key))
+        df.withColumn("_spread", spread)
+        .repartitionByRange(pk, "_spread")
         .withColumn("_copy", F.row_number().over(by_row))
+        .withColumn("_differs", F.count_if(F.col("_copy") == 1).over(by_key) > 1)
     )
     if merchant_keys is not None and name in FACT_TABLES:
-        known = merchant_keys.select(F.col("merchant_id").alias("_known_id")).distinct().checkpoint(eager=True)
-        audited = audited.join(known, audited["merchant_id"] == known["_known_id"], "left")
-        unknown = F.col("_known_id").isNull() & F.col("merchant_id").isNotNull()
+        ids = df.select(F.col("merchant_id").alias("_unknown_id")).where("_unknown_id is not null").distinct()
+        strange = ids.join(merchant_keys, ids["_unknown_id"] == merchant_keys["merchant_id"], "left_anti").checkpoint(eager=True)
+        if strange.count() <= MAX_BROADCAST_IDS:
+            strange = F.broadcast(strange)
+        audited = audited.join(strange, audited["merchant_id"] == strange["_unknown_id"], "left")
+        unknown = F.col("_unknown_id").isNotNull()
     else:
         unknown = F.lit(False)
     known_key = restated = F.lit(False)
@@ -112,7 +121,7 @@ def ingest_tables(spark: SparkSession, source_dir: str, target_dir: str, fmt: st
         audited = audit_table(raw[name], name, dim_keys, stored).checkpoint(eager=True)
         fresh = audited.where(F.col("reason").isNull() & ~F.col("is_stored")).drop("reason", "is_stored")
         fresh = fresh.withColumn(RANGE_COL, key_range(PRIMARY_KEYS[name]))
-        ordered = fresh.repartitionByRange(PRIMARY_KEYS[name]).sortWithinPartitions(PRIMARY_KEYS[name])
+        ordered = fresh.sortWithinPartitions(RANGE_COL, PRIMARY_KEYS[name])
         ordered.write.mode("append").partitionBy(RANGE_COL).parquet(base_path[name])
         audited.where(F.col("reason").isNotNull()).drop("is_stored").write.mode("overwrite").parquet(
             posixpath.join(target_dir, "quarantine", name)

@@ -114,3 +114,12 @@ def test_source_folders_have_base_tables_of_their_own(spark, tmp_path):
     for folder in (*folders, *reversed(folders)):
         counts = {r["table_name"]: tuple(r)[1:] for r in io_jobs.ingest_base_tables(spark, folder).collect()}
         assert counts[RECOVERED_SALES] == (1, 1, 0)
+
+
+def test_the_audit_moves_rows_once(spark):
+    """One shuffle serves the search for conflicts, that for copies, the merchant check and the stored order."""
+    rows = spark.createDataFrame([(i, 10 + i % 2, "2025-01-01 00:00:00", "login", None) for i in range(9)], SCHEMAS[APP_EVENTS])
+    audited = audit_table(rows, APP_EVENTS, spark.createDataFrame([(10,)], "merchant_id long"))
+    plan = audited._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange rangepartitioning"), plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (1, 0, 1)
+    assert audited.where("reason = 'fk:merchant_id'").count() == 4
