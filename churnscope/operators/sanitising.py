@@ -20,15 +20,16 @@ def pseudonym(key: str | Column, secret: str) -> Column:
     """
     key = F.col(key) if isinstance(key, str) else key
 
-    def swap(halves: Column, step: Column) -> Column:
-        text = F.concat_ws(":", F.lit(secret), step.cast("string"), halves["right"].cast("string"))
-        mask = F.conv(F.substring(F.sha2(text.cast("binary"), 256), 1, 8), 16, 10).cast("long")
-        return F.struct(halves["right"].alias("left"), halves["left"].bitwiseXOR(mask).alias("right"))
-
-    low = F.lit(0xFFFFFFFF)
-    halves = F.struct(F.shiftrightunsigned(key, 32).alias("left"), key.bitwiseAND(low).alias("right"))
-    steps = F.sequence(F.lit(1), F.lit(ROUNDS))
-    return F.reduce(steps, halves, swap, lambda h: F.shiftleft(h["left"], 32).bitwiseOR(h["right"]))
+    def mask(half: Column, step: int) -> Column:
+        text = F.concat_ws(":", F.lit(secret), F.lit(str(step)), half.cast("string"))
+        return F.conv(F.substring(F.sha2(text.cast("binary"), 256), 1, 8), 16, 10).cast("long")
+
+    # The rounds are written out, as Spark compiles plain expressions and
+    # computes each half once, while a lambda is interpreted for every row.
+    left, right = F.shiftrightunsigned(key, 32), key.bitwiseAND(F.lit(0xFFFFFFFF))
+    for step in range(1, ROUNDS + 1):
+        left, right = right, left.bitwiseXOR(mask(right, step))
+    return F.shiftleft(left, 32).bitwiseOR(right)
 
 
 def sanitise(tables: BaseTables, secret: str) -> BaseTables:

@@ -37,3 +37,9 @@ def test_copies_repeat_the_feature_table(spark, sf0001, tmp_path):
         assert copy.schema == table.schema and copy.count() == table.count()
         assert copy.join(ids, "merchant_id").count() == 0
     assert after.app_events.where("metadata is not null").count() == 0
+
+
+def test_pseudonyms_are_compiled(spark):
+    """Spark interprets lambdas row by row, which takes most of a publication's time."""
+    plan = spark.range(1).select(pseudonym("id", "made-up"))._jdf.queryExecution().executedPlan().toString()
+    assert "sha2" in plan and "lambda" not in plan
