@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,6 +13,24 @@ def beside(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").drop("_one")
 
 
+def count_keys(df: DataFrame, key: str, **conditions: Column) -> DataFrame:
+    """One row: ``rows``, ``distinct_keys`` (exact, without NULL) of a long column, and the rows that meet each condition.
+
+    Neighbouring keys share a group, in which each has a bit. Keys that were
+    given out in order thus need a small fraction of the groups of a distinct
+    count; scattered ones need as many.
+    """
+    # 64 keys a group, the bits of a long.
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(key).bitwiseAND(63).cast("int"))
+    blocks = df.groupBy(F.shiftright(key, 6).alias("_block")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.bit_or(bit).alias("_seen"),
+        *[F.count_if(c).alias(name) for name, c in conditions.items()],
+    )
+    sums = {"rows": F.sum("rows"), "distinct_keys": F.sum(F.bit_count("_seen"))} | {name: F.sum(name) for name in conditions}
+    return blocks.agg(*[F.coalesce(c, F.lit(0)).cast("long").alias(name) for name, c in sums.items()])
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions import app_event_type, is_readable_timestamp, plan_tier, subscription_event_type
 from churnscope.operators.cleaning import normalize_app_events
-from churnscope.operators.common import beside, union_all
+from churnscope.operators.common import beside, count_keys, union_all
 from churnscope.sources.schemas import (
     APP_EVENTS,
     DIM_MERCHANTS,
@@ -39,9 +39,9 @@ def _by_name(tables: BaseTables) -> dict[str, DataFrame]:
 def check_constraints(tables: BaseTables) -> DataFrame:
     """Violations per (table_name, rule): primary key, NOT NULL, merchant foreign key.
 
-    pk: rows minus distinct non-null keys. The distinct count is an exact
-    two-phase hash aggregate; the foreign-key count is a left-anti join of
-    each fact's distinct merchant ids (small) against the dimension keys.
+    pk: rows minus distinct non-null keys, counted exactly by ``count_keys``.
+    The foreign-key count is a left-anti join of each fact's distinct merchant
+    ids (small) against the dimension keys.
     Every rule yields a row, including zero counts.
     """
     frames = _by_name(tables)
@@ -49,14 +49,11 @@ def check_constraints(tables: BaseTables) -> DataFrame:
     parts = []
     for name, df in frames.items():
         pk = PRIMARY_KEYS[name]
-        exprs = [
-            (F.count(F.lit(1)) - F.count_distinct(F.col(pk))).alias(f"pk:{pk}"),
-            *[F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in AUDITED_NOT_NULL[name]],
-        ]
-        wide = df.agg(*exprs)
-        rules = [f"pk:{pk}", *[f"not_null:{c}" for c in AUDITED_NOT_NULL[name]]]
-        stacked = wide.select(
-            F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(f"`{r}`").cast("long").alias("violations")) for r in rules]))
+        nulls = {f"not_null:{c}": F.col(c).isNull() for c in AUDITED_NOT_NULL[name]}
+        counts = count_keys(df, pk, **nulls)
+        rules = {f"pk:{pk}": F.col("rows") - F.col("distinct_keys")} | {r: F.col(r) for r in nulls}
+        stacked = counts.select(
+            F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), n.alias("violations")) for r, n in rules.items()]))
         )
         parts.append(stacked.select(F.lit(name).alias("table_name"), "rule", "violations"))
         if name in FACT_TABLES:
@@ -146,9 +143,7 @@ def app_event_dedup_summary(tables: BaseTables) -> DataFrame:
     a hash aggregate; metadata never has to move.
     """
     raw = tables.app_events
-    raw_stats = raw.agg(
-        F.count(F.lit(1)).alias("raw_rows"), F.count_distinct("event_id").alias("distinct_event_ids")
-    )
+    raw_stats = count_keys(raw, "event_id").select(F.col("rows").alias("raw_rows"), F.col("distinct_keys").alias("distinct_event_ids"))
     keys = normalize_app_events(raw).select("merchant_id", "event_timestamp", "event_type").distinct()
     # One row per merchant before the join, so a merchant with a large share of the log weighs no more than others.
     keys = keys.groupBy("merchant_id").agg(

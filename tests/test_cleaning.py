@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from churnscope.functions import normalize_timestamp
 from churnscope.operators.cleaning import clean_app_events, clean_subscription_events, register_views
-from churnscope.operators.quality import unparseable_timestamps
+from churnscope.operators.common import count_keys
+from churnscope.operators.quality import check_constraints, unparseable_timestamps
 from tests.fixtures import APP, SUBSCRIPTIONS, edge_tables
 
 
@@ -78,3 +79,17 @@ def test_unparseable_timestamps_are_listed_as_stored(spark):
     got = [tuple(r) for r in unparseable_timestamps(replace(base, subscriptions=subs)).collect()]
     bad = [("fact_subscription_events", i // 2 * 2, 1, t, "Cancel") for i, t in enumerate(texts) if i != 4]
     assert sorted(got) == sorted([*bad, ("fact_app_events", 11, 1, "junk", "sms_sent")])
+
+
+def test_keys_are_counted_exactly_in_few_groups(spark):
+    keys = [*range(-1000, 1000), 5, 5, None, None, 2**63 - 1, -(2**63)]
+    rows = spark.createDataFrame([(k,) for k in keys], "k long")
+    counts = count_keys(rows, "k", missing=F.col("k").isNull()).first()
+    assert counts.asDict() == {"rows": 2006, "distinct_keys": 2002, "missing": 2}
+    assert count_keys(rows.limit(0), "k").first().asDict() == {"rows": 0, "distinct_keys": 0}
+
+
+def test_the_constraint_audit_holds_no_entry_per_key(spark):
+    tables = edge_tables(spark)
+    plan = check_constraints(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "count(distinct" not in plan
