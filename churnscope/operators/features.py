@@ -101,17 +101,22 @@ def daily_activity(app_normalized: DataFrame, types: Sequence[str] | None = None
 
     ``n`` counts distinct event seconds (the cleaned rows) that day,
     ``n_midnight`` those at exactly 00:00:00, and ``last_ts`` the latest.
-    Deduplication needs only the (merchant, second, type) key, so it is a
-    plain hash aggregate here and metadata is never shuffled.
+    Deduplication needs only the (merchant, second, type) key, so metadata is
+    never shuffled. One shuffle by merchant, day and type serves it and the
+    counts, and spreads a merchant with a large share of the log by its days.
     """
     df = app_normalized.where(F.col("event_timestamp").isNotNull())
     if types is not None:
         df = df.where(F.col("event_type").isin(*types))
-    keys = df.select("merchant_id", "event_timestamp", "event_type").distinct()
-    day = F.to_date("event_timestamp")
+    group = ["merchant_id", "day", "event_type"]
+    # With a given number of partitions, Spark doesn't merge them into one large one per core: few events
+    # share a key, so a task has to hold nearly as many keys as it gets rows.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = df.select("merchant_id", F.to_date("event_timestamp").alias("day"), "event_type", "event_timestamp")
     return (
-        keys.withColumn("day", day)
-        .groupBy("merchant_id", "day", "event_type")
+        keys.repartition(partitions, *group)
+        .distinct()
+        .groupBy(*group)
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.col("event_timestamp") == _midnight(F.col("day"))).alias("n_midnight"),

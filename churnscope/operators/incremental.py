@@ -22,6 +22,8 @@ from churnscope.operators.features import build_features
 from churnscope.session import path_exists
 from churnscope.sources.tables import BaseTables
 
+MAX_BROADCAST_MERCHANTS = 100_000
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("max_merchant_id", T.LongType()),
@@ -101,17 +103,23 @@ def upsert_features(spark: SparkSession, root: str, tables: BaseTables, cfg: Fea
         .distinct()
         .checkpoint(eager=True)
     )
-    if touched.limit(1).count() == 0:
+    n_touched = touched.count()
+    if n_touched == 0:
         return current_features(spark, root)
-    # Semi-joins restrict each fact to the touched merchants before any
-    # aggregation; Spark broadcasts the key set when it is small.
-    sub = BaseTables(
-        merchants=tables.merchants.join(touched, "merchant_id", "left_semi"),
-        subscriptions=tables.subscriptions.join(touched, "merchant_id", "left_semi"),
-        app_events=tables.app_events.join(touched, "merchant_id", "left_semi"),
-        sales=tables.sales.join(touched, "merchant_id", "left_semi"),
+
+    def of_touched(fact: DataFrame) -> DataFrame:
+        # Few merchants are broadcast, so that other rows are dropped where they are read. For many, each fact would
+        # have to be shuffled by merchant, and an active merchant would land whole in one task; features are built
+        # for the merchants given, so there the facts stay as they are and only their daily sums meet the merchants.
+        return fact.join(F.broadcast(touched), "merchant_id", "left_semi") if n_touched <= MAX_BROADCAST_MERCHANTS else fact
+
+    fresh = build_features(
+        tables.merchants.join(touched, "merchant_id", "left_semi"),
+        of_touched(tables.subscriptions),
+        of_touched(tables.app_events),
+        of_touched(tables.sales),
+        cfg,
     )
-    fresh = build_features(sub.merchants, sub.subscriptions, sub.app_events, sub.sales, cfg)
     kept = current_features(spark, root).join(touched, "merchant_id", "left_anti")
     merged = kept.unionByName(fresh)
     return _commit(spark, root, int(m["version"]) + 1, merged, _watermarks(tables))

@@ -1,12 +1,15 @@
 """End of observation, refresh with late merchants, spelling reports and the saved model reports."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from churnscope.config import FeatureConfig
 from churnscope.functions import normalize_timestamp
+from churnscope.operators import incremental
 from churnscope.operators.features import build_features
 from churnscope.operators.incremental import initial_build, upsert_features
 from churnscope.operators.logistic import fit_weighted_logistic
@@ -14,6 +17,7 @@ from churnscope.plans import cleaning_jobs, feature_jobs, model_jobs
 from churnscope.session import table_path
 from churnscope.sources.schemas import APP_EVENTS, DIM_MERCHANTS, RECOVERED_SALES, SCHEMAS, SUBSCRIPTION_EVENTS
 from churnscope.sources.tables import BaseTables
+from tests.fixtures import edge_tables
 
 
 def _tables(spark, merchants):
@@ -108,3 +112,14 @@ def test_backtest_judges_the_early_warning_scores(spark, sf001):
     chosen = [churn[r["merchant_id"]] for r in scores if r["outreach"]]
     assert got["precision_at_10pct"] == pytest.approx(sum(chosen) / len(chosen))
     assert got["lift_at_10pct"] == pytest.approx(sum(chosen) / len(chosen) * len(scores) / len(bad))
+
+
+def test_a_refresh_of_many_merchants_equals_a_rebuild(spark, tmp_path, monkeypatch):
+    """Facts of many merchants are not filtered first."""
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_MERCHANTS", 0)
+    tables = edge_tables(spark)
+    cut = tables.app_events.agg(F.percentile("event_id", 0.5)).first()[0]
+    earlier = replace(tables, app_events=tables.app_events.where(F.col("event_id") <= cut), merchants=tables.merchants.where("merchant_id <> 2"))
+    initial_build(spark, str(tmp_path), earlier)
+    want = build_features(tables.merchants, tables.subscriptions, tables.app_events, tables.sales)
+    assert sorted(upsert_features(spark, str(tmp_path), tables).collect()) == sorted(want.collect())

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from churnscope.config import CORRECTED_CONFIG, FeatureConfig
-from churnscope.operators.features import FEATURE_COLUMNS, build_features
+from churnscope.operators.features import FEATURE_COLUMNS, build_features, feature_activity
 from tests.fixtures import EXPECTED_FEATURES, edge_tables
 
 COMPUTED = (
@@ -64,3 +64,10 @@ def test_backfill_matches_single_day(spark):
     d45 = multi.where(F.col("prediction_day") == 45).drop("prediction_day").collect()
     assert sorted(d45) == sorted(single.collect())
     assert multi.count() == 10
+
+
+def test_the_daily_rollup_moves_events_once(spark):
+    """One shuffle, in as many partitions as are set, serves the deduplication and the counts."""
+    daily = feature_activity(edge_tables(spark).app_events)
+    plan = daily._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange "), plan.count("REPARTITION_BY_NUM")) == (1, 1)
