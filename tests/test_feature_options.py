@@ -14,7 +14,7 @@ from churnscope.operators.features import build_features
 from churnscope.operators.incremental import initial_build, upsert_features
 from churnscope.operators.logistic import fit_weighted_logistic
 from churnscope.plans import cleaning_jobs, feature_jobs, model_jobs
-from churnscope.session import table_path
+from churnscope.session import result_path
 from churnscope.sources.schemas import APP_EVENTS, DIM_MERCHANTS, RECOVERED_SALES, SCHEMAS, SUBSCRIPTION_EVENTS
 from churnscope.sources.tables import BaseTables
 from tests.fixtures import edge_tables
@@ -69,7 +69,7 @@ def test_spelling_reports(spark, sf001):
 
 def test_training_saves_both_reports(spark, sf001):
     metrics = {r["metric"]: r["value"] for r in model_jobs.train_churn_baseline(spark, sf001).collect()}
-    out = table_path(spark, model_jobs.REPORT_TABLE)
+    out = result_path(spark, sf001, model_jobs.REPORT_TABLE)
     text = [r[0] for r in spark.read.text(f"{out}/baseline_metrics").collect()]
     assert f"ROC-AUC: {metrics['roc_auc']:.3f}" in text
     weights = spark.read.option("header", True).csv(f"{out}/top_coefficients")
